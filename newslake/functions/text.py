@@ -100,7 +100,11 @@ def clean_headline(title: Column | str) -> Column:
     return F.trim(c)
 
 
+def strip(text: Column | str) -> Column:
+    """Remove Unicode white space at both ends (``trim`` removes only spaces)."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
 def collapse_spaces(text: Column | str) -> Column:
     """Trim white space at both ends and collapse inner runs to one space."""
-    c = F.regexp_replace(_col(text), r"\s+", " ")
-    return F.regexp_replace(c, r"^ | $", "")
+    return F.regexp_replace(strip(text), r"(?U)\s+", " ")
