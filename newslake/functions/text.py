@@ -14,6 +14,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A word is a maximal run of Unicode letters, digits and underscore (the same
 # set as Python's ``\w``); combining marks are not letters, so a decomposed
@@ -78,7 +79,7 @@ def contains_word(text: Column | str, term: str) -> Column:
     return F.coalesce(F.array_contains(word_tokens(text), term.lower()), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form, NULL kept (Spark SQL has no native equivalent)."""
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslake.operators import marts
 from newslake.plans import common
+from newslake.streaming.gold import refresh_gold
+from newslake.workspace import new_run_dir
 
 
 def sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,3 +53,10 @@ def latest_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.latest_by_source(
         common.silver(spark, tables_dir, ["source_name", "published_at", "url", "title", "sentiment_label"])
     )
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
+    """Rebuild the four Gold tables from Silver in one run (skipped when
+    Silver is empty) and report each table's row count."""
+    root = gold_root or f"{new_run_dir(spark, 'gold')}/gold"
+    return refresh_gold(spark, common.silver(spark, tables_dir), root)
