@@ -73,9 +73,15 @@ class VersionedTable:
 
 
 class SilverTable:
-    """Keyed Silver table on Parquet with batch-idempotent upserts."""
+    """Keyed Silver table on Parquet with batch-idempotent upserts.
 
-    def __init__(self, spark: SparkSession, path: str, key_buckets: int = 4):
+    ``key_buckets`` splits each publication day into that many url-hash
+    buckets; size it so that one (day, bucket) folder stays around a few
+    hundred megabytes (one bucket suits small tables, hundreds suit a
+    table of many terabytes), since an upsert rewrites whole folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_buckets: int = 1):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key_buckets = key_buckets
@@ -160,6 +166,9 @@ class SilverTable:
                     storage.write_text(self.marker(batch_id), "empty")
                     return True
                 merged = latest_per_key(self.read_storage().where(cond).unionByName(batch), KEY, INGESTED)
+                # One writer per storage partition, after the dedupe has
+                # collapsed hot keys: one file per touched folder.
+                merged = merged.repartition(*PARTITIONS)
                 merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
             finally:
                 batch.unpersist()
