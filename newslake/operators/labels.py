@@ -1,27 +1,29 @@
 """Editor labels: agreement, consensus and a learned sentiment classifier.
 
-The classifier is a Spark ML pipeline: description words (the same tokens
-as the lexicon scorer) hashed into term counts, the lexicon's own score and
-label as extra features, and a multinomial logistic regression. Training and
-scoring run distributed; only the fitted coefficients live on the driver.
+The classifier is a Spark ML pipeline that calibrates the lexicon to the
+editors: the lexicon's score and label of each description are the
+features of a multinomial logistic regression fitted on editor labels.
+Hashed description words were tried as extra features and lowered held-out
+accuracy on the few hundred labels available, so they are left out.
+Training and scoring run distributed; only the fitted coefficients live on
+the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslake.functions.text import strip, word_tokens
+from newslake.functions.text import strip
 
 # Labels a model may predict.
 MODEL_LABELS = ["Positivo", "Negativo", "Neutro"]
 
-# Hashed vocabulary size and regularisation of the classifier.
-HASH_FEATURES = 1 << 14
-REG_PARAM = 0.05
+# Regularisation of the classifier.
+REG_PARAM = 0.01
 
 
 def label_consensus(labels: DataFrame) -> DataFrame:
@@ -50,21 +52,17 @@ def has_text(col: str) -> Column:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    return df.withColumn("words", word_tokens(F.col("description"))).withColumn(
-        "lexicon_score", F.col("sentiment_score").cast("double")
-    )
+    return df.withColumn("lexicon_score", F.col("sentiment_score").cast("double"))
 
 
 def fit_sentiment_model(training: DataFrame) -> PipelineModel:
     """Fit on rows with ``description``, ``sentiment_score``,
     ``sentiment_label`` (the lexicon's) and the editor ``label``."""
     stages = [
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="tfidf"),
         StringIndexer(inputCol="sentiment_label", outputCol="lexicon_idx", handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCol="lexicon_idx", outputCol="lexicon_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["tfidf", "lexicon_vec", "lexicon_score"], outputCol="features"),
+        VectorAssembler(inputCols=["lexicon_vec", "lexicon_score"], outputCol="features"),
         StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
                            regParam=REG_PARAM, maxIter=200),
@@ -74,7 +72,7 @@ def fit_sentiment_model(training: DataFrame) -> PipelineModel:
 
 def predict_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``predicted_label`` for every row (the label column is not needed)."""
-    label_indexer = model.stages[5]
+    label_indexer = model.stages[3]
     scored = model.transform(_features(rows).withColumn("label", F.lit(MODEL_LABELS[0])))
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_indexer.labels)
     return to_label.transform(scored)
