@@ -8,6 +8,14 @@ from newslake.operators import labels
 from newslake.plans import common
 from newslake.sources import tables
 
+# DuckDB reference: per labelled url, agreement of its annotators.
+EDITOR_LABEL_CONSENSUS_SQL = """
+SELECT url, count(*) AS labels, count(DISTINCT annotator_id) AS annotators,
+  min(label) = max(label) AS agreed,
+  CASE WHEN min(label) = max(label) THEN min(label) END AS consensus
+FROM editor_labels GROUP BY url
+"""
+
 MODEL_COLUMNS = ["url", "published_at", "description", "sentiment_score", "sentiment_label"]
 
 

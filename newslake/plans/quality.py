@@ -9,6 +9,7 @@ from newslake.functions.text import clean_headline
 from newslake.functions.times import parse_instant, utc_date
 from newslake.operators import quality
 from newslake.plans import common
+from newslake.plans.silver import PUBLISHED_AT_SQL
 from newslake.sources import tables
 
 # A body cut by the search service ends in " [+N chars]"; the text before it
@@ -24,6 +25,33 @@ LATENCY_QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 
 
+_LATENCY_SQL = f"date_diff('second', ({PUBLISHED_AT_SQL}), ingestion_tms)"
+
+# DuckDB reference: deliveries per fixed latency bucket, all eight present.
+LATENCY_HISTOGRAM_SQL = f"""
+WITH lat AS (SELECT {_LATENCY_SQL} AS l FROM raw_articles),
+buckets(bucket, lower_seconds, upper_seconds) AS (VALUES
+  ('<0', NULL, 0), ('0-59s', 0, 60), ('1-9min', 60, 600), ('10-59min', 600, 3600),
+  ('1-5h', 3600, 21600), ('6-23h', 21600, 86400), ('1-6d', 86400, 604800), ('7d+', 604800, NULL))
+SELECT b.bucket, CAST(b.lower_seconds AS BIGINT) AS lower_seconds,
+  (SELECT count(*) FROM lat WHERE l IS NOT NULL
+     AND (b.lower_seconds IS NULL OR l >= b.lower_seconds)
+     AND (b.upper_seconds IS NULL OR l < b.upper_seconds)) AS deliveries
+FROM buckets b
+"""
+
+# DuckDB reference: late and early deliveries per source.
+LATE_ARRIVALS_SQL = f"""
+WITH lat AS (
+  SELECT source.name AS source_name, {_LATENCY_SQL} AS l FROM raw_articles
+  WHERE ({PUBLISHED_AT_SQL}) IS NOT NULL
+)
+SELECT source_name, count(*) AS deliveries, count(*) FILTER (WHERE l > 86400) AS late_deliveries,
+  count(*) FILTER (WHERE l < 0) AS early_deliveries, max(l) AS max_latency_seconds
+FROM lat GROUP BY source_name
+"""
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows breaking each of the ten data-quality rules."""
     return quality.quality_report(common.bronze(spark, tables_dir))

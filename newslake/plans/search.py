@@ -20,6 +20,18 @@ NEWEST_TERM = "chip"
 NEWEST_COUNT = 20
 
 
+# DuckDB reference: request health per search term and language.
+SEARCH_RESPONSE_HEALTH_SQL = """
+SELECT query_term, language, count(*) AS responses,
+  count(*) FILTER (WHERE status = 'error') AS errors,
+  list_sort(coalesce(list(DISTINCT code) FILTER (WHERE status = 'error' AND code IS NOT NULL), [])) AS error_codes,
+  count(*) FILTER (WHERE status = 'ok' AND (articles IS NULL OR len(articles) = 0)) AS empty_pages,
+  CAST(coalesce(sum(len(articles)), 0) AS BIGINT) AS articles,
+  max(totalResults) AS max_total_results
+FROM search_responses GROUP BY query_term, language
+"""
+
+
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "search_responses")
 
