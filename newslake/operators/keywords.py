@@ -98,12 +98,29 @@ def keyword_cooccurrence(silver: DataFrame, min_articles: int = 10) -> DataFrame
     )
 
 
-def lexicon_coverage(silver: DataFrame, polar_words: list[str]) -> DataFrame:
-    """Per source: described articles and those with at least one polar word."""
+def lexicon_coverage(silver: DataFrame, polar: list[str] | DataFrame) -> DataFrame:
+    """Per source: described articles and those with at least one polar word.
+
+    ``polar`` is a bounded list of polar words (checked inline with a hash
+    set) or, for a lexicon too large to inline, a DataFrame of ``word``s that
+    the distinct description words are joined with.
+    """
     described = silver.where(
         F.col("source_name").isNotNull() & F.col("description").isNotNull() & (F.col("description") != "")
     )
-    hit = F.exists(word_tokens(F.col("description")), lambda w: w.isin(polar_words)) if polar_words else F.lit(False)
+    if isinstance(polar, DataFrame):
+        texts = described.select("description").distinct()
+        hit_texts = (
+            texts.select("description", F.explode(F.array_distinct(word_tokens(F.col("description")))).alias("word"))
+            .join(polar.select("word").distinct(), "word", "left_semi")
+            .select("description")
+            .distinct()
+            .withColumn("__hit", F.lit(True))
+        )
+        described = described.join(hit_texts, "description", "left")
+        hit = F.coalesce(F.col("__hit"), F.lit(False))
+    else:
+        hit = F.exists(word_tokens(F.col("description")), lambda w: w.isin(polar)) if polar else F.lit(False)
     return (
         described.groupBy("source_name")
         .agg(F.count(F.lit(1)).alias("described"), F.count_if(hit).alias("scored"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newslake.functions.sentiment import Lexicon
 from newslake.operators import keywords
@@ -39,8 +40,9 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per outlet, the share of described articles the lexicon can score."""
-    lex = Lexicon.from_table(tables.lexicon_table(spark, tables_dir), max_words=10**6)
-    polar = sorted(lex.polar) if lex is not None else []
+    table = tables.lexicon_table(spark, tables_dir)
+    lex = Lexicon.from_table(table)
+    polar = sorted(lex.polar) if lex is not None else table.where(F.col("kind") == "polar")
     return keywords.lexicon_coverage(common.silver(spark, tables_dir, ["source_name", "description"]), polar)
 
 

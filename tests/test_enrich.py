@@ -140,3 +140,12 @@ def test_clean_headline(spark):
     rows = [("  <b>Chip</b> &amp;lt; novo \t rede  ",), ("Informação &quot;já&#39;",), ("",)]
     out = [r[0] for r in spark.createDataFrame(rows, "t string").select(clean_headline(F.col("t"))).collect()]
     assert out == ["Chip &lt; novo rede", "Informação \"já'", ""]
+
+
+def test_lexicon_coverage_join_path_equals_inline(spark, edge_bronze, lexicon, lexicon_df):
+    from newslake.operators.keywords import lexicon_coverage
+
+    silver = edge_bronze.select(F.col("source.name").alias("source_name"), "description")
+    inline = sorted(tuple(r) for r in lexicon_coverage(silver, sorted(lexicon.polar)).collect())
+    joined = sorted(tuple(r) for r in lexicon_coverage(silver, lexicon_df.where(F.col("kind") == "polar")).collect())
+    assert inline == joined and inline == [("Alfa", 4, 3, 0.75), ("Beta", 2, 2, 1.0)]
