@@ -22,6 +22,21 @@ from newslake.functions.times import parse_instant
 
 PUBLISHED_AT = "published_at"
 
+# Columns that break a tie between deliveries stamped at the same time, in
+# order; the greatest value wins and NULL counts as the least. Bronze and
+# Silver share the order (``source`` is compared by its name), so a tie is
+# decided the same way before and after enrichment.
+TIE_BREAK = ["source", "source_name", "author", "title", "description", "url", PUBLISHED_AT, "content", "publishedAt"]
+
+
+def tie_break(columns: Sequence[str]) -> list[Column]:
+    """The tie-break expressions available among ``columns``."""
+    out = []
+    for name in TIE_BREAK:
+        if name in columns:
+            out.append(F.col(name)["name"] if name == "source" else F.col(name))
+    return out
+
 
 def has_key(key_cols: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -31,14 +46,16 @@ def has_key(key_cols: Sequence[str]) -> Column:
 
 
 def latest_per_key(df: DataFrame, key_cols: Sequence[str], order_col: str) -> DataFrame:
-    """One row per non-NULL key (greatest ``order_col``, ties broken
-    arbitrarily) plus every row whose key has a NULL part."""
+    """One row per non-NULL key (greatest ``order_col``, ties broken by
+    ``TIE_BREAK`` so the choice is the same on every run and in every
+    micro-batch split) plus every row whose key has a NULL part."""
     cols = df.columns
     keyed = df.where(has_key(key_cols))
     keyless = df.where(~has_key(key_cols))
+    rank = F.struct(F.col(order_col), *tie_break([c for c in cols if c not in key_cols or c == PUBLISHED_AT]))
     newest = (
         keyed.groupBy(*key_cols)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("__row"))
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
         .select("__row.*")
     )
     return newest.unionByName(keyless)

@@ -6,10 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslake.operators import marts
 from newslake.plans import common
+from newslake.plans.common import round4_sql, silver_reference_sql
 from newslake.streaming.gold import refresh_gold
 from newslake.workspace import new_run_dir
 
 
+# DuckDB references for the marts, over the same Silver snapshot.
+SENTIMENT_BY_SOURCE_SQL = silver_reference_sql(["source_name", "sentiment_label", "sentiment_score"]) + f"""
+SELECT source_name, sentiment_label, count(*) AS total_artigos,
+  {round4_sql("avg(CAST(sentiment_score AS DOUBLE))")} AS media_sentimento_score
+FROM silver WHERE source_name IS NOT NULL GROUP BY source_name, sentiment_label
+"""
+
+SENTIMENT_BY_TIME_SQL = silver_reference_sql(["published_day_of_week", "published_hour", "sentiment_score"]) + f"""
+SELECT published_day_of_week, published_hour, count(*) AS total_artigos_por_hora,
+  {round4_sql("avg(CAST(sentiment_score AS DOUBLE))")} AS media_sentimento_horario
+FROM silver WHERE published_hour IS NOT NULL GROUP BY published_day_of_week, published_hour
+"""
+
+SOURCE_BY_HOUR_SQL = silver_reference_sql(["source_name", "published_hour", "sentiment_score"]) + f"""
+SELECT source_name, published_hour, count(*) AS total_artigos_combinados,
+  {round4_sql("avg(CAST(sentiment_score AS DOUBLE))")} AS media_sentimento_combinado
+FROM silver WHERE published_hour IS NOT NULL GROUP BY source_name, published_hour
+"""
+
+DASHBOARD_VIEW_SQL = silver_reference_sql(
+    ["title", "description", "url", "content", "source_name", "author", "published_at", "published_hour",
+     "published_day_of_week", "sentiment_label", "sentiment_score", "top_keywords", "complexity_level",
+     "char_count", "latency_seconds"]
+) + """
+SELECT title AS artigo_titulo, description AS artigo_descricao, url AS link_original,
+  content AS artigo_conteudo_bruto, source_name AS fonte_nome, author AS autor,
+  published_at AS data_publicacao, published_hour AS hora_publicacao,
+  published_day_of_week AS dia_da_semana_cod, sentiment_label AS sentimento_rotulo,
+  sentiment_score AS sentimento_score, top_keywords AS palavras_chave_top5,
+  complexity_level AS tamanho_nivel, char_count AS tamanho_chars, latency_seconds AS atraso_ingestao_seg
+FROM silver WHERE title IS NOT NULL
+"""
+
+SENTIMENT_BY_TIME_FILLED_SQL = silver_reference_sql(["published_day_of_week", "published_hour", "sentiment_score"]) + f""",
+grid AS (
+  SELECT CAST(d AS INTEGER) AS published_day_of_week, CAST(h AS INTEGER) AS published_hour
+  FROM range(1, 8) t(d), range(0, 24) u(h)
+),
+cells AS (
+  SELECT published_day_of_week, published_hour, count(*) AS articles,
+    {round4_sql("avg(CAST(sentiment_score AS DOUBLE))")} AS mean_score
+  FROM silver WHERE published_hour IS NOT NULL GROUP BY published_day_of_week, published_hour
+)
+SELECT g.published_day_of_week, g.published_hour, coalesce(c.articles, 0) AS articles, c.mean_score
+FROM grid g LEFT JOIN cells c USING (published_day_of_week, published_hour)
+"""
+
+
 def sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many articles of each sentiment every source published, and their mean score."""
     return marts.sentiment_by_source(

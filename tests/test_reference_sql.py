@@ -4,10 +4,10 @@ import os
 import duckdb
 import pytest
 
-from newslake.plans import labels, quality, search, silver
+from newslake.plans import gold, labels, quality, search, silver
 
 SF = "sf0.01"
-TABLES = ["raw_articles", "sentiment_lexicon", "editor_labels", "search_responses"]
+TABLES = ["raw_articles", "sentiment_lexicon", "stop_words", "news_sources", "editor_labels", "search_responses"]
 
 CASES = [
     ("sentiment_score", silver.sentiment_score, silver.SENTIMENT_SCORE_SQL),
@@ -16,6 +16,11 @@ CASES = [
     ("late_arrivals", quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     ("editor_label_consensus", labels.editor_label_consensus, labels.EDITOR_LABEL_CONSENSUS_SQL),
     ("search_response_health", search.search_response_health, search.SEARCH_RESPONSE_HEALTH_SQL),
+    ("sentiment_by_source", gold.sentiment_by_source, gold.SENTIMENT_BY_SOURCE_SQL),
+    ("sentiment_by_time", gold.sentiment_by_time, gold.SENTIMENT_BY_TIME_SQL),
+    ("source_by_hour", gold.source_by_hour, gold.SOURCE_BY_HOUR_SQL),
+    ("dashboard_view", gold.dashboard_view, gold.DASHBOARD_VIEW_SQL),
+    ("sentiment_by_time_filled", gold.sentiment_by_time_filled, gold.SENTIMENT_BY_TIME_FILLED_SQL),
 ]
 
 
