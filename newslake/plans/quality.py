@@ -9,7 +9,7 @@ from newslake.functions.text import clean_headline
 from newslake.functions.times import parse_instant, utc_date
 from newslake.operators import quality
 from newslake.plans import common
-from newslake.plans.silver import PUBLISHED_AT_SQL
+from newslake.plans.common import PUBLISHED_AT_SQL, silver_reference_sql
 from newslake.sources import tables
 
 # A body cut by the search service ends in " [+N chars]"; the text before it
@@ -52,6 +52,124 @@ FROM lat GROUP BY source_name
 """
 
 
+# White space as Java's Unicode \s: controls 9-13, U+0085 and separators.
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+QUALITY_REPORT_SQL = f"""
+WITH b AS (
+  SELECT *, date_diff('second', ({PUBLISHED_AT_SQL}), ingestion_tms) AS lat, ({PUBLISHED_AT_SQL}) AS pa
+  FROM raw_articles
+),
+totals AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE source IS NULL AND author IS NULL AND title IS NULL AND description IS NULL
+                       AND url IS NULL AND publishedAt IS NULL AND content IS NULL) AS malformed,
+    count(*) FILTER (WHERE url IS NULL) AS null_url,
+    count(*) FILTER (WHERE publishedAt IS NULL OR publishedAt = '') AS missing_published_at,
+    count(*) FILTER (WHERE publishedAt IS NOT NULL AND publishedAt <> '' AND pa IS NULL) AS unparsable_published_at,
+    count(*) FILTER (WHERE source IS NULL OR source.name IS NULL) AS null_source_name,
+    count(*) FILTER (WHERE description IS NULL OR regexp_full_match(description, '{_WS}*')) AS blank_description,
+    count(*) FILTER (WHERE content IS NULL) AS null_content,
+    count(*) FILTER (WHERE lat < 0) AS published_after_ingestion,
+    count(*) FILTER (WHERE lat > 86400) AS late_over_24h,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_articles)) AS repeated_row
+  FROM b
+)
+SELECT rule, rows, CAST(rows AS DOUBLE) / total AS share FROM totals
+UNPIVOT (rows FOR rule IN (malformed, null_url, missing_published_at, unparsable_published_at, null_source_name,
+                           blank_description, null_content, published_after_ingestion, late_over_24h, repeated_row))
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+WITH d AS (
+  SELECT source, author, title, description, url, publishedAt, content, ingestion_tms, count(*) AS copies
+  FROM raw_articles GROUP BY ALL
+),
+k AS (
+  SELECT source.name AS source_name, url, ({PUBLISHED_AT_SQL}) AS pa, sum(copies) AS key_rows,
+    count(*) AS key_distinct
+  FROM d GROUP BY ALL
+)
+SELECT source_name, CAST(sum(key_rows) AS BIGINT) AS deliveries,
+  count(*) FILTER (WHERE url IS NOT NULL AND pa IS NOT NULL) AS keys,
+  count(*) FILTER (WHERE url IS NOT NULL AND pa IS NOT NULL AND key_rows >= 2) AS redelivered_keys,
+  CAST(sum(key_rows) - sum(key_distinct) AS BIGINT) AS exact_repeats
+FROM k GROUP BY source_name
+"""
+
+
+def _varies_sql(c: str) -> str:
+    return f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)))"
+
+
+_CHANGED = ", ".join(
+    f"CASE WHEN {_varies_sql(c)} THEN '{c}' END"
+    for c in ["author", "content", "description", "publishedAt", "source_name", "title"]
+)
+
+REDELIVERY_CHANGES_SQL = f"""
+WITH b AS (SELECT *, source.name AS source_name, ({PUBLISHED_AT_SQL}) AS pa FROM raw_articles)
+SELECT url, (pa AT TIME ZONE 'UTC') AS published_at, count(*) AS deliveries,
+  (min(ingestion_tms) AT TIME ZONE 'UTC') AS first_ingested, (max(ingestion_tms) AT TIME ZONE 'UTC') AS last_ingested,
+  list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns
+FROM b WHERE url IS NOT NULL AND pa IS NOT NULL GROUP BY url, pa HAVING count(*) >= 2
+"""
+
+BATCH_INGEST_STATS_SQL = f"""
+WITH b AS (SELECT *, ({PUBLISHED_AT_SQL}) AS pa FROM raw_articles)
+SELECT (ingestion_tms AT TIME ZONE 'UTC') AS ingestion_tms, count(*) AS rows,
+  count(DISTINCT source.name) AS sources,
+  count(*) FILTER (WHERE source IS NULL AND author IS NULL AND title IS NULL AND description IS NULL
+                     AND url IS NULL AND publishedAt IS NULL AND content IS NULL) AS malformed,
+  count(DISTINCT struct_pack(u := url, p := pa)) FILTER (WHERE url IS NOT NULL AND pa IS NOT NULL) AS keys
+FROM b GROUP BY ingestion_tms
+"""
+
+UNKNOWN_SOURCES_SQL = f"""
+WITH n AS (
+  SELECT source.name AS source_name, count(*) AS deliveries FROM raw_articles
+  WHERE source.name IS NOT NULL GROUP BY 1
+)
+SELECT n.source_name, n.deliveries, r.name AS near_match
+FROM n LEFT JOIN news_sources r
+  ON lower(regexp_replace(r.name, '^{_WS}+|{_WS}+$', '', 'g'))
+   = lower(regexp_replace(n.source_name, '^{_WS}+|{_WS}+$', '', 'g'))
+WHERE n.source_name NOT IN (SELECT name FROM news_sources)
+"""
+
+CONTENT_FULL_LENGTH_SQL = r"""
+WITH c AS (
+  SELECT content, regexp_matches(content, '(?s)^(.*) \[\+(\d+) chars\]$') AS cut,
+    regexp_replace(regexp_extract(content, '(?s)^(.*) \[\+(\d+) chars\]$', 1), '…$', '') AS before,
+    regexp_extract(content, '(?s)^(.*) \[\+(\d+) chars\]$', 2) AS hidden
+  FROM (SELECT DISTINCT content FROM raw_articles)
+)
+SELECT content, cut AS truncated,
+  CAST(CASE WHEN cut THEN length(before) + CAST(hidden AS BIGINT) ELSE length(content) END AS INTEGER) AS full_length
+FROM c
+"""
+
+NORMALIZE_TEXT_SQL = r"""
+SELECT title, trim(regexp_replace(
+  replace(replace(replace(replace(replace(
+    regexp_replace(nfc_normalize(title), '<[^>]*>', '', 'g'),
+    '&quot;', '"'), '&lt;', '<'), '&gt;', '>'), '&#39;', chr(39)), '&amp;', '&'),
+  '[ \t\r\n\x{00A0}]+', ' ', 'g')) AS clean_title
+FROM (SELECT DISTINCT title FROM raw_articles WHERE title IS NOT NULL)
+"""
+
+REVIEW_SAMPLE_SQL = silver_reference_sql(["url", "published_at", "source_name", "title", "sentiment_label"]) + """
+SELECT url, published_at, source_name, title, sentiment_label FROM silver
+WHERE url IS NOT NULL AND starts_with(sha256(url), '00')
+"""
+
+LATENCY_STATS_BY_SOURCE_SQL = silver_reference_sql(["source_name", "latency_seconds"]) + """
+SELECT source_name, count(*) AS articles, min(latency_seconds) AS min_latency, max(latency_seconds) AS max_latency,
+  avg(latency_seconds) AS mean_latency, CAST(median(latency_seconds) AS DOUBLE) AS median_latency
+FROM silver WHERE latency_seconds IS NOT NULL GROUP BY source_name
+"""
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows breaking each of the ten data-quality rules."""
     return quality.quality_report(common.bronze(spark, tables_dir))

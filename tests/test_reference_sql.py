@@ -14,8 +14,24 @@ CASES = [
     ("length_class", silver.length_class, silver.LENGTH_CLASS_SQL),
     ("latency_histogram", quality.latency_histogram, quality.LATENCY_HISTOGRAM_SQL),
     ("late_arrivals", quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    ("quality_report", quality.quality_report, quality.QUALITY_REPORT_SQL),
+    ("duplicate_delivery_report", quality.duplicate_delivery_report, quality.DUPLICATE_DELIVERY_REPORT_SQL),
+    ("redelivery_changes", quality.redelivery_changes, quality.REDELIVERY_CHANGES_SQL),
+    ("batch_ingest_stats", quality.batch_ingest_stats, quality.BATCH_INGEST_STATS_SQL),
+    ("unknown_sources", quality.unknown_sources, quality.UNKNOWN_SOURCES_SQL),
+    ("content_full_length", quality.content_full_length, quality.CONTENT_FULL_LENGTH_SQL),
+    ("normalize_text", quality.normalize_text, quality.NORMALIZE_TEXT_SQL),
+    ("review_sample", quality.review_sample, quality.REVIEW_SAMPLE_SQL),
+    ("latency_stats_by_source", quality.latency_stats_by_source, quality.LATENCY_STATS_BY_SOURCE_SQL),
     ("editor_label_consensus", labels.editor_label_consensus, labels.EDITOR_LABEL_CONSENSUS_SQL),
     ("search_response_health", search.search_response_health, search.SEARCH_RESPONSE_HEALTH_SQL),
+    ("flatten_source", silver.flatten_source, silver.FLATTEN_SOURCE_SQL),
+    ("parse_published_at", silver.parse_published_at, silver.PARSE_PUBLISHED_AT_SQL),
+    ("ingestion_latency", silver.ingestion_latency, silver.INGESTION_LATENCY_SQL),
+    ("time_features", silver.time_features, silver.TIME_FEATURES_SQL),
+    ("title_tokens", silver.title_tokens, silver.TITLE_TOKENS_SQL),
+    ("top_keywords", silver.top_keywords, silver.TOP_KEYWORDS_SQL),
+    ("silver_enrich", silver.silver_enrich, silver.SILVER_ENRICH_SQL),
     ("sentiment_by_source", gold.sentiment_by_source, gold.SENTIMENT_BY_SOURCE_SQL),
     ("sentiment_by_time", gold.sentiment_by_time, gold.SENTIMENT_BY_TIME_SQL),
     ("source_by_hour", gold.source_by_hour, gold.SOURCE_BY_HOUR_SQL),
