@@ -8,9 +8,84 @@ from pyspark.sql import functions as F
 from newslake.functions.sentiment import Lexicon
 from newslake.operators import keywords
 from newslake.plans import common
+from newslake.plans.common import silver_reference_sql
 from newslake.sources import tables
 
 
+# DuckDB references for the keyword reports, over the same Silver snapshot.
+_KEYWORD_ROWS = "SELECT {cols}unnest(list_distinct(top_keywords)) AS keyword FROM silver"
+
+APPROX_TOP_KEYWORDS_SQL = silver_reference_sql(["top_keywords"]) + f"""
+SELECT keyword, count(*) AS articles FROM ({_KEYWORD_ROWS.format(cols="")})
+GROUP BY keyword ORDER BY articles DESC, keyword LIMIT 50
+"""
+
+KEYWORD_TRENDS_DAILY_SQL = silver_reference_sql(["published_at", "top_keywords"]) + f""",
+daily AS (
+  SELECT CAST(published_at AS DATE) AS pub_date, keyword, count(*) AS articles
+  FROM ({_KEYWORD_ROWS.format(cols="published_at, ")}) WHERE published_at IS NOT NULL GROUP BY ALL
+)
+SELECT pub_date, CAST(rank AS INTEGER) AS rank, keyword, articles FROM (
+  SELECT *, row_number() OVER (PARTITION BY pub_date ORDER BY articles DESC, keyword) AS rank FROM daily
+) WHERE rank <= 10
+"""
+
+KEYWORD_SPIKES_SQL = silver_reference_sql(["published_at", "top_keywords"]) + f""",
+daily AS (
+  SELECT CAST(published_at AS DATE) AS pub_date, keyword, count(*) AS articles
+  FROM ({_KEYWORD_ROWS.format(cols="published_at, ")}) WHERE published_at IS NOT NULL GROUP BY ALL
+),
+based AS (
+  SELECT *, coalesce(sum(articles) OVER (PARTITION BY keyword ORDER BY pub_date
+      RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING), 0) / 7.0 AS baseline
+  FROM daily
+)
+SELECT pub_date, keyword, articles, CAST(baseline AS DOUBLE) AS baseline FROM based
+WHERE articles >= 5 AND articles >= 3 * baseline
+"""
+
+KEYWORD_SENTIMENT_SQL = silver_reference_sql(["top_keywords", "sentiment_score", "sentiment_label"]) + f"""
+SELECT keyword, count(*) AS articles, avg(CAST(sentiment_score AS DOUBLE)) AS mean_score,
+  avg(CASE WHEN sentiment_label = 'Positivo' THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM ({_KEYWORD_ROWS.format(cols="sentiment_score, sentiment_label, ")})
+GROUP BY keyword HAVING count(*) >= 20
+"""
+
+KEYWORD_COOCCURRENCE_SQL = silver_reference_sql(["top_keywords"]) + """,
+rows_kw AS (SELECT row_number() OVER () AS rid, list_distinct(top_keywords) AS kw FROM silver),
+pairs AS (SELECT rid, unnest(kw) AS k FROM rows_kw)
+SELECT x.k AS keyword_a, y.k AS keyword_b, count(*) AS articles
+FROM pairs x JOIN pairs y ON x.rid = y.rid AND x.k < y.k
+GROUP BY x.k, y.k HAVING count(*) >= 10
+"""
+
+LEXICON_COVERAGE_SQL = silver_reference_sql(["source_name", "description"]) + r""",
+polar AS (SELECT list(word) AS words FROM sentiment_lexicon WHERE kind = 'polar' AND polarity IS NOT NULL)
+SELECT source_name, count(*) AS described,
+  count(*) FILTER (WHERE list_has_any(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+'), polar.words)) AS scored,
+  CAST(count(*) FILTER (WHERE list_has_any(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+'), polar.words))
+       AS DOUBLE) / count(*) AS coverage
+FROM silver, polar
+WHERE source_name IS NOT NULL AND description IS NOT NULL AND description <> ''
+GROUP BY source_name
+"""
+
+LEXICON_GAPS_SQL = silver_reference_sql(["description"]) + r""",
+words AS (
+  SELECT unnest(list_distinct(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+'))) AS word FROM silver
+),
+counts AS (
+  SELECT word, count(*) AS articles FROM words
+  WHERE length(word) >= 4
+    AND word NOT IN (SELECT word FROM sentiment_lexicon)
+    AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+  GROUP BY word
+)
+SELECT CAST(row_number() OVER (ORDER BY articles DESC, word) AS INTEGER) AS rank, word, articles
+FROM counts ORDER BY articles DESC, word LIMIT 100
+"""
+
+
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty title keywords found in most Silver articles (exact counts)."""
     return keywords.top_keywords_overall(common.silver(spark, tables_dir, ["top_keywords"]), 50)

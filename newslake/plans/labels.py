@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslake.operators import labels
 from newslake.plans import common
+from newslake.plans.common import silver_reference_sql
 from newslake.sources import tables
 
 # DuckDB reference: per labelled url, agreement of its annotators.
@@ -16,6 +17,11 @@ SELECT url, count(*) AS labels, count(DISTINCT annotator_id) AS annotators,
 FROM editor_labels GROUP BY url
 """
 
+SENTIMENT_LABEL_AGREEMENT_SQL = silver_reference_sql(["url", "sentiment_label"]) + """
+SELECT l.label AS editor_label, s.sentiment_label AS lexicon_label, count(*) AS pairs
+FROM editor_labels l JOIN silver s ON s.url = l.url GROUP BY l.label, s.sentiment_label
+"""
+
 MODEL_COLUMNS = ["url", "published_at", "description", "sentiment_score", "sentiment_label"]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import contains_word
 from newslake.plans import common
+from newslake.plans.common import silver_reference_sql
 from newslake.schemas import ARTICLE, ARTICLE_FIELDS
 from newslake.sources import files, search, tables
 from newslake.workspace import new_run_dir
@@ -32,6 +33,56 @@ FROM search_responses GROUP BY query_term, language
 """
 
 
+# DuckDB references for the search-response jobs.
+_ELEMENTS = """
+  SELECT response_id, query_term, totalResults, language, requested_at, unnest(articles) AS a,
+    unnest(range(0, len(articles))) AS position
+  FROM search_responses WHERE status <> 'error'
+"""
+
+UNPACK_SEARCH_RESPONSES_SQL = f"""
+SELECT response_id, CAST(position AS INTEGER) AS position, query_term, totalResults AS total_results,
+  a.source.id AS source_id, a.source.name AS source_name, a.author, a.title, a.description, a.url,
+  a.publishedAt AS published_at_text, a.content
+FROM ({_ELEMENTS})
+"""
+
+_HAS_TERM = "list_contains(regexp_extract_all(lower({}), '[\\p{{L}}\\p{{N}}_]+'), '{}')"
+
+SEARCH_ARTICLES_SQL = f"""
+SELECT a.url AS url,
+  first(a.title ORDER BY response_id, position) AS title,
+  first(a.source.name ORDER BY response_id, position) AS source_name,
+  first(a.publishedAt ORDER BY response_id, position) AS published_at_text,
+  count(DISTINCT response_id) AS responses
+FROM ({_ELEMENTS})
+WHERE language = '{SEARCH_LANGUAGE}' AND a.url IS NOT NULL
+  AND ({_HAS_TERM.format("a.title", SEARCH_TERM)} OR {_HAS_TERM.format("a.description", SEARCH_TERM)}
+       OR {_HAS_TERM.format("a.content", SEARCH_TERM)})
+GROUP BY a.url
+"""
+
+NEWEST_MATCHES_SQL = silver_reference_sql(["url", "published_at", "title", "description", "source_name"]) + f"""
+SELECT CAST(row_number() OVER (ORDER BY published_at DESC, url) AS INTEGER) AS rank, url, published_at, title,
+  source_name
+FROM silver
+WHERE url IS NOT NULL AND published_at IS NOT NULL
+  AND (coalesce({_HAS_TERM.format("title", NEWEST_TERM)}, false)
+       OR coalesce({_HAS_TERM.format("description", NEWEST_TERM)}, false))
+ORDER BY published_at DESC, url LIMIT {NEWEST_COUNT}
+"""
+
+SEARCH_RESULT_OVERLAP_SQL = """
+WITH e AS (
+  SELECT response_id, query_term, requested_at, unnest(articles) AS a, unnest(range(0, len(articles))) AS position
+  FROM search_responses
+)
+SELECT a.url AS url, count(DISTINCT response_id) AS responses, list_sort(list(DISTINCT query_term)) AS query_terms,
+  (min(requested_at) AT TIME ZONE 'UTC') AS first_seen, CAST(min(position) AS INTEGER) AS best_position
+FROM e WHERE a.url IS NOT NULL GROUP BY a.url HAVING count(DISTINCT response_id) >= 2
+"""
+
+
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, "search_responses")
 

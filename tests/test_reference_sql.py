@@ -4,9 +4,10 @@ import os
 import duckdb
 import pytest
 
-from newslake.plans import gold, labels, quality, search, silver
+from newslake.plans import gold, keywords, labels, outlets, quality, search, silver
 
-SF = "sf0.01"
+# The tables at sf0.01 and the small copy with nulls, repeats and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
 TABLES = ["raw_articles", "sentiment_lexicon", "stop_words", "news_sources", "editor_labels", "search_responses"]
 
 CASES = [
@@ -37,6 +38,26 @@ CASES = [
     ("source_by_hour", gold.source_by_hour, gold.SOURCE_BY_HOUR_SQL),
     ("dashboard_view", gold.dashboard_view, gold.DASHBOARD_VIEW_SQL),
     ("sentiment_by_time_filled", gold.sentiment_by_time_filled, gold.SENTIMENT_BY_TIME_FILLED_SQL),
+    ("approx_top_keywords", keywords.approx_top_keywords, keywords.APPROX_TOP_KEYWORDS_SQL),
+    ("keyword_trends_daily", keywords.keyword_trends_daily, keywords.KEYWORD_TRENDS_DAILY_SQL),
+    ("keyword_spikes", keywords.keyword_spikes, keywords.KEYWORD_SPIKES_SQL),
+    ("keyword_sentiment", keywords.keyword_sentiment, keywords.KEYWORD_SENTIMENT_SQL),
+    ("keyword_cooccurrence", keywords.keyword_cooccurrence, keywords.KEYWORD_COOCCURRENCE_SQL),
+    ("lexicon_coverage", keywords.lexicon_coverage, keywords.LEXICON_COVERAGE_SQL),
+    ("lexicon_gaps", keywords.lexicon_gaps, keywords.LEXICON_GAPS_SQL),
+    ("sentiment_daily_by_source", outlets.sentiment_daily_by_source, outlets.SENTIMENT_DAILY_BY_SOURCE_SQL),
+    ("sentiment_anomalies", outlets.sentiment_anomalies, outlets.SENTIMENT_ANOMALIES_SQL),
+    ("top_sources_per_hour", outlets.top_sources_per_hour, outlets.TOP_SOURCES_PER_HOUR_SQL),
+    ("article_fact", outlets.article_fact, outlets.ARTICLE_FACT_SQL),
+    ("sentiment_by_category", outlets.sentiment_by_category, outlets.SENTIMENT_BY_CATEGORY_SQL),
+    ("author_activity", outlets.author_activity, outlets.AUTHOR_ACTIVITY_SQL),
+    ("publication_bursts", outlets.publication_bursts, outlets.PUBLICATION_BURSTS_SQL),
+    ("syndicated_copies", outlets.syndicated_copies, outlets.SYNDICATED_COPIES_SQL),
+    ("unpack_search_responses", search.unpack_search_responses, search.UNPACK_SEARCH_RESPONSES_SQL),
+    ("search_articles", search.search_articles, search.SEARCH_ARTICLES_SQL),
+    ("newest_matches", search.newest_matches, search.NEWEST_MATCHES_SQL),
+    ("search_result_overlap", search.search_result_overlap, search.SEARCH_RESULT_OVERLAP_SQL),
+    ("sentiment_label_agreement", labels.sentiment_label_agreement, labels.SENTIMENT_LABEL_AGREEMENT_SQL),
 ]
 
 
@@ -52,9 +73,12 @@ def key(row):
     return tuple((v is not None, str(v)) for v in row)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql):
-    tables_dir = os.path.join(data_root, SF)
+def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
+    tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
