@@ -25,8 +25,11 @@ PUBLISHED_AT = "published_at"
 # Columns that break a tie between deliveries stamped at the same time, in
 # order; the greatest value wins and NULL counts as the least. Bronze and
 # Silver share the order (``source`` is compared by its name), so a tie is
-# decided the same way before and after enrichment.
-TIE_BREAK = ["source", "source_name", "author", "title", "description", "url", PUBLISHED_AT, "content", "publishedAt"]
+# decided the same way before and after enrichment. Every Silver snapshot
+# reads the columns before ``content`` so that all reports pick the same
+# delivery; ``content`` comes after them, so a report that does not read it
+# cannot observe a choice made on it.
+TIE_BREAK = ["source", "source_name", "author", "title", "description", "content", "publishedAt"]
 
 
 def tie_break(columns: Sequence[str]) -> list[Column]:

@@ -36,8 +36,9 @@ SILVER_LINEAGE = {
     "top_keywords": ["title"],
 }
 
-# Columns every dedupe needs: the key and the ordering stamp.
-DEDUPE_COLUMNS = ["url", "publishedAt", "ingestion_tms"]
+# Columns every dedupe reads: the key, the ordering stamp and the columns
+# that break a tie, so that every report picks the same delivery of a key.
+DEDUPE_COLUMNS = ["url", "publishedAt", "ingestion_tms", "source", "author", "title", "description"]
 
 
 def bronze_columns_for(columns: Iterable[str]) -> list[str]:

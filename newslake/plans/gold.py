@@ -59,6 +59,14 @@ FROM grid g LEFT JOIN cells c USING (published_day_of_week, published_hour)
 """
 
 
+GOLD_REFRESH_SQL = f"""
+SELECT 'gold_sentiment_by_source' AS mart, count(*) AS rows FROM ({SENTIMENT_BY_SOURCE_SQL})
+UNION ALL SELECT 'gold_sentiment_by_time', count(*) FROM ({SENTIMENT_BY_TIME_SQL})
+UNION ALL SELECT 'gold_source_by_time', count(*) FROM ({SOURCE_BY_HOUR_SQL})
+UNION ALL SELECT 'gold_final_dashboard_view', count(*) FROM ({DASHBOARD_VIEW_SQL})
+"""
+
+
 def sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many articles of each sentiment every source published, and their mean score."""
     return marts.sentiment_by_source(

@@ -8,6 +8,7 @@ from newslake.plans import gold, keywords, labels, outlets, quality, search, sil
 
 # The tables at sf0.01 and the small copy with nulls, repeats and repeated keys.
 FOLDERS = ["sf0.01", "odd"]
+SF_MAIN = "sf0.01"
 TABLES = ["raw_articles", "sentiment_lexicon", "stop_words", "news_sources", "editor_labels", "search_responses"]
 
 CASES = [
@@ -86,3 +87,17 @@ def test_job_matches_reference_sql(spark, data_root, name, job, sql, folder):
     expected = sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=key)
     got = sorted((tuple(normalize(v) for v in r) for r in job(spark, tables_dir).collect()), key=key)
     assert got == expected
+
+
+def test_reports_agree_on_tied_deliveries(spark, data_root):
+    """A report reading few Silver columns picks the same delivery of a key
+    as the full Silver table, even where deliveries tie on their stamp."""
+    from newslake.operators.marts import sentiment_by_source
+    from newslake.plans import common
+
+    tables_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(tables_dir):
+        tables_dir = os.path.join(data_root, SF_MAIN)
+    narrow = gold.sentiment_by_source(spark, tables_dir)
+    full = sentiment_by_source(common.silver(spark, tables_dir))
+    assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
