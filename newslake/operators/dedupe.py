@@ -51,17 +51,21 @@ def has_key(key_cols: Sequence[str]) -> Column:
 def latest_per_key(df: DataFrame, key_cols: Sequence[str], order_col: str) -> DataFrame:
     """One row per non-NULL key (greatest ``order_col``, ties broken by
     ``TIE_BREAK`` so the choice is the same on every run and in every
-    micro-batch split) plus every row whose key has a NULL part."""
+    micro-batch split) plus every row whose key has a NULL part.
+
+    Keyless rows get a row id of their own, so a single aggregate over a
+    single scan handles both kinds of rows; every keyless row forms its own
+    group and comes out unchanged, repeats included.
+    """
     cols = df.columns
-    keyed = df.where(has_key(key_cols))
-    keyless = df.where(~has_key(key_cols))
-    rank = F.struct(F.col(order_col), *tie_break([c for c in cols if c not in key_cols or c == PUBLISHED_AT]))
-    newest = (
-        keyed.groupBy(*key_cols)
+    rank = F.struct(F.col(order_col), *tie_break(cols))
+    own_group = F.when(~has_key(key_cols), F.monotonically_increasing_id())
+    return (
+        df.withColumn("__own", own_group)
+        .groupBy(*key_cols, "__own")
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
         .select("__row.*")
     )
-    return newest.unionByName(keyless)
 
 
 def dedupe_latest(bronze: DataFrame) -> DataFrame:
