@@ -63,16 +63,26 @@ def dashboard_view(silver: DataFrame) -> DataFrame:
     )
 
 
+# Columns that order dashboard rows published at the same instant, after
+# the url, so that the top rows are the same on every run.
+DASHBOARD_TIE_BREAK = ["artigo_titulo", "artigo_descricao", "fonte_nome", "autor", "artigo_conteudo_bruto",
+                       "atraso_ingestao_seg"]
+
+
 def dashboard_top5(dashboard: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` most recently published dashboard rows, NULL dates last.
+    """The ``n`` most recently published dashboard rows, NULL dates last;
+    rows published at the same instant are ordered by url, then by the
+    other columns, so the result is reproducible.
 
     ``orderBy`` directly followed by ``limit`` plans as a top-k
     (``TakeOrderedAndProject``): each task keeps its best ``n`` rows and no
     full sort or range shuffle takes place.
     """
-    order = F.col("data_publicacao").desc_nulls_last()
-    top = dashboard.orderBy(order).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order)).cast("int"))
+    order = [F.col("data_publicacao").desc_nulls_last(), F.col("link_original").asc_nulls_last()] + [
+        F.col(c).asc() for c in DASHBOARD_TIE_BREAK
+    ]
+    top = dashboard.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *[dst for _, dst in DASHBOARD_RENAMES])
 
 
@@ -101,14 +111,16 @@ def sentiment_by_time_filled(silver: DataFrame) -> DataFrame:
 
 
 def latest_by_source(silver: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest dated rows of every source, ties broken by url.
+    """The ``n`` newest dated rows of every source, ties broken by url (then
+    title and label, so the result is reproducible).
 
     Spark plans ``row_number() <= n`` over a partition as a per-group limit
     (``WindowGroupLimit``) applied before the shuffle as well as after it, so
     even a source holding a third of all rows ships only ``n`` rows per task.
     """
     w = Window.partitionBy("source_name").orderBy(
-        F.col("published_at").desc(), F.col("url").asc_nulls_last()
+        F.col("published_at").desc(), F.col("url").asc_nulls_last(), F.col("title").asc(),
+        F.col("sentiment_label").asc(),
     )
     return (
         silver.where(F.col("source_name").isNotNull() & F.col("published_at").isNotNull())

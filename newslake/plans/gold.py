@@ -59,6 +59,35 @@ FROM grid g LEFT JOIN cells c USING (published_day_of_week, published_hour)
 """
 
 
+DASHBOARD_TOP5_SQL = DASHBOARD_VIEW_SQL.rsplit("SELECT title AS artigo_titulo", 1)[0] + """,
+dashboard AS (
+  SELECT title AS artigo_titulo, description AS artigo_descricao, url AS link_original,
+    content AS artigo_conteudo_bruto, source_name AS fonte_nome, author AS autor,
+    published_at AS data_publicacao, published_hour AS hora_publicacao,
+    published_day_of_week AS dia_da_semana_cod, sentiment_label AS sentimento_rotulo,
+    sentiment_score AS sentimento_score, top_keywords AS palavras_chave_top5,
+    complexity_level AS tamanho_nivel, char_count AS tamanho_chars, latency_seconds AS atraso_ingestao_seg
+  FROM silver WHERE title IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY data_publicacao DESC NULLS LAST, link_original ASC NULLS LAST,
+    artigo_titulo ASC NULLS FIRST, artigo_descricao ASC NULLS FIRST, fonte_nome ASC NULLS FIRST,
+    autor ASC NULLS FIRST, artigo_conteudo_bruto ASC NULLS FIRST, atraso_ingestao_seg ASC NULLS FIRST) AS INTEGER) AS rank,
+  *
+FROM dashboard
+ORDER BY data_publicacao DESC NULLS LAST, link_original ASC NULLS LAST, artigo_titulo ASC NULLS FIRST,
+  artigo_descricao ASC NULLS FIRST, fonte_nome ASC NULLS FIRST, autor ASC NULLS FIRST,
+  artigo_conteudo_bruto ASC NULLS FIRST, atraso_ingestao_seg ASC NULLS FIRST
+LIMIT 5
+"""
+
+LATEST_BY_SOURCE_SQL = silver_reference_sql(["source_name", "published_at", "url", "title", "sentiment_label"]) + """
+SELECT source_name, CAST(rank AS INTEGER) AS rank, published_at, url, title, sentiment_label FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY published_at DESC, url ASC NULLS LAST,
+                               title ASC NULLS FIRST, sentiment_label ASC NULLS FIRST) AS rank
+  FROM silver WHERE source_name IS NOT NULL AND published_at IS NOT NULL
+) WHERE rank <= 5
+"""
+
 GOLD_REFRESH_SQL = f"""
 SELECT 'gold_sentiment_by_source' AS mart, count(*) AS rows FROM ({SENTIMENT_BY_SOURCE_SQL})
 UNION ALL SELECT 'gold_sentiment_by_time', count(*) FROM ({SENTIMENT_BY_TIME_SQL})

@@ -94,7 +94,9 @@ def _first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
             pass
         return
     rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[rows["ingestion_tms"].idxmin()]
+    # The earliest delivery; among several stamped alike, the least outlet
+    # name and title (NULL last), so the alert is reproducible.
+    first = rows.sort_values(["ingestion_tms", "source_name", "title"], na_position="last", kind="mergesort").iloc[0]
     state.update((True,))
     yield pd.DataFrame(
         {

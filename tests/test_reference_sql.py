@@ -39,6 +39,8 @@ CASES = [
     ("source_by_hour", gold.source_by_hour, gold.SOURCE_BY_HOUR_SQL),
     ("dashboard_view", gold.dashboard_view, gold.DASHBOARD_VIEW_SQL),
     ("sentiment_by_time_filled", gold.sentiment_by_time_filled, gold.SENTIMENT_BY_TIME_FILLED_SQL),
+    ("dashboard_top5", gold.dashboard_top5, gold.DASHBOARD_TOP5_SQL),
+    ("latest_by_source", gold.latest_by_source, gold.LATEST_BY_SOURCE_SQL),
     ("approx_top_keywords", keywords.approx_top_keywords, keywords.APPROX_TOP_KEYWORDS_SQL),
     ("keyword_trends_daily", keywords.keyword_trends_daily, keywords.KEYWORD_TRENDS_DAILY_SQL),
     ("keyword_spikes", keywords.keyword_spikes, keywords.KEYWORD_SPIKES_SQL),
