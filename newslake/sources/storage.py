@@ -60,3 +60,17 @@ def list_files(path: str) -> list[str]:
         return []
     infos = filesystem.get_file_info(fs.FileSelector(p, recursive=True))
     return [i.path for i in infos if i.type == fs.FileType.File]
+
+
+def file_fingerprint(path: str) -> tuple:
+    """``(name, size, modification time)`` of a file, or of every file under
+    a folder, to tell whether a table changed."""
+    filesystem, p = _resolve(path)
+    info = filesystem.get_file_info(p)
+    if info.type == fs.FileType.File:
+        infos = [info]
+    elif info.type == fs.FileType.Directory:
+        infos = [i for i in filesystem.get_file_info(fs.FileSelector(p, recursive=True)) if i.type == fs.FileType.File]
+    else:
+        return ()
+    return tuple(sorted((i.path, i.size, i.mtime_ns) for i in infos))

@@ -11,6 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.functions.sentiment import Lexicon
+from newslake.sources import storage
+
+# Reference lists already loaded, by table files and load parameters. A
+# table whose files change (name, size or modification time) is read again.
+_loaded: dict[tuple, object] = {}
+
+
+def _fingerprint(path: str) -> tuple:
+    return storage.file_fingerprint(path)
+
+
+def _cached(path: str, params: tuple, load):
+    key = (path, _fingerprint(path), params)
+    if key not in _loaded:
+        _loaded[key] = load()
+    return _loaded[key]
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,13 +48,16 @@ def stop_words(spark: SparkSession, tables_dir: str, lang: str | None = "pt") ->
     The list is a fixed reference table of a few hundred words; it is inlined
     into keyword expressions, so its size is bounded before it is collected.
     """
-    df = read_table(spark, tables_dir, "stop_words")
-    if lang is not None:
-        df = df.where(F.col("lang") == lang)
-    rows = df.select("word").where(F.col("word").isNotNull()).distinct().limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words; it is meant to be a small list")
-    return sorted(r["word"] for r in rows)
+    def load() -> list[str]:
+        df = read_table(spark, tables_dir, "stop_words")
+        if lang is not None:
+            df = df.where(F.col("lang") == lang)
+        rows = df.select("word").where(F.col("word").isNotNull()).distinct().limit(MAX_STOP_WORDS + 1).collect()
+        if len(rows) > MAX_STOP_WORDS:
+            raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words; it is meant to be a small list")
+        return sorted(r["word"] for r in rows)
+
+    return list(_cached(table_path(tables_dir, "stop_words"), ("stop_words", lang), load))
 
 
 # Largest stop-word list inlined into expressions.
@@ -51,4 +70,6 @@ def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon | None:
     """The sentiment lexicon inlined, or None when it is too large to inline."""
-    return Lexicon.from_table(lexicon_table(spark, tables_dir))
+    return _cached(
+        table_path(tables_dir, "sentiment_lexicon"), ("lexicon",), lambda: Lexicon.from_table(lexicon_table(spark, tables_dir))
+    )
