@@ -19,6 +19,7 @@ join when a lexicon is too large to inline.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -64,13 +65,11 @@ class Lexicon:
         return cls(polar=polar, negators=negators)
 
     def polarity_map(self) -> Column:
-        words = sorted(self.polar)
-        if not words:
-            return F.create_map().cast("map<string,bigint>")
-        return F.map_from_arrays(
-            F.array(*[F.lit(w) for w in words]),
-            F.array(*[F.lit(self.polar[w]).cast("bigint") for w in words]),
-        )
+        """The polar words as a constant ``map<string,bigint>``. It is written
+        as one JSON literal, which Catalyst folds into a map constant, so
+        building it costs two calls instead of one per word."""
+        text = json.dumps({w: self.polar[w] for w in sorted(self.polar)}, ensure_ascii=False)
+        return F.from_json(F.lit(text), "map<string,bigint>")
 
 
 def sentiment_parts(text: Column, lexicon: Lexicon) -> Column:
