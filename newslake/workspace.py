@@ -3,8 +3,8 @@
 Streaming checkpoints, staged upserts and cut lineage must live in storage
 every executor and a restarted driver can reach, so the root is the shared
 folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-without that setting gets a fresh folder of its own (and the setting is then
-recorded on the session so that later calls agree).
+without that setting gets a fresh folder of its own, recorded as the
+context's checkpoint folder so that later calls agree.
 """
 
 from __future__ import annotations
@@ -18,15 +18,20 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder for state: ``spark.checkpoint.dir``, else the
+    checkpoint folder already set on the context. Only a local session with
+    neither gets a fresh folder of its own, set as its checkpoint folder."""
     root = spark.conf.get(CHECKPOINT_DIR, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder shared by the driver and all executors")
-    root = tempfile.mkdtemp(prefix="newslake-")
-    spark.conf.set(CHECKPOINT_DIR, root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="newslake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -19,8 +19,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="newslake-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newslake-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -35,7 +35,10 @@ def data_root():
 
 @pytest.fixture()
 def workdir(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
+    from newslake.workspace import shared_root
+
+    base = shared_root(spark)
+    base = base[len("file:"):] if base.startswith("file:") else base
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix="case-", dir=base)
 
