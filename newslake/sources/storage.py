@@ -54,6 +54,14 @@ def remove_tree(path: str) -> None:
         filesystem.delete_dir(p)
 
 
+def list_dirs(path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it is missing)."""
+    filesystem, p = _resolve(path)
+    if filesystem.get_file_info(p).type == fs.FileType.NotFound:
+        return []
+    return [i.base_name for i in filesystem.get_file_info(fs.FileSelector(p)) if i.type == fs.FileType.Directory]
+
+
 def list_files(path: str) -> list[str]:
     filesystem, p = _resolve(path)
     if filesystem.get_file_info(p).type == fs.FileType.NotFound:

@@ -29,6 +29,8 @@ INGESTED = "_ingested"
 PUB_DATE = "pub_date"
 BUCKET = "key_bucket"
 PARTITIONS = [PUB_DATE, BUCKET]
+# Folder name Spark gives the partition of a NULL value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 SILVER_STORAGE = T.StructType(
     SILVER.fields
@@ -122,16 +124,26 @@ class SilverTable:
             bucket.cast("int").alias(BUCKET),
         )
 
-    def _touched_filter(self, batch: DataFrame):
-        """Partition predicate for the partitions ``batch`` touches. The list of
-        partitions is bounded by dates times buckets, not by rows."""
-        pairs = batch.select(*PARTITIONS).distinct().collect()
-        cond = None
-        for p in pairs:
-            date_cond = F.col(PUB_DATE).isNull() if p[PUB_DATE] is None else F.col(PUB_DATE) == F.lit(p[PUB_DATE])
-            c = date_cond & (F.col(BUCKET) == F.lit(p[BUCKET]))
-            cond = c if cond is None else cond | c
-        return cond
+    def touched_partitions(self, batch: DataFrame) -> list[tuple]:
+        """The ``(pub_date, key_bucket)`` partitions a batch touches. The list
+        is bounded by days times buckets, not by rows."""
+        return [(r[PUB_DATE], r[BUCKET]) for r in batch.select(*PARTITIONS).distinct().collect()]
+
+    def read_partitions(self, partitions: list[tuple]) -> DataFrame:
+        """The stored rows of the given partitions that exist, reading only
+        their folders: only the touched date folders are listed, never the
+        whole table."""
+        by_date: dict = {}
+        for day, bucket in partitions:
+            by_date.setdefault(day, set()).add(bucket)
+        paths = []
+        for day, buckets in by_date.items():
+            day_dir = f"{self.data}/{PUB_DATE}={NULL_PARTITION if day is None else day.isoformat()}"
+            present = set(storage.list_dirs(day_dir))
+            paths += [f"{day_dir}/{BUCKET}={b}" for b in sorted(buckets) if f"{BUCKET}={b}" in present]
+        if not paths:
+            return self.spark.createDataFrame([], SILVER_STORAGE)
+        return self.spark.read.schema(SILVER_STORAGE).option("basePath", self.data).parquet(*paths)
 
     def upsert(
         self,
@@ -161,11 +173,11 @@ class SilverTable:
         if not storage.exists(staged_marker):
             batch = self.with_storage_columns(enriched_batch).persist()
             try:
-                cond = self._touched_filter(batch)
-                if cond is None:
+                touched = self.touched_partitions(batch)
+                if not touched:
                     storage.write_text(self.marker(batch_id), "empty")
                     return True
-                merged = latest_per_key(self.read_storage().where(cond).unionByName(batch), KEY, INGESTED)
+                merged = latest_per_key(self.read_partitions(touched).unionByName(batch), KEY, INGESTED)
                 # One writer per storage partition, after the dedupe has
                 # collapsed hot keys: one file per touched folder.
                 merged = merged.repartition(*PARTITIONS)
@@ -174,7 +186,7 @@ class SilverTable:
                 batch.unpersist()
             if on_change is not None:
                 new = self.spark.read.schema(SILVER_STORAGE).parquet(staging)
-                on_change(self.read_storage().where(cond), new, batch_id)
+                on_change(self.read_partitions(touched), new, batch_id)
             storage.write_text(staged_marker, str(batch_id))
             staged_here = True
         (
