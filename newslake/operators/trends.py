@@ -8,6 +8,7 @@ weekdays, computed with windows over one row per outlet and day.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -38,9 +39,11 @@ def topic_clusters(silver: DataFrame, stop_words: list[str], k: int = TOPICS, se
     counted = cv.transform(docs)
     lda = LDA(k=k, maxIter=LDA_ITERATIONS, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
     vocab = cv.vocabulary
+    # The vocabulary as one constant array, written as a JSON literal.
+    vocab_array = F.from_json(F.lit(json.dumps(vocab, ensure_ascii=False)), "array<string>")
     terms = lda.describeTopics(TOPIC_TERMS).select(
         F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1)).alias("topic_terms"),
+        F.transform("termIndices", lambda i: F.element_at(vocab_array, i + 1)).alias("topic_terms"),
     ) if vocab else None
     dist = vector_to_array(F.col("topicDistribution"))
     assigned = lda.transform(counted).select(
