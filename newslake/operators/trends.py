@@ -2,7 +2,7 @@
 
 Topics come from Spark ML's LDA over keyword tokens of title and
 description; forecasts from a seasonal mean of each outlet's recent same
-weekdays, computed with windows over one row per outlet and day.
+weekdays, computed over one row per outlet and day.
 """
 
 from __future__ import annotations
