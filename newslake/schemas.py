@@ -26,12 +26,6 @@ BRONZE = T.StructType(ARTICLE.fields + [T.StructField("ingestion_tms", T.Timesta
 BRONZE_COLUMNS = [f.name for f in BRONZE.fields]
 
 # Silver: one row per article key (plus every keyless delivery), enriched.
-SILVER_DDL = (
-    "source_name STRING, author STRING, title STRING, description STRING, url STRING, "
-    "published_at TIMESTAMP, content STRING, sentiment_score FLOAT, sentiment_label STRING, "
-    "latency_seconds BIGINT, published_hour INT, published_day_of_week INT, char_count INT, "
-    "complexity_level STRING, top_keywords ARRAY<STRING>"
-)
 SILVER = T.StructType(
     [
         T.StructField("source_name", T.StringType()),

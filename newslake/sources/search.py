@@ -9,23 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Columns of an unpacked search result, in output order.
-RESULT_COLUMNS = [
-    "response_id",
-    "position",
-    "query_term",
-    "total_results",
-    "source_id",
-    "source_name",
-    "author",
-    "title",
-    "description",
-    "url",
-    "published_at_text",
-    "content",
-]
-
-
 def result_elements(responses: DataFrame, *extra: str) -> DataFrame:
     """Every element of every non-empty ``articles`` array of a non-error
     response, as ``response_id, position, a`` plus ``extra`` response columns."""

@@ -23,11 +23,6 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(p).type != fs.FileType.NotFound
 
 
-def make_dirs(path: str) -> None:
-    filesystem, p = _resolve(path)
-    filesystem.create_dir(p, recursive=True)
-
-
 def write_text(path: str, text: str) -> None:
     """Write ``text`` to ``path`` atomically (temporary file, then move)."""
     filesystem, p = _resolve(path)
@@ -62,14 +57,6 @@ def list_dirs(path: str) -> list[str]:
     return [i.base_name for i in filesystem.get_file_info(fs.FileSelector(p)) if i.type == fs.FileType.Directory]
 
 
-def list_files(path: str) -> list[str]:
-    filesystem, p = _resolve(path)
-    if filesystem.get_file_info(p).type == fs.FileType.NotFound:
-        return []
-    infos = filesystem.get_file_info(fs.FileSelector(p, recursive=True))
-    return [i.path for i in infos if i.type == fs.FileType.File]
-
-
 def file_fingerprint(path: str) -> tuple:
     """``(name, size, modification time)`` of a file, or of every file under
     a folder, to tell whether a table changed."""

@@ -4,7 +4,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from newslake.operators.dedupe import dedupe_latest
 from newslake.operators.enrich import enrich
