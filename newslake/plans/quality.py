@@ -281,6 +281,38 @@ def latency_stats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SOURCE_LATENCY_DAILY_SQL = silver_reference_sql(["source_name", "published_at", "latency_seconds"]) + """
+SELECT source_name, CAST(published_at AS DATE) AS pub_date, count(*) AS articles,
+  CAST(quantile_cont(latency_seconds, 0.5) AS DOUBLE) AS median_latency,
+  CAST(quantile_cont(latency_seconds, 0.9) AS DOUBLE) AS p90_latency
+FROM silver
+WHERE source_name IS NOT NULL AND published_at IS NOT NULL AND latency_seconds IS NOT NULL
+GROUP BY source_name, CAST(published_at AS DATE)
+"""
+
+
+def source_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and UTC publication day: articles and the exact median and
+    90th percentile of ingestion latency (linear interpolation), to watch
+    each outlet's delivery delay over time.
+
+    Exact percentiles keep one counter per distinct latency of a group; a
+    group is one outlet-day, so the counters are bounded by that day's
+    distinct latencies.
+    """
+    s = common.silver(spark, tables_dir, ["source_name", "published_at", "latency_seconds"])
+    lat = F.col("latency_seconds")
+    return (
+        s.where(F.col("source_name").isNotNull() & F.col("published_at").isNotNull() & lat.isNotNull())
+        .groupBy("source_name", utc_date(F.col("published_at")).alias("pub_date"))
+        .agg(
+            F.count(F.lit(1)).alias("articles"),
+            F.percentile(lat, 0.5).alias("median_latency"),
+            F.percentile(lat, 0.9).alias("p90_latency"),
+        )
+    )
+
+
 def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th latency percentiles per source, from a
     fixed-size quantile sketch per group."""
