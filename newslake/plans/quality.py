@@ -11,6 +11,7 @@ from newslake.operators import quality
 from newslake.plans import common
 from newslake.plans.common import PUBLISHED_AT_SQL, silver_reference_sql
 from newslake.sources import tables
+from newslake.workspace import new_run_dir
 
 # A body cut by the search service ends in " [+N chars]"; the text before it
 # may end in one ellipsis character that the service added.
@@ -175,10 +176,21 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(common.bronze(spark, tables_dir))
 
 
-def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows that cannot become keyed Silver rows, with their reasons."""
+def quarantine_invalid(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Write the Bronze rows that cannot become keyed Silver rows, with their
+    reasons, to a quarantine table (a new folder) and return that table.
+    ``valid_bronze`` gives the rows that flow on to Silver; together they
+    hold every Bronze row once."""
     _, quarantined = quality.split_invalid(common.bronze(spark, tables_dir))
-    return quarantined
+    target = quarantine_dir or f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    quarantined.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def valid_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Bronze rows that pass the quarantine checks."""
+    valid, _ = quality.split_invalid(common.bronze(spark, tables_dir))
+    return valid
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,3 +195,23 @@ def test_bronze_parses_dirty_lines(spark, workdir):
     assert named[0]["source"]["name"] == "N" and named[0]["content"] is None
     bad = corrupt_lines(landing_lines(spark, landing)).collect()
     assert [(r["path"], r["line_no"], r["raw_line"]) for r in bad] == [("a.json", 1, "{broken")]
+
+
+def test_quarantine_stream_splits_invalid_rows(spark, bronze_df, lexicon, workdir):
+    from newslake.streaming.silver import read_quarantine
+
+    rows = [row("a", T1, "v1"), row(None, T1, "k"), row("b", "ontem", "x"), row("  ", T2, "blank url"),
+            bronze_row(None, None, None, None, None, None, None, stamp(1))]
+    folder = f"{workdir}/bronze"
+    bronze_df(rows).coalesce(1).write.parquet(folder)
+    table = run_silver_stream(spark, bronze_stream(spark, folder), f"{workdir}/silver", f"{workdir}/ck", lexicon,
+                              TEST_STOP_WORDS, quarantine_dir=f"{workdir}/quarantine")
+    quarantined = {(r["url"], tuple(r["reasons"])) for r in read_quarantine(spark, f"{workdir}/quarantine").collect()}
+    assert quarantined == {
+        (None, ("no_url",)), ("b", ("no_published_at",)), ("  ", ("no_url",)),
+        (None, ("malformed", "no_published_at", "no_url")),
+    }
+    assert silver_pairs(table) == [("a", P1, "v1")]
+    again = run_silver_stream(spark, bronze_stream(spark, folder), f"{workdir}/silver", f"{workdir}/ck", lexicon,
+                              TEST_STOP_WORDS, quarantine_dir=f"{workdir}/quarantine")
+    assert read_quarantine(spark, f"{workdir}/quarantine").count() == 4 and again.read().count() == 1
