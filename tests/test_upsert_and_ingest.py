@@ -215,3 +215,27 @@ def test_quarantine_stream_splits_invalid_rows(spark, bronze_df, lexicon, workdi
     again = run_silver_stream(spark, bronze_stream(spark, folder), f"{workdir}/silver", f"{workdir}/ck", lexicon,
                               TEST_STOP_WORDS, quarantine_dir=f"{workdir}/quarantine")
     assert read_quarantine(spark, f"{workdir}/quarantine").count() == 4 and again.read().count() == 1
+
+
+def test_batch_lost_during_publish_is_finished_on_replay(spark, bronze_df, lexicon, workdir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    table = SilverTable(spark, f"{workdir}/silver")
+    upsert(table, bronze_df, lexicon, [row("a", T1, "v1"), row("b", T2, "w1")], 0)
+    batch = enrich(dedupe_latest(bronze_df([row(None, T1, "k"), row("a", T1, "v2", 1)])), lexicon, TEST_STOP_WORDS,
+                   keep_ingestion=True)
+    real_parquet = DataFrameWriter.parquet
+
+    def crash_on_publish(self, path, *args, **kwargs):
+        if path == table.data:
+            raise RuntimeError("process lost")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", crash_on_publish)
+    with pytest.raises(RuntimeError):
+        table.upsert(batch, 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    assert silver_pairs(table) == [("a", P1, "v1"), ("b", P2, "w1")]
+    assert table.upsert(batch, 1)
+    assert silver_pairs(table) == [(None, P1, "k"), ("a", P1, "v2"), ("b", P2, "w1")]
+    assert not table.upsert(batch, 1)
