@@ -56,6 +56,52 @@ def source_by_hour(silver: DataFrame) -> DataFrame:
     )
 
 
+MART_KEYS = ["source_name", "sentiment_label", "published_day_of_week", "published_hour"]
+
+
+def sentiment_mart_groups(silver: DataFrame) -> DataFrame:
+    """One aggregate over the three grouping sets of the sentiment marts:
+    (source, label), (weekday, hour) and (source, hour). Each Silver row is
+    expanded three times before the partial aggregate, so one scan feeds all
+    three marts and the shuffle still carries one row per group and task.
+    The result has one row per group, so it is small enough to cache."""
+    sets = [
+        ["source_name", "sentiment_label"],
+        ["published_day_of_week", "published_hour"],
+        ["source_name", "published_hour"],
+    ]
+    return silver.select(*MART_KEYS, "sentiment_score").groupingSets(sets, *MART_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), mean_score().alias("mean"), F.grouping_id().alias("__gid")
+    )
+
+
+def sentiment_marts(silver: DataFrame | None = None, groups: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three aggregate marts, split from ``sentiment_mart_groups`` by
+    ``grouping_id`` and filtered as each mart requires (known source; known
+    hour). Equal to ``sentiment_by_source``, ``sentiment_by_time`` and
+    ``source_by_hour``."""
+    agg = groups if groups is not None else sentiment_mart_groups(silver)
+    gid = {
+        # grouping_id sets a bit for each key left out of the set, in key order.
+        "by_source": 0b0011,
+        "by_time": 0b1100,
+        "by_hour": 0b0110,
+    }
+    return {
+        "by_source": agg.where((F.col("__gid") == gid["by_source"]) & F.col("source_name").isNotNull()).select(
+            "source_name", "sentiment_label", F.col("n").alias("total_artigos"), F.col("mean").alias("media_sentimento_score")
+        ),
+        "by_time": agg.where((F.col("__gid") == gid["by_time"]) & F.col("published_hour").isNotNull()).select(
+            "published_day_of_week", "published_hour", F.col("n").alias("total_artigos_por_hora"),
+            F.col("mean").alias("media_sentimento_horario"),
+        ),
+        "by_hour": agg.where((F.col("__gid") == gid["by_hour"]) & F.col("published_hour").isNotNull()).select(
+            "source_name", "published_hour", F.col("n").alias("total_artigos_combinados"),
+            F.col("mean").alias("media_sentimento_combinado"),
+        ),
+    }
+
+
 def dashboard_view(silver: DataFrame) -> DataFrame:
     """Every titled Silver row (empty titles kept) with dashboard column names."""
     return silver.where(F.col("title").isNotNull()).select(

@@ -149,3 +149,12 @@ def test_lexicon_coverage_join_path_equals_inline(spark, edge_bronze, lexicon, l
     inline = sorted(tuple(r) for r in lexicon_coverage(silver, sorted(lexicon.polar)).collect())
     joined = sorted(tuple(r) for r in lexicon_coverage(silver, lexicon_df.where(F.col("kind") == "polar")).collect())
     assert inline == joined and inline == [("Alfa", 4, 3, 0.75), ("Beta", 2, 2, 1.0)]
+
+
+def test_marts_from_one_scan_equal_separate_marts(edge_bronze, lexicon):
+    silver = enrich(edge_bronze, lexicon, TEST_STOP_WORDS)
+    split = marts.sentiment_marts(silver)
+    for name, separate in [("by_source", marts.sentiment_by_source(silver)),
+                           ("by_time", marts.sentiment_by_time(silver)),
+                           ("by_hour", marts.source_by_hour(silver))]:
+        assert sorted(map(tuple, split[name].collect()), key=str) == sorted(map(tuple, separate.collect()), key=str)
