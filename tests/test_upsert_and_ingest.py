@@ -239,3 +239,16 @@ def test_batch_lost_during_publish_is_finished_on_replay(spark, bronze_df, lexic
     assert table.upsert(batch, 1)
     assert silver_pairs(table) == [(None, P1, "k"), ("a", P1, "v2"), ("b", P2, "w1")]
     assert not table.upsert(batch, 1)
+
+
+def test_bucketed_silver_equals_unbucketed(spark, bronze_df, lexicon, workdir):
+    rows = [row(f"u{i}", T1 if i % 2 else T2, f"v{i}", i % 3) for i in range(12)] + [row("u1", T1, "late", 9),
+                                                                                     row(None, T1, "k")]
+    folder = f"{workdir}/bronze"
+    bronze_df(rows).coalesce(1).write.parquet(folder)
+    one = run_silver_stream(spark, bronze_stream(spark, folder), f"{workdir}/s1", f"{workdir}/c1", lexicon,
+                            TEST_STOP_WORDS)
+    many = run_silver_stream(spark, bronze_stream(spark, folder), f"{workdir}/s8", f"{workdir}/c8", lexicon,
+                             TEST_STOP_WORDS, key_buckets=8)
+    assert silver_pairs(one) == silver_pairs(many) and len(silver_pairs(one)) == 13
+    assert ("u1", P1, "late") in silver_pairs(many)
