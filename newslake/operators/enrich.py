@@ -7,7 +7,7 @@ the whole enrichment is one narrow projection with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,17 @@ def enrich(
     lexicon: Lexicon | DataFrame,
     stop_words: Iterable[str],
     keep_ingestion: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Silver columns for each Bronze row.
+    """Silver columns for each Bronze row (all fifteen, or ``columns``).
 
-    With ``keep_ingestion`` the ``ingestion_tms`` column is kept after the
-    Silver columns, for upserts that must let the newest delivery win.
+    Only the requested columns are derived, so a report that needs a few of
+    them does not pay for building the others. With ``keep_ingestion`` the
+    ``ingestion_tms`` column is kept after them, for upserts that must let
+    the newest delivery win.
     """
+    wanted = list(columns) if columns is not None else list(SILVER_COLUMNS)
+    need = set(wanted)
     df = bronze.select(
         F.col("source.name").alias("source_name"),
         "author",
@@ -58,15 +63,21 @@ def enrich(
         "content",
         "ingestion_tms",
     )
-    df = with_sentiment(df, "description", lexicon)
-    df = df.withColumns(
-        {
-            "latency_seconds": latency_seconds(F.col("ingestion_tms"), F.col("published_at")),
-            "published_hour": utc_hour(F.col("published_at")),
-            "published_day_of_week": utc_day_of_week(F.col("published_at")),
-            "char_count": char_count(F.col("content")),
-        }
-    ).withColumn("complexity_level", length_class(F.col("char_count")))
-    df = with_title_keywords(df, stop_words)
-    cols = SILVER_COLUMNS + (["ingestion_tms"] if keep_ingestion else [])
-    return df.select(*cols)
+    if need & {"sentiment_score", "sentiment_label"}:
+        df = with_sentiment(df, "description", lexicon)
+    features = {
+        "latency_seconds": lambda: latency_seconds(F.col("ingestion_tms"), F.col("published_at")),
+        "published_hour": lambda: utc_hour(F.col("published_at")),
+        "published_day_of_week": lambda: utc_day_of_week(F.col("published_at")),
+        "char_count": lambda: char_count(F.col("content")),
+    }
+    if "complexity_level" in need:
+        need.add("char_count")
+    derived = {name: build() for name, build in features.items() if name in need}
+    if derived:
+        df = df.withColumns(derived)
+    if "complexity_level" in need:
+        df = df.withColumn("complexity_level", length_class(F.col("char_count")))
+    if "top_keywords" in need:
+        df = with_title_keywords(df, stop_words)
+    return df.select(*wanted, *(["ingestion_tms"] if keep_ingestion else []))

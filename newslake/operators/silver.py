@@ -68,4 +68,4 @@ def silver_snapshot(
             for f in BRONZE.fields
         ]
     )
-    return enrich(filled, lexicon, stop_words).select(*columns)
+    return enrich(filled, lexicon, stop_words, columns=columns)
