@@ -2,8 +2,9 @@
 
 Keeping the newest row per key needs the whole row inside the aggregate,
 which Catalyst cannot prune afterwards. A job that needs only some Silver
-columns therefore names them, and only the Bronze columns they derive from
-enter the dedupe; the scan then reads just those columns.
+columns therefore names them, and only the Bronze columns they derive from,
+plus the key, the stamp and the tie-break columns, enter the dedupe; the
+scan then reads just those (the body, the largest column, only when asked).
 """
 
 from __future__ import annotations
