@@ -117,3 +117,16 @@ def test_source_similarity_equals_all_pairs_cosine(spark, tables_dir):
     assert set(got) == set(expected)
     for k, (o, c) in expected.items():
         assert got[k][0] == o and math.isclose(got[k][1], c, abs_tol=1e-12)
+
+
+def test_topic_clusters_cover_every_article_with_text(spark, tables_dir):
+    from newslake.functions.text import keyword_tokens
+    from newslake.operators.trends import TOPIC_TERMS, TOPICS
+
+    s = common.silver(spark, tables_dir, ["url", "title", "description"])
+    stop = common.stop_words(spark, tables_dir)
+    with_text = s.where(F.size(keyword_tokens(F.concat_ws(" ", "title", "description"), stop)) > 0).count()
+    rows = analysis.topic_clusters(spark, tables_dir).collect()
+    assert len(rows) == with_text
+    assert all(0 <= r["topic"] < TOPICS and 0 < r["topic_weight"] <= 1 for r in rows)
+    assert all(len(r["topic_terms"]) == TOPIC_TERMS and len(set(r["topic_terms"])) == TOPIC_TERMS for r in rows)
