@@ -3,8 +3,8 @@
 - hourly volume per outlet and publication hour, and latency per ingestion
   hour: stateful streaming aggregations without a watermark (no delivery is
   dropped for lateness); their state is one row per group, bounded by
-  outlets times hours. Each micro-batch's updated groups are merged into a
-  versioned result table.
+  outlets times hours. Each micro-batch's updated groups replace their rows
+  in a result table partitioned by day, rewriting only the days they touch.
 - first-seen alerts: a custom stateful operator (``applyInPandasWithState``)
   that remembers every key it has emitted, so a key is emitted once even
   across restarts and redeliveries weeks later.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newslake.functions.times import latency_seconds, parse_instant
-from newslake.streaming.tables import VersionedTable
+from newslake.streaming.tables import DailyKeyedTable
 
 HOUR = "1 hour"
 
@@ -53,35 +53,22 @@ def latency_by_ingestion_hour(bronze: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates_fn(result: VersionedTable, keys: list[str]):
-    """``foreachBatch`` function merging update-mode output into ``result``:
-    updated groups replace their old rows. Replaying a batch writes the same
-    version again, so it is idempotent."""
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        current = result.read() if result.exists() else None
-        merged = updates if current is None else current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-        result.publish(merged, f"batch={batch_id}")
-
-    return merge
-
-
 def run_aggregate_monitor(
-    spark: SparkSession, aggregate: DataFrame, keys: list[str], result_dir: str, checkpoint_dir: str
+    spark: SparkSession, aggregate: DataFrame, keys: list[str], result_dir: str, checkpoint_dir: str,
+    time_col: str = "window_start",
 ) -> DataFrame:
-    """Run a streaming aggregate in update mode until the source is drained;
-    returns the result table."""
-    result = VersionedTable(spark, result_dir)
+    """Run a streaming aggregate in update mode until the source is drained,
+    merging each micro-batch's updated groups into a result table
+    partitioned by the UTC day of ``time_col``; returns the result table."""
+    result = DailyKeyedTable(spark, result_dir, aggregate.schema, keys, time_col)
     (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(merge_updates_fn(result, keys))
+        .foreachBatch(result.replace)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    if not result.exists():
-        return spark.createDataFrame([], aggregate.schema)
     return result.read()
 
 

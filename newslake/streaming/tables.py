@@ -201,3 +201,88 @@ class SilverTable:
         if staged_here:
             storage.remove_tree(staging)
         return True
+
+
+class DailyKeyedTable:
+    """A result table keyed by ``keys`` and partitioned by the UTC day of a
+    time column, for streaming aggregates in update mode.
+
+    Each micro-batch replaces the rows of the keys it updated: only the day
+    folders it touches are read, merged, staged under the batch id and
+    published by dynamic partition overwrite, then the batch is marked. The
+    table never grows by more than its result, and a replayed batch id is
+    skipped or only re-published.
+    """
+
+    DAY = "day"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], time_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.time_col = time_col
+        self.storage_schema = T.StructType(schema.fields + [T.StructField(self.DAY, T.DateType())])
+
+    @property
+    def data(self) -> str:
+        return f"{self.path}/data"
+
+    def read(self) -> DataFrame:
+        if not storage.exists(self.data):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.storage_schema).parquet(self.data).drop(self.DAY)
+
+    def _read_days(self, days: list) -> DataFrame:
+        present = set(storage.list_dirs(self.data))
+        paths = [
+            f"{self.data}/{self.DAY}={NULL_PARTITION if d is None else d.isoformat()}"
+            for d in days
+            if f"{self.DAY}={NULL_PARTITION if d is None else d.isoformat()}" in present
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.storage_schema)
+        return self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths)
+
+    def replace(self, updates: DataFrame, batch_id: int) -> None:
+        marker = f"{self.path}/_batches/{batch_id}"
+        if storage.exists(marker):
+            return
+        staging = f"{self.path}/_staging/batch={batch_id}"
+        staged_marker = f"{staging}/_STAGED"
+        staged_here = False
+        if not storage.exists(staged_marker):
+            rows = updates.select(*[f.name for f in self.schema.fields]).withColumn(
+                self.DAY, utc_date(F.col(self.time_col))
+            ).persist()
+            try:
+                days = [r[0] for r in rows.select(self.DAY).distinct().collect()]
+                if not days:
+                    storage.write_text(marker, "empty")
+                    return
+                # Keys may be NULL (an unknown outlet is a group too): match
+                # them NULL-safely so an updated group replaces its old row.
+                current = self._read_days(days)
+                updated = rows.select(*[F.col(k).alias(f"__u_{k}") for k in self.keys])
+                same_key = None
+                for k in self.keys:
+                    c = current[k].eqNullSafe(updated[f"__u_{k}"])
+                    same_key = c if same_key is None else same_key & c
+                kept = current.join(updated, same_key, "left_anti")
+                merged = kept.unionByName(rows).repartition(self.DAY)
+                merged.write.mode("overwrite").partitionBy(self.DAY).parquet(staging)
+            finally:
+                rows.unpersist()
+            storage.write_text(staged_marker, str(batch_id))
+            staged_here = True
+        (
+            self.spark.read.schema(self.storage_schema)
+            .parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.DAY)
+            .parquet(self.data)
+        )
+        storage.write_text(marker, "done")
+        if staged_here:
+            storage.remove_tree(staging)

@@ -252,3 +252,22 @@ def test_bucketed_silver_equals_unbucketed(spark, bronze_df, lexicon, workdir):
                              TEST_STOP_WORDS, key_buckets=8)
     assert silver_pairs(one) == silver_pairs(many) and len(silver_pairs(one)) == 13
     assert ("u1", P1, "late") in silver_pairs(many)
+
+
+def test_daily_keyed_table_replaces_groups_including_null_keys(spark, workdir):
+    from pyspark.sql import types as T
+
+    from newslake.streaming.tables import DailyKeyedTable
+
+    schema = T.StructType([
+        T.StructField("source_name", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("deliveries", T.LongType()),
+    ])
+    w1, w2 = dt.datetime(2025, 3, 1, 10), dt.datetime(2025, 3, 2, 10)
+    table = DailyKeyedTable(spark, f"{workdir}/result", schema, ["source_name", "window_start"], "window_start")
+    table.replace(spark.createDataFrame([("S", w1, 1), (None, w1, 1), ("S", w2, 1)], schema), 0)
+    table.replace(spark.createDataFrame([(None, w1, 3), ("S", w1, 2)], schema), 1)
+    table.replace(spark.createDataFrame([(None, w1, 99)], schema), 1)
+    got = sorted((r["source_name"] or "", r["window_start"], r["deliveries"]) for r in table.read().collect())
+    assert got == [("", w1, 3), ("S", w1, 2), ("S", w2, 1)]
