@@ -81,7 +81,8 @@ def bronze_df(spark):
     return make
 
 
-# Edge-case articles: id, source, title, description, url, publishedAt, body length.
+# Edge-case articles made up for the tests: id, source, title, description,
+# url, publishedAt, body length.
 EDGE_ARTICLES = [
     (1, "Alfa", "Chip novo: chip rápido para nuvem", "resultado bom", "u1", "2025-03-02T10:00:00Z", 499),
     (2, "Alfa", "Inovação e educação", "não bom", "u2", "2025-03-02T10:59:59Z", 500),

@@ -16,6 +16,7 @@ from tests.conftest import TEST_NEGATORS, TEST_POLAR, TEST_STOP_WORDS
 # Python's \w is letters, digits and underscore, as the word rule says.
 WORD = re.compile(r"\w+")
 
+# Words the generated texts are made of, made up for the test.
 VOCABULARY = sorted(TEST_POLAR) + TEST_NEGATORS + TEST_STOP_WORDS + [
     "chip", "Chip", "CHIP", "nuvem", "rede", "dados", "web3", "foo_bar", "5G", "guarda-chuva", "inovação",
     "éxito", "ab", "xyz", "Não", "ÓTIMO",
