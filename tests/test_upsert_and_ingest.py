@@ -271,3 +271,19 @@ def test_daily_keyed_table_replaces_groups_including_null_keys(spark, workdir):
     table.replace(spark.createDataFrame([(None, w1, 99)], schema), 1)
     got = sorted((r["source_name"] or "", r["window_start"], r["deliveries"]) for r in table.read().collect())
     assert got == [("", w1, 3), ("S", w1, 2), ("S", w2, 1)]
+
+
+def test_lakehouse_with_quarantine_keeps_keyless_rows_out_of_silver(spark, lexicon, workdir):
+    from newslake.streaming.lakehouse import Lakehouse
+    from newslake.streaming.silver import read_quarantine
+
+    landing = f"{workdir}/landing"
+    # Articles made up for the test: two keyed, one without url, one line that does not parse.
+    write_file(landing, "a.json", article(1) + "\n" + article(2), 1_700_000_000)
+    write_file(landing, "b.json", json.dumps({"title": "no url", "publishedAt": "2025-01-01T00:00:00Z"}), 1_700_000_001)
+    write_file(landing, "c.json", "{broken", 1_700_000_002)
+    lake = Lakehouse(spark, f"{workdir}/lake", lexicon, TEST_STOP_WORDS, quarantine=True)
+    sizes = dict(lake.run(landing).collect())
+    assert sizes["bronze"] == 4 and sizes["silver"] == 2
+    reasons = sorted(tuple(r["reasons"]) for r in read_quarantine(spark, lake.paths()["quarantine"]).collect())
+    assert reasons == [("malformed", "no_published_at", "no_url"), ("no_url",)]
