@@ -13,6 +13,8 @@ whatever order batches arrive in.
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +69,19 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/{version}")
 
     def publish(self, df: DataFrame, version: str) -> int:
-        """Write ``df`` as ``version`` and point readers at it; returns its row count."""
-        target = f"{self.path}/{version}"
-        df.write.mode("overwrite").parquet(target)
-        storage.write_text(self.pointer, version)
+        """Write ``df`` to a new folder named after ``version`` and point
+        readers at it; returns its row count. Nothing existing is replaced."""
+        folder = f"{version}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/{folder}"
+        df.write.mode("errorifexists").parquet(target)
+        storage.write_text(self.pointer, folder)
         return self.spark.read.parquet(target).count()
 
+    def current_is(self, version: str) -> bool:
+        """Whether the published folder was written for ``version``."""
+        current = self.current_version()
+        return current is not None and current.startswith(f"{version}-")
+
 
 class SilverTable:
     """Keyed Silver table on Parquet with batch-idempotent upserts.
@@ -100,9 +109,9 @@ class SilverTable:
 
     def create_if_missing(self) -> None:
         """Create the empty table with its fifteen columns (plus storage columns)."""
-        if not storage.exists(f"{self.data}/_SUCCESS"):
+        if not storage.exists(self.data):
             empty = self.spark.createDataFrame([], SILVER_STORAGE)
-            empty.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.data)
+            empty.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(self.data)
 
     def read_storage(self) -> DataFrame:
         return self.spark.read.schema(SILVER_STORAGE).parquet(self.data)
@@ -167,10 +176,13 @@ class SilverTable:
         if storage.exists(self.marker(batch_id)):
             return False
         self.create_if_missing()
-        staging = self.staging(batch_id)
-        staged_marker = f"{staging}/_STAGED"
+        staged_marker = f"{self.staging(batch_id)}/_STAGED"
+        staging = storage.read_text(staged_marker)
         staged_here = False
-        if not storage.exists(staged_marker):
+        if staging is None:
+            # A fresh folder per attempt: a partial stage of an earlier,
+            # interrupted attempt is left alone rather than overwritten.
+            staging = f"{self.staging(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
             batch = self.with_storage_columns(enriched_batch).persist()
             try:
                 touched = self.touched_partitions(batch)
@@ -181,13 +193,13 @@ class SilverTable:
                 # One writer per storage partition, after the dedupe has
                 # collapsed hot keys: one file per touched folder.
                 merged = merged.repartition(*PARTITIONS)
-                merged.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
+                merged.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
             finally:
                 batch.unpersist()
             if on_change is not None:
                 new = self.spark.read.schema(SILVER_STORAGE).parquet(staging)
                 on_change(self.read_partitions(touched), new, batch_id)
-            storage.write_text(staged_marker, str(batch_id))
+            storage.write_text(staged_marker, staging)
             staged_here = True
         (
             self.spark.read.schema(SILVER_STORAGE)
@@ -248,10 +260,11 @@ class DailyKeyedTable:
         marker = f"{self.path}/_batches/{batch_id}"
         if storage.exists(marker):
             return
-        staging = f"{self.path}/_staging/batch={batch_id}"
-        staged_marker = f"{staging}/_STAGED"
+        staged_marker = f"{self.path}/_staging/batch={batch_id}/_STAGED"
+        staging = storage.read_text(staged_marker)
         staged_here = False
-        if not storage.exists(staged_marker):
+        if staging is None:
+            staging = f"{self.path}/_staging/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
             rows = updates.select(*[f.name for f in self.schema.fields]).withColumn(
                 self.DAY, utc_date(F.col(self.time_col))
             ).persist()
@@ -270,10 +283,10 @@ class DailyKeyedTable:
                     same_key = c if same_key is None else same_key & c
                 kept = current.join(updated, same_key, "left_anti")
                 merged = kept.unionByName(rows).repartition(self.DAY)
-                merged.write.mode("overwrite").partitionBy(self.DAY).parquet(staging)
+                merged.write.mode("errorifexists").partitionBy(self.DAY).parquet(staging)
             finally:
                 rows.unpersist()
-            storage.write_text(staged_marker, str(batch_id))
+            storage.write_text(staged_marker, staging)
             staged_here = True
         (
             self.spark.read.schema(self.storage_schema)
