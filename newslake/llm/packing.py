@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,39 +17,60 @@ from newslake.workspace import ensure_checkpoint_dir
 TOKENIZER = "word_bpe_49k.json"
 # Pieces packed together in one task. A bucket wastes part of one sequence.
 BUCKET_PIECES = 1 << 14
-# Words whose token ids a task remembers.
-CACHED_WORDS = 600_000
+# Words whose token ids a Python worker remembers.
+CACHED_WORDS = 1_000_000
+# Letters only, and perhaps one mark after them.
+PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-class TokenIds:
-    """Token ids of texts as little-endian unsigned 32-bit integers.
+class TokenIds(dict):
+    """Token ids of a word as little-endian unsigned 32-bit integers.
 
-    For a tokenizer that drops white space and never joins words across it,
-    the ids of a text are those of its words in turn, so each distinct word is
-    tokenized once while it is remembered.
+    For tokenizers that drop white space, lower-case and part letters from
+    punctuation: the ids of a text are then those of its words in turn, and a
+    distinct word is tokenized once while it is remembered. Words of plain
+    letters go straight to the model.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def of(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [(t or b"").split() for t in texts]
-        new = {w for tokens in split for w in tokens if w not in self.known}
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = {w for tokens in split for w in tokens}
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(self.known.__getitem__, tokens)) for tokens in split]
+        sample = "Two words, and\nÉtés."
+        if self.of(sample.encode()) != self._packed(self.tokenizer.encode(sample, add_special_tokens=False).ids):
+            raise ValueError("the tokenizer must work on single lower-cased words")
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return b"".join(i.to_bytes(4, "little") for i in ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        elif word != (lower := word.lower()):
+            ids = self[lower]
+        else:
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(word.decode())])
+        self[word] = ids
+        return ids
+
+    def of(self, text: bytes | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or b"").split()))
+
+
+@lru_cache(maxsize=1)
+def token_ids(tokenizer_json: str) -> TokenIds:
+    """The remembered words serve all tasks of a Python worker."""
+    return TokenIds(tokenizer_json)
 
 
 def pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1,
@@ -66,12 +89,12 @@ def pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096,
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def start():
-        tokens = TokenIds(tokenizer_json)
+        tokens = token_ids(tokenizer_json)
 
         def each(batch: dict) -> dict:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], tokens.of(batch["text"]), strict=True):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = tokens.of(text) + end
                 for i, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id, i, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
