@@ -52,16 +52,16 @@ def shuffled(docs: DataFrame, shards: int = 24, seed: int = 29, bucket_bytes: in
 
     scattered = docs.withColumns(dealt | {"__place": place, "slot": F.lit(0).cast("long")})
 
-    def fisher_yates(key: tuple, bucket: pa.Table) -> pa.Table:
+    def fisher_yates(key: tuple, bucket: pa.Table, start: pa.Table) -> pa.Table:
         bucket = bucket.sort_by([("__place", "ascending"), ("doc_id", "ascending")])
         order = np.random.default_rng([seed, *(k.as_py() for k in key)]).permutation(len(bucket))
         bucket = bucket.take(pa.array(order))
         at = bucket.schema.get_field_index("slot")
-        return bucket.set_column(at, bucket.schema.field(at), pa.array(np.arange(len(bucket))))
+        return bucket.set_column(at, bucket.schema.field(at), pa.array(start["__start"][0].as_py() + np.arange(len(bucket))))
 
-    mixed = scattered.groupBy("shard", "__bucket").applyInArrow(fisher_yates, scattered.schema)
-    joined = mixed.join(starts, ["shard", "__bucket"])
-    return joined.select(*docs.columns, "shard", (F.col("slot") + F.col("__start")).alias("slot"))
+    # The buckets' starts come along by cogroup, so texts are shuffled once.
+    groups = scattered.groupBy(*dealt).cogroup(starts.groupBy(*dealt))
+    return groups.applyInArrow(fisher_yates, scattered.schema).select(*docs.columns, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str | None = None, **options) -> str:
