@@ -50,7 +50,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: float
     words get the copies that their hash says. An empty table gives an empty
     table.
 
-    Only one row per source reaches the driver. The cut is found among a
+    Only one row per source reaches the driver, and from there all tasks, so
+    texts are never shuffled. The cut is found among a
     source's hash ranges and then inside one of them, so a source that holds
     most of the corpus is never sorted as a whole.
     """
@@ -82,8 +83,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: float
         F.max(F.when(F.col("middle") <= F.col("rest"), F.col("draw"))).alias("last_draw"),
         F.min("draw").alias("first_draw"),
     )
-    last = last.select(F.col("s").alias("c"), F.coalesce("last_draw", F.col("first_draw") - 1).alias("last_draw"))
-    sources = sources.join(last, F.col("s").eqNullSafe(F.col("c")), "left").drop("c")
+    last = {r["s"]: r["first_draw"] - 1 if r["last_draw"] is None else r["last_draw"] for r in last.collect()}
+    plan = [(*p, last.get(p[0])) for p in plan]
+    sources = F.broadcast(spark.createDataFrame(plan, "s string, source_size long, target double, whole int, rest double, last_draw long"))
 
     size = F.size(words(F.col("text"))).cast("long")
     extra = F.coalesce((draw <= F.col("p.last_draw")).cast("int"), F.lit(0))
