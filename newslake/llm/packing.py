@@ -180,7 +180,9 @@ def packed(parts: DataFrame, capacity: int = 4096, bucket_pieces: int = BUCKET_P
     return dealt.groupBy("__bucket").applyInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, **options) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, keep_ids: bool = False) -> DataFrame:
     """Tokenize and pack documents: one row for each piece with its sequence
-    and offset. An empty table gives no rows."""
-    return packed(pieces(docs, tokenizer, capacity, **options), capacity)
+    and offset, and its token ids on request. An empty table gives no rows."""
+    parts = pieces(docs, tokenizer, capacity, keep_ids=keep_ids)
+    # Ids take up to 16 KB a piece, so fewer of those go into one task.
+    return packed(parts, capacity, BUCKET_PIECES // 8 if keep_ids else BUCKET_PIECES)
