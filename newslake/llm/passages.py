@@ -50,11 +50,13 @@ def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]
 
 def longest_match(found: np.ndarray, percent: int) -> tuple[int, int]:
     """Longest run in which so many places are found that two sets of one size
-    with that overlap have a Jaccard similarity of ``percent``."""
+    with that overlap have a Jaccard similarity of ``percent``, without missing
+    places at its ends."""
     height = np.concatenate([[0], np.cumsum(np.where(found, 100 - percent, -2 * percent))])
     first = np.searchsorted(-np.minimum.accumulate(height), -height)
     best = int(np.argmax(np.arange(len(height)) - first))
-    return int(first[best]), best
+    places = np.flatnonzero(found[first[best] : best]) + int(first[best])
+    return (int(places[0]), int(places[-1]) + 1) if len(places) else (0, 0)
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int, int, int]]:
