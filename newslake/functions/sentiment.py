@@ -12,9 +12,9 @@ that every engine computes the same labels:
   ``m > 100 n``, ``Negativo`` when ``m < -100 n``, else ``Neutro``;
 - NULL or empty text gives ``(0.0, Indeterminado)``.
 
-A bounded lexicon is inlined into the expression as a constant map, so
-scoring needs no join and no shuffle; ``operators.sentiment`` falls back to a
-join when a lexicon is too large to inline.
+A ``Lexicon`` is inlined into the expression as a constant map, so scoring
+needs no join and no shuffle; ``operators.sentiment`` joins a lexicon that is
+given as a table. A polar word without a polarity is a hit that adds 0.
 """
 
 from __future__ import annotations
@@ -37,9 +37,6 @@ UNDETERMINED = "Indeterminado"
 HIT_WEIGHT = 10
 NEGATED_WEIGHT = -5
 
-# Largest lexicon inlined into expressions; larger ones are joined instead.
-MAX_INLINE_WORDS = 50_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -49,18 +46,10 @@ class Lexicon:
     negators: tuple[str, ...] = ()
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon | None":
-        """Load a ``word, polarity, kind`` table, or None when it has more
-        than ``max_words`` rows and must be joined rather than inlined."""
-        rows = (
-            lexicon.select("word", "polarity", "kind")
-            .where(F.col("word").isNotNull())
-            .limit(max_words + 1)
-            .collect()
-        )
-        if len(rows) > max_words:
-            return None
-        polar = {r["word"]: int(r["polarity"]) for r in rows if r["kind"] == "polar" and r["polarity"] is not None}
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+        """Load a ``word, polarity, kind`` table."""
+        rows = lexicon.select("word", "polarity", "kind").where(F.col("word").isNotNull()).collect()
+        polar = {r["word"]: int(r["polarity"] or 0) for r in rows if r["kind"] == "polar"}
         negators = tuple(sorted(r["word"] for r in rows if r["kind"] == "negator"))
         return cls(polar=polar, negators=negators)
 

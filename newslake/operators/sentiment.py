@@ -1,7 +1,8 @@
 """Sentiment scoring of a text column.
 
-A lexicon small enough to inline is evaluated as one native expression per
-row: no join, no shuffle. A larger lexicon is scored with a join instead: the
+The caller chooses the method by what it passes; both give the same results.
+A ``Lexicon`` is evaluated as one native expression per row: no join, no
+shuffle. A lexicon table of any size is scored with a join instead: the
 distinct texts are exploded into words, joined to the lexicon (Spark picks
 broadcast or sort-merge by its own size estimate), aggregated per text and
 joined back, so no part of the lexicon passes through the driver.
@@ -32,10 +33,7 @@ def with_sentiment(
 ) -> DataFrame:
     """Add a FLOAT score and a label for ``text_col``; no row is removed."""
     if isinstance(lexicon, DataFrame):
-        inline = Lexicon.from_table(lexicon)
-        if inline is None:
-            return _with_sentiment_joined(df, text_col, lexicon, score_col, label_col)
-        lexicon = inline
+        return _with_sentiment_joined(df, text_col, lexicon, score_col, label_col)
     text = F.col(text_col)
     parts = "__sentiment_parts"
     return (
@@ -53,8 +51,8 @@ def with_sentiment(
 def _with_sentiment_joined(
     df: DataFrame, text_col: str, lexicon: DataFrame, score_col: str, label_col: str
 ) -> DataFrame:
-    polar = lexicon.where((F.col("kind") == "polar") & F.col("polarity").isNotNull()).select(
-        F.col("word"), F.col("polarity").cast("bigint").alias("polarity")
+    polar = lexicon.where(F.col("kind") == "polar").select(
+        F.col("word"), F.coalesce(F.col("polarity").cast("bigint"), F.lit(0)).alias("polarity")
     )
     negators = (
         lexicon.where(F.col("kind") == "negator").select(F.col("word").alias("prev")).distinct()

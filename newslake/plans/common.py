@@ -17,10 +17,9 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_articles(spark, tables_dir)
 
 
-def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon | DataFrame:
-    """Inlined lexicon when bounded, else the lexicon table to join with."""
-    inline = tables.lexicon(spark, tables_dir)
-    return inline if inline is not None else tables.lexicon_table(spark, tables_dir)
+def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """The sentiment lexicon, inlined."""
+    return tables.lexicon(spark, tables_dir)
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -62,9 +61,9 @@ tokens AS (
 ),
 hits AS (
   SELECT t.description,
-         sum(CASE WHEN neg.word IS NOT NULL THEN -5 ELSE 10 END * lex.polarity) AS m, count(*) AS n
+         sum(CASE WHEN neg.word IS NOT NULL THEN -5 ELSE 10 END * coalesce(lex.polarity, 0)) AS m, count(*) AS n
   FROM tokens t
-  JOIN sentiment_lexicon lex ON lex.word = t.word AND lex.kind = 'polar' AND lex.polarity IS NOT NULL
+  JOIN sentiment_lexicon lex ON lex.word = t.word AND lex.kind = 'polar'
   LEFT JOIN sentiment_lexicon neg ON neg.word = t.prev AND neg.kind = 'negator'
   GROUP BY t.description
 )"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.functions.sentiment import Lexicon
 from newslake.operators import keywords
 from newslake.plans import common
 from newslake.plans.common import silver_reference_sql
@@ -60,7 +59,7 @@ GROUP BY x.k, y.k HAVING count(*) >= 10
 """
 
 LEXICON_COVERAGE_SQL = silver_reference_sql(["source_name", "description"]) + r""",
-polar AS (SELECT list(word) AS words FROM sentiment_lexicon WHERE kind = 'polar' AND polarity IS NOT NULL)
+polar AS (SELECT list(word) AS words FROM sentiment_lexicon WHERE kind = 'polar')
 SELECT source_name, count(*) AS described,
   count(*) FILTER (WHERE list_has_any(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+'), polar.words)) AS scored,
   CAST(count(*) FILTER (WHERE list_has_any(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+'), polar.words))
@@ -115,9 +114,7 @@ def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per outlet, the share of described articles the lexicon can score."""
-    table = tables.lexicon_table(spark, tables_dir)
-    lex = Lexicon.from_table(table)
-    polar = sorted(lex.polar) if lex is not None else table.where(F.col("kind") == "polar")
+    polar = sorted(tables.lexicon(spark, tables_dir).polar)
     return keywords.lexicon_coverage(common.silver(spark, tables_dir, ["source_name", "description"]), polar)
 
 

@@ -46,30 +46,24 @@ def stop_words(spark: SparkSession, tables_dir: str, lang: str | None = "pt") ->
     """Stop words of one language (all languages when ``lang`` is None).
 
     The list is a fixed reference table of a few hundred words; it is inlined
-    into keyword expressions, so its size is bounded before it is collected.
+    into keyword expressions.
     """
     def load() -> list[str]:
         df = read_table(spark, tables_dir, "stop_words")
         if lang is not None:
             df = df.where(F.col("lang") == lang)
-        rows = df.select("word").where(F.col("word").isNotNull()).distinct().limit(MAX_STOP_WORDS + 1).collect()
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop-word list exceeds {MAX_STOP_WORDS} words; it is meant to be a small list")
+        rows = df.select("word").where(F.col("word").isNotNull()).distinct().collect()
         return sorted(r["word"] for r in rows)
 
     return list(_cached(table_path(tables_dir, "stop_words"), ("stop_words", lang), load))
 
 
-# Largest stop-word list inlined into expressions.
-MAX_STOP_WORDS = 20_000
-
-
 def lexicon_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sentiment_lexicon")
 
 
-def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon | None:
-    """The sentiment lexicon inlined, or None when it is too large to inline."""
+def lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """The sentiment lexicon, a fixed reference table, inlined."""
     return _cached(
         table_path(tables_dir, "sentiment_lexicon"), ("lexicon",), lambda: Lexicon.from_table(lexicon_table(spark, tables_dir))
     )
