@@ -4,7 +4,7 @@ The key is ``(url, published_at)``; a row with either part NULL has no key
 and passes through untouched, repeats included, because grouping it would
 collapse unrelated articles.
 
-Deduplication is an aggregation, not a window: ``max_by`` keeps the row with
+Deduplication is an aggregation, not a window: ``max`` over structs keeps the row with
 the greatest ordering value, and Spark runs it as a partial aggregate on the
 map side before the shuffle. A hot key (a live blog redelivered for a third
 of all rows) is therefore reduced to one row per map task before it moves,
@@ -57,14 +57,25 @@ def latest_per_key(df: DataFrame, key_cols: Sequence[str], order_col: str) -> Da
     single scan handles both kinds of rows; every keyless row forms its own
     group and comes out unchanged, repeats included.
     """
-    cols = df.columns
-    rank = F.struct(F.col(order_col), *tie_break(cols))
+    payload = [c for c in df.columns if c not in key_cols and c != order_col]
+    # The rest follows the tie-breaks in one struct, so no column but the
+    # outlet name crosses the shuffle twice.
+    ties = [c for c in TIE_BREAK if c in payload]
+    rest = [c for c in payload if c not in ties or c == "source"]
+    newest = F.max(F.struct(F.col(order_col), *[t.alias(f"__{c}") for c, t in zip(ties, tie_break(payload))],
+                            *[F.col(c) for c in rest]))
     own_group = F.when(~has_key(key_cols), F.monotonically_increasing_id())
+
+    def column(name: str) -> Column:
+        if name in key_cols:
+            return F.col(name)
+        return F.col("__newest")[name if name in rest or name == order_col else f"__{name}"].alias(name)
+
     return (
         df.withColumn("__own", own_group)
         .groupBy(*key_cols, "__own")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
-        .select("__row.*")
+        .agg(newest.alias("__newest"))
+        .select(*[column(c) for c in df.columns])
     )
 
 

@@ -144,5 +144,6 @@ def latest_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_refresh(spark: SparkSession, tables_dir: str, gold_root: str | None = None) -> DataFrame:
     """Rebuild the four Gold tables from Silver in one run (skipped when
     Silver is empty) and report each table's row count."""
-    root = gold_root or f"{new_run_dir(spark, 'gold')}/gold"
-    return refresh_gold(spark, common.silver(spark, tables_dir), root)
+    run = new_run_dir(spark, "gold")
+    common.silver(spark, tables_dir).write.parquet(f"{run}/silver")
+    return refresh_gold(spark, spark.read.parquet(f"{run}/silver"), gold_root or f"{run}/gold")

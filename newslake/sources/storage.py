@@ -23,6 +23,15 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(p).type != fs.FileType.NotFound
 
 
+def existing(paths: list[str]) -> list[str]:
+    """Those of ``paths`` (of one filesystem) that exist."""
+    if not paths:
+        return []
+    filesystem, _ = _resolve(paths[0])
+    infos = filesystem.get_file_info([_resolve(p)[1] for p in paths])
+    return [p for p, info in zip(paths, infos) if info.type != fs.FileType.NotFound]
+
+
 def write_text(path: str, text: str) -> None:
     """Write ``text`` to ``path`` atomically (temporary file, then move)."""
     filesystem, p = _resolve(path)

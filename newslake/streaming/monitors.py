@@ -5,25 +5,30 @@
   dropped for lateness); their state is one row per group, bounded by
   outlets times hours. Each micro-batch's updated groups replace their rows
   in a result table partitioned by day, rewriting only the days they touch.
-- first-seen alerts: a custom stateful operator (``applyInPandasWithState``)
-  that remembers every key it has emitted, so a key is emitted once even
-  across restarts and redeliveries weeks later.
+- first-seen alerts: a table of the keys seen so far, to which each
+  micro-batch adds its new ones, so a key is reported once even across
+  restarts and redeliveries weeks later.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from newslake.functions.times import latency_seconds, parse_instant
-from newslake.streaming.tables import DailyKeyedTable
+from newslake.streaming.tables import DailyKeyedTable, with_own_ids
 
 HOUR = "1 hour"
 
+FIRST_SEEN = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("first_ingested", T.TimestampType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("title", T.StringType()),
+])
+
 
 def hourly_volume(bronze: DataFrame) -> DataFrame:
     """Deliveries per outlet and UTC publication hour (dated rows only)."""
@@ -63,7 +68,7 @@ def run_aggregate_monitor(
     result = DailyKeyedTable(spark, result_dir, aggregate.schema, keys, time_col)
     (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(result.replace)
+        .foreachBatch(with_own_ids(checkpoint_dir, result.replace))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -72,54 +77,34 @@ def run_aggregate_monitor(
     return result.read()
 
 
-FIRST_SEEN_SCHEMA = "url string, published_at timestamp, first_ingested timestamp, source_name string, title string"
-
-
-def _first_seen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    # The earliest delivery; among several stamped alike, the least outlet
-    # name and title (NULL last), so the alert is reproducible.
-    first = rows.sort_values(["ingestion_tms", "source_name", "title"], na_position="last", kind="mergesort").iloc[0]
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "url": [key[0]],
-            "published_at": [key[1]],
-            "first_ingested": [first["ingestion_tms"]],
-            "source_name": [first["source_name"]],
-            "title": [first["title"]],
-        }
-    )
-
-
-def first_seen(bronze: DataFrame) -> DataFrame:
-    """Each article key once, at its first delivery."""
-    pa = parse_instant(F.col("publishedAt"))
-    keyed = bronze.select(
-        "url",
-        pa.alias("published_at"),
-        "ingestion_tms",
-        F.col("source.name").alias("source_name"),
-        "title",
-    ).where(F.col("url").isNotNull() & F.col("published_at").isNotNull())
-    return keyed.groupBy("url", "published_at").applyInPandasWithState(
-        _first_seen, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+def first_deliveries(bronze: DataFrame) -> DataFrame:
+    """The earliest delivery of each article key. Among several stamped alike,
+    the least outlet name and title (NULL last) make the choice repeatable."""
+    order = ["ingestion_tms", "source_name", "title"]
+    first = F.min(F.struct(*[c for name in order for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]))
+    return (
+        bronze.select("url", parse_instant(F.col("publishedAt")).alias("published_at"), "ingestion_tms",
+                      F.col("source.name").alias("source_name"), "title")
+        .where(F.col("url").isNotNull() & F.col("published_at").isNotNull())
+        .groupBy("url", "published_at")
+        .agg(first.alias("first"))
+        .select("url", "published_at", F.col("first.ingestion_tms").alias("first_ingested"), "first.source_name",
+                "first.title")
     )
 
 
 def run_first_seen(spark: SparkSession, bronze: DataFrame, result_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Append first-seen keys to a Parquet table until drained; returns it."""
+    """Add every article key to a table when it is first seen, until the
+    source is drained; returns the table. A batch is compared only with the
+    publication days it touches."""
+    seen = DailyKeyedTable(spark, result_dir, FIRST_SEEN, ["url", "published_at"], "published_at")
     (
-        first_seen(bronze)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        bronze.writeStream.foreachBatch(
+            with_own_ids(checkpoint_dir, lambda batch, batch_id: seen.add_new(first_deliveries(batch), batch_id))
+        )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(result_dir)
+        .start()
         .awaitTermination()
     )
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(result_dir)
+    return seen.read()

@@ -4,6 +4,8 @@
 folder and then moving a ``_current`` pointer to it, so a reader always sees
 a complete version and never a missing table.
 
+``StagedTable`` changes whole partitions, batch by batch, each batch once.
+
 ``SilverTable`` is the keyed article table. It is partitioned by the UTC
 publication date and a hash bucket of the url, both functions of the key, so
 a key never changes partition and an upsert only rewrites the partitions a
@@ -13,16 +15,19 @@ whatever order batches arrive in.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
-
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.functions.times import utc_date
-from newslake.operators.dedupe import latest_per_key
+from newslake.operators.dedupe import has_key, latest_per_key
 from newslake.schemas import SILVER, SILVER_COLUMNS
 from newslake.sources import storage
 
@@ -30,7 +35,10 @@ KEY = ["url", "published_at"]
 INGESTED = "_ingested"
 PUB_DATE = "pub_date"
 BUCKET = "key_bucket"
-PARTITIONS = [PUB_DATE, BUCKET]
+# Who wrote a folder: the merge of keyed rows, or the batch that added keyless ones.
+ADDED_BY = "added_by"
+MERGED = "merge"
+PARTITIONS = [PUB_DATE, BUCKET, ADDED_BY]
 # Folder name Spark gives the partition of a NULL value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +48,7 @@ SILVER_STORAGE = T.StructType(
         T.StructField(INGESTED, T.TimestampType()),
         T.StructField(PUB_DATE, T.DateType()),
         T.StructField(BUCKET, T.IntegerType()),
+        T.StructField(ADDED_BY, T.StringType()),
     ]
 )
 
@@ -83,219 +92,229 @@ class VersionedTable:
         return current is not None and current.startswith(f"{version}-")
 
 
-class SilverTable:
-    """Keyed Silver table on Parquet with batch-idempotent upserts.
+class StagedTable:
+    """A partitioned Parquet table that changes in batches, each applied once.
 
-    ``key_buckets`` splits each publication day into that many url-hash
-    buckets; size it so that one (day, bucket) folder stays around a few
-    hundred megabytes (one bucket suits small tables, hundreds suit a
-    table of many terabytes), since an upsert rewrites whole folders.
+    A batch is written aside; ``_pending`` then names that stage, its folders
+    replace those of the table, and a marker records the batch. Whoever comes
+    next first finishes a pending batch, so one writer never publishes over
+    another's changes. A batch id must differ from all others of the table,
+    whoever writes them: see ``with_own_ids``. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key_buckets: int = 1):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partitions: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key_buckets = key_buckets
+        self.storage_schema = schema
+        self.partitions = partitions
 
     @property
     def data(self) -> str:
         return f"{self.path}/data"
 
-    def marker(self, batch_id: int) -> str:
+    def marker(self, batch_id: int | str) -> str:
         return f"{self.path}/_batches/{batch_id}"
 
-    def staging(self, batch_id: int) -> str:
-        return f"{self.path}/_staging/batch={batch_id}"
-
     def create_if_missing(self) -> None:
-        """Create the empty table with its fifteen columns (plus storage columns)."""
         if not storage.exists(self.data):
-            empty = self.spark.createDataFrame([], SILVER_STORAGE)
-            empty.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(self.data)
+            empty = self.spark.createDataFrame([], self.storage_schema)
+            empty.write.mode("errorifexists").partitionBy(*self.partitions).parquet(self.data)
 
     def read_storage(self) -> DataFrame:
-        return self.spark.read.schema(SILVER_STORAGE).parquet(self.data)
+        return self.spark.read.schema(self.storage_schema).parquet(self.data)
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The stored rows of those partition folders that exist; no other
+        folder is listed or read."""
+        paths = storage.existing([f"{self.data}/{folder}" for folder in folders])
+        if not paths:
+            return self.spark.createDataFrame([], self.storage_schema)
+        return self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths)
+
+    def apply(
+        self,
+        batch_id: int | str,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        on_change: Callable[[DataFrame, DataFrame, str], None] | None = None,
+    ) -> bool:
+        """Replace the partitions in ``merge(rows)`` by its rows, once per
+        ``batch_id``. ``on_change(old, new, batch_id)`` sees these partitions
+        before and after; it may be called again for a batch that was
+        interrupted. Returns False if the batch had been applied before."""
+        self.create_if_missing()
+        if self._finish_pending(on_change) == str(batch_id):
+            return True
+        if storage.exists(self.marker(batch_id)):
+            return False
+        # A fresh folder per attempt: what an interrupted one left stays alone.
+        staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
+        rows = rows.persist()
+        try:
+            # Rebalancing gives a folder one file, or several where it is large.
+            merged = merge(rows).hint("rebalance", *[F.col(p) for p in self.partitions])
+            merged.write.mode("errorifexists").partitionBy(*self.partitions).parquet(staging)
+        finally:
+            rows.unpersist()
+        storage.write_text(f"{self.path}/_pending", json.dumps({"batch": str(batch_id), "staging": staging}))
+        self._finish_pending(on_change)
+        storage.remove_tree(staging)
+        return True
+
+    def _finish_pending(self, on_change) -> str | None:
+        """Publish the pending batch, if there is one; returns its id."""
+        text = storage.read_text(f"{self.path}/_pending")
+        pending = json.loads(text) if text else None
+        if pending is None or storage.exists(self.marker(pending["batch"])):
+            return None
+        staging = pending["staging"]
+        staged = self.spark.read.schema(self.storage_schema).parquet(staging)
+        if on_change is not None:
+            folders = [""]
+            for _ in self.partitions:
+                folders = [f"{f}{name}/" for f in folders for name in storage.list_dirs(f"{staging}/{f}") if "=" in name]
+            on_change(self.read_folders([f.rstrip("/") for f in folders]), staged, pending["batch"])
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partitions)
+            .parquet(self.data)
+        )
+        storage.write_text(self.marker(pending["batch"]), "done")
+        return pending["batch"]
+
+
+def with_own_ids(checkpoint_dir: str, apply: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:
+    """``apply`` as a ``foreachBatch`` function whose batch ids no other query
+    uses. Every new checkpoint counts its batches from 0; the query id that it
+    holds tells them apart and stays the same over restarts."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(storage.read_text(f"{checkpoint_dir}/metadata"))["id"]
+        apply(batch, f"{query_id}-{batch_id}")
+
+    return apply_batch
+
+
+def day_folder(column: str, day: dt.date | None) -> str:
+    return f"{column}={NULL_PARTITION if day is None else day.isoformat()}"
+
+
+class SilverTable(StagedTable):
+    """Keyed Silver table on Parquet with batch-idempotent upserts.
+
+    ``key_buckets`` splits each publication day into that many url-hash
+    buckets; size it so that one (day, bucket) folder stays around a few
+    hundred megabytes (one bucket suits small tables, hundreds suit a
+    table of many terabytes), since an upsert rewrites whole folders. It is
+    fixed when the table is created: later values are ignored.
+
+    Rows without a key never match, so each batch adds its own in a folder of
+    their own and leaves earlier ones alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key_buckets: int = 1):
+        super().__init__(spark, path, SILVER_STORAGE, PARTITIONS)
+        stored = storage.read_text(f"{self.path}/_key_buckets")
+        self.key_buckets = int(stored) if stored else key_buckets
+
+    def create_if_missing(self) -> None:
+        """Create the empty table with its fifteen columns (plus storage columns)."""
+        stored = storage.read_text(f"{self.path}/_key_buckets")
+        if stored:
+            self.key_buckets = int(stored)
+        else:
+            storage.write_text(f"{self.path}/_key_buckets", str(self.key_buckets))
+        super().create_if_missing()
 
     def read(self) -> DataFrame:
         """The fifteen Silver columns."""
         return self.read_storage().select(*SILVER_COLUMNS)
 
-    def with_storage_columns(self, enriched: DataFrame) -> DataFrame:
-        """Silver rows (with ``ingestion_tms``) in storage layout. Keyless rows
-        are bucketed by their content, so they spread over buckets too."""
-        keyed = F.col("url").isNotNull() & F.col("published_at").isNotNull()
-        content_hash = F.xxhash64(*[F.col(c) for c in SILVER_COLUMNS], F.col("ingestion_tms"))
-        bucket = F.pmod(F.when(keyed, F.xxhash64(F.col("url"))).otherwise(content_hash), F.lit(self.key_buckets))
+    def with_storage_columns(self, enriched: DataFrame, batch_id: int | str) -> DataFrame:
+        """Silver rows (with ``ingestion_tms``) in storage layout."""
+        keyed = has_key(KEY)
         return enriched.select(
             *SILVER_COLUMNS,
             F.col("ingestion_tms").alias(INGESTED),
-            utc_date(F.col("published_at")).alias(PUB_DATE),
-            bucket.cast("int").alias(BUCKET),
+            F.when(keyed, utc_date(F.col("published_at"))).alias(PUB_DATE),
+            F.when(keyed, F.pmod(F.xxhash64("url"), F.lit(self.key_buckets))).cast("int").alias(BUCKET),
+            F.when(keyed, F.lit(MERGED)).otherwise(F.lit(f"batch-{batch_id}")).alias(ADDED_BY),
         )
 
-    def touched_partitions(self, batch: DataFrame) -> list[tuple]:
-        """The ``(pub_date, key_bucket)`` partitions a batch touches. The list
-        is bounded by days times buckets, not by rows."""
-        return [(r[PUB_DATE], r[BUCKET]) for r in batch.select(*PARTITIONS).distinct().collect()]
-
-    def read_partitions(self, partitions: list[tuple]) -> DataFrame:
-        """The stored rows of the given partitions that exist, reading only
-        their folders: only the touched date folders are listed, never the
-        whole table."""
-        by_date: dict = {}
-        for day, bucket in partitions:
-            by_date.setdefault(day, set()).add(bucket)
-        paths = []
-        for day, buckets in by_date.items():
-            day_dir = f"{self.data}/{PUB_DATE}={NULL_PARTITION if day is None else day.isoformat()}"
-            present = set(storage.list_dirs(day_dir))
-            paths += [f"{day_dir}/{BUCKET}={b}" for b in sorted(buckets) if f"{BUCKET}={b}" in present]
-        if not paths:
-            return self.spark.createDataFrame([], SILVER_STORAGE)
-        return self.spark.read.schema(SILVER_STORAGE).option("basePath", self.data).parquet(*paths)
+    def _merged(self, batch: DataFrame) -> DataFrame:
+        """The batch's keyed rows merged with the folders they touch, and its
+        keyless rows. The list of folders is bounded by days times buckets."""
+        keyed = batch.where(F.col(ADDED_BY) == MERGED)
+        touched = [
+            f"{day_folder(PUB_DATE, r[PUB_DATE])}/{BUCKET}={r[BUCKET]}/{ADDED_BY}={MERGED}"
+            for r in keyed.select(PUB_DATE, BUCKET).distinct().collect()
+        ]
+        latest = latest_per_key(self.read_folders(touched).unionByName(keyed), KEY, INGESTED)
+        return latest.unionByName(batch.where(F.col(ADDED_BY) != MERGED))
 
     def upsert(
         self,
         enriched_batch: DataFrame,
-        batch_id: int,
-        on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
+        batch_id: int | str,
+        on_change: Callable[[DataFrame, DataFrame, str], None] | None = None,
     ) -> bool:
         """Merge one batch of enriched rows (with ``ingestion_tms``) by key.
 
         A key present in both keeps the newer delivery, whole, NULLs included;
-        keyless rows are inserted. Only touched partitions are rewritten.
-
-        Steps: stage the merged touched partitions under the batch id; let
-        ``on_change(old, new, batch_id)`` see them before and after (it must
-        itself be idempotent per batch id); mark the stage complete; publish
-        it with dynamic partition overwrite; mark the batch done. Replaying a
-        batch id skips a done batch and only re-publishes a complete stage, so
-        keyless rows are never inserted twice, and the target is untouched
-        until a stage is complete. Returns False when already applied.
+        keyless rows are inserted. Only touched partitions are rewritten, and
+        a batch id is applied once (see ``StagedTable.apply``).
         """
-        if storage.exists(self.marker(batch_id)):
-            return False
         self.create_if_missing()
-        staged_marker = f"{self.staging(batch_id)}/_STAGED"
-        staging = storage.read_text(staged_marker)
-        staged_here = False
-        if staging is None:
-            # A fresh folder per attempt: a partial stage of an earlier,
-            # interrupted attempt is left alone rather than overwritten.
-            staging = f"{self.staging(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-            batch = self.with_storage_columns(enriched_batch).persist()
-            try:
-                touched = self.touched_partitions(batch)
-                if not touched:
-                    storage.write_text(self.marker(batch_id), "empty")
-                    return True
-                merged = latest_per_key(self.read_partitions(touched).unionByName(batch), KEY, INGESTED)
-                # One writer per storage partition, after the dedupe has
-                # collapsed hot keys: one file per touched folder.
-                merged = merged.repartition(*PARTITIONS)
-                merged.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
-            finally:
-                batch.unpersist()
-            if on_change is not None:
-                new = self.spark.read.schema(SILVER_STORAGE).parquet(staging)
-                on_change(self.read_partitions(touched), new, batch_id)
-            storage.write_text(staged_marker, staging)
-            staged_here = True
-        (
-            self.spark.read.schema(SILVER_STORAGE)
-            .parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.data)
-        )
-        storage.write_text(self.marker(batch_id), "done")
-        if staged_here:
-            storage.remove_tree(staging)
-        return True
+        return self.apply(batch_id, self.with_storage_columns(enriched_batch, batch_id), self._merged, on_change)
 
 
-class DailyKeyedTable:
+class DailyKeyedTable(StagedTable):
     """A result table keyed by ``keys`` and partitioned by the UTC day of a
     time column, for streaming aggregates in update mode.
 
-    Each micro-batch replaces the rows of the keys it updated: only the day
-    folders it touches are read, merged, staged under the batch id and
-    published by dynamic partition overwrite, then the batch is marked. The
-    table never grows by more than its result, and a replayed batch id is
-    skipped or only re-published.
+    Each micro-batch replaces the rows of the keys it updated and rewrites
+    only the days it touches, so the table never outgrows its result.
     """
 
     DAY = "day"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], time_col: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        super().__init__(spark, path, T.StructType(schema.fields + [T.StructField(self.DAY, T.DateType())]), [self.DAY])
         self.schema = schema
         self.keys = keys
         self.time_col = time_col
-        self.storage_schema = T.StructType(schema.fields + [T.StructField(self.DAY, T.DateType())])
-
-    @property
-    def data(self) -> str:
-        return f"{self.path}/data"
 
     def read(self) -> DataFrame:
         if not storage.exists(self.data):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.storage_schema).parquet(self.data).drop(self.DAY)
-
-    def _read_days(self, days: list) -> DataFrame:
-        present = set(storage.list_dirs(self.data))
-        paths = [
-            f"{self.data}/{self.DAY}={NULL_PARTITION if d is None else d.isoformat()}"
-            for d in days
-            if f"{self.DAY}={NULL_PARTITION if d is None else d.isoformat()}" in present
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.storage_schema)
-        return self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths)
+        return self.read_storage().drop(self.DAY)
 
-    def replace(self, updates: DataFrame, batch_id: int) -> None:
-        marker = f"{self.path}/_batches/{batch_id}"
-        if storage.exists(marker):
-            return
-        staged_marker = f"{self.path}/_staging/batch={batch_id}/_STAGED"
-        staging = storage.read_text(staged_marker)
-        staged_here = False
-        if staging is None:
-            staging = f"{self.path}/_staging/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-            rows = updates.select(*[f.name for f in self.schema.fields]).withColumn(
-                self.DAY, utc_date(F.col(self.time_col))
-            ).persist()
-            try:
-                days = [r[0] for r in rows.select(self.DAY).distinct().collect()]
-                if not days:
-                    storage.write_text(marker, "empty")
-                    return
-                # Keys may be NULL (an unknown outlet is a group too): match
-                # them NULL-safely so an updated group replaces its old row.
-                current = self._read_days(days)
-                updated = rows.select(*[F.col(k).alias(f"__u_{k}") for k in self.keys])
-                same_key = None
-                for k in self.keys:
-                    c = current[k].eqNullSafe(updated[f"__u_{k}"])
-                    same_key = c if same_key is None else same_key & c
-                kept = current.join(updated, same_key, "left_anti")
-                merged = kept.unionByName(rows).repartition(self.DAY)
-                merged.write.mode("errorifexists").partitionBy(self.DAY).parquet(staging)
-            finally:
-                rows.unpersist()
-            storage.write_text(staged_marker, staging)
-            staged_here = True
-        (
-            self.spark.read.schema(self.storage_schema)
-            .parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.DAY)
-            .parquet(self.data)
-        )
-        storage.write_text(marker, "done")
-        if staged_here:
-            storage.remove_tree(staging)
+    def stored_days(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that ``rows`` touch."""
+        days = [r[0] for r in rows.select(self.DAY).distinct().collect()]
+        return self.read_folders([day_folder(self.DAY, day) for day in days])
+
+    def without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """``rows`` whose key is not in ``others``. Keys may be NULL (an unknown
+        outlet is a group too), so they are matched NULL-safely."""
+        keys = others.select(*[F.col(k).alias(f"__u_{k}") for k in self.keys])
+        same_key = reduce(and_, [rows[k].eqNullSafe(keys[f"__u_{k}"]) for k in self.keys])
+        return rows.join(keys, same_key, "left_anti")
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, utc_date(F.col(self.time_col)).alias(self.DAY))
+
+    def replace(self, updates: DataFrame, batch_id: int | str) -> None:
+        """Let ``updates`` take the place of the rows with their keys."""
+        self.apply(batch_id, self._with_day(updates),
+                   lambda rows: self.without_keys_of(self.stored_days(rows), rows).unionByName(rows))
+
+    def add_new(self, rows: DataFrame, batch_id: int | str) -> None:
+        """Add the rows whose keys the table does not hold yet."""
+
+        def merge(new: DataFrame) -> DataFrame:
+            stored = self.stored_days(new)
+            return stored.unionByName(self.without_keys_of(new, stored))
+
+        self.apply(batch_id, self._with_day(rows), merge)

@@ -287,3 +287,86 @@ def test_lakehouse_with_quarantine_keeps_keyless_rows_out_of_silver(spark, lexic
     assert sizes["bronze"] == 4 and sizes["silver"] == 2
     reasons = sorted(tuple(r["reasons"]) for r in read_quarantine(spark, lake.paths()["quarantine"]).collect())
     assert reasons == [("malformed", "no_published_at", "no_url"), ("no_url",)]
+
+
+def test_new_checkpoint_on_existing_table_loses_nothing(spark, bronze_df, lexicon, workdir):
+    for name, url in (("one", "a"), ("two", "b")):
+        bronze_df([row(url, T1, "v"), row(None, T1, url)]).coalesce(1).write.parquet(f"{workdir}/{name}")
+        table = run_silver_stream(spark, bronze_stream(spark, f"{workdir}/{name}"), f"{workdir}/silver",
+                                  f"{workdir}/ck-{name}", lexicon, TEST_STOP_WORDS)
+    assert silver_pairs(table) == [(None, P1, "a"), (None, P1, "b"), ("a", P1, "v"), ("b", P1, "v")]
+
+
+def test_bucket_count_is_fixed_at_creation(spark, bronze_df, lexicon, workdir):
+    urls = [f"u{i}" for i in range(6)]
+    upsert(SilverTable(spark, f"{workdir}/silver", 1), bronze_df, lexicon, [row(u, T1, "v1") for u in urls], 0)
+    table = SilverTable(spark, f"{workdir}/silver", 8)
+    upsert(table, bronze_df, lexicon, [row(u, T1, "v2", 1) for u in urls], 1)
+    assert silver_pairs(table) == [(u, P1, "v2") for u in urls]
+
+
+def test_keyless_rows_leave_earlier_files_alone(spark, bronze_df, lexicon, workdir):
+    def files():
+        return {(d, f, os.stat(os.path.join(d, f)).st_ino) for d, _, names in os.walk(f"{workdir}/silver/data")
+                for f in names if f.startswith("part-")}
+
+    table = SilverTable(spark, f"{workdir}/silver")
+    upsert(table, bronze_df, lexicon, [row("a", None, "v1"), row(None, T1, "v2"), row("b", T1, "v3")], 0)
+    before = files()
+    upsert(table, bronze_df, lexicon, [row("a", None, "v4"), row("c", T2.replace("03-01", "03-02"), "v5")], 1)
+    assert before and before <= files() and table.read().count() == 5
+
+
+def test_interrupted_batch_is_finished_before_another_writer_merges(spark, bronze_df, lexicon, workdir, monkeypatch):
+    from newslake.sources import storage
+
+    table = SilverTable(spark, f"{workdir}/silver")
+    real_write = storage.write_text
+
+    def crash_on_marker(path, text):
+        if "/_batches/" in path:
+            raise RuntimeError("process lost")
+        real_write(path, text)
+
+    monkeypatch.setattr(storage, "write_text", crash_on_marker)
+    with pytest.raises(RuntimeError):
+        upsert(table, bronze_df, lexicon, [row("a", T1, "v1")], "one-0")
+    monkeypatch.setattr(storage, "write_text", real_write)
+    upsert(table, bronze_df, lexicon, [row("b", T1, "w1")], "two-0")
+    assert not upsert(table, bronze_df, lexicon, [row("a", T1, "v1")], "one-0")
+    assert silver_pairs(table) == [("a", P1, "v1"), ("b", P1, "w1")]
+
+
+def test_first_seen_reports_a_key_once(spark, bronze_df, workdir):
+    from newslake.streaming.monitors import run_first_seen
+
+    folder = f"{workdir}/bronze"
+    bronze_df([row("hot", T1, "v", i) for i in range(5, 40)] + [row("a", T1, "v", 3)]).write.parquet(folder)
+    run_first_seen(spark, bronze_stream(spark, folder), f"{workdir}/seen", f"{workdir}/ck")
+    bronze_df([row("hot", T1, "late", 1), row("b", T1, "v", 50), row(None, T1, "k")]).write.mode("append").parquet(folder)
+    seen = run_first_seen(spark, bronze_stream(spark, folder), f"{workdir}/seen", f"{workdir}/ck")
+    assert sorted((r["url"], r["first_ingested"]) for r in seen.collect()) == [
+        ("a", stamp(3)), ("b", stamp(50)), ("hot", stamp(5)),
+    ]
+
+
+def test_refresh_after_an_interrupted_one_reads_every_file(spark, lexicon, workdir, monkeypatch):
+    import newslake.streaming.lakehouse as lakehouse
+
+    landing = f"{workdir}/landing"
+    write_file(landing, "a.json", article(1), 1_700_000_000)
+    lake = lakehouse.Lakehouse(spark, f"{workdir}/lake", lexicon, TEST_STOP_WORDS)
+    lake.run(landing)
+    first = os.path.dirname(lake.paths()["silver"])
+
+    def lost(*args):
+        raise RuntimeError("process lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lakehouse, "refresh_gold", lost)
+        with pytest.raises(RuntimeError):
+            lake.full_refresh(landing)
+    write_file(landing, "a.json", article(2), 1_700_000_001)
+    assert dict(lake.full_refresh(landing).collect())["silver"] == 1
+    assert [r["title"] for r in SilverTable(spark, lake.paths()["silver"]).read().collect()] == ["t2"]
+    assert not os.path.exists(first)
