@@ -30,15 +30,31 @@ class Lattice:
 
     The first piece carries the word-start mark. A character that may not be in
     the vocabulary can also be spelled in its bytes, so every word has a
-    probability, and those of all texts sum to 1 at most."""
+    probability, and those of all texts sum to 1 at most.
 
-    def __init__(self, pieces: dict[str, float], spelled: dict[int, float]):
+    A word of the training text is also a piece of its own. Of ``tokens``
+    training tokens, ``distinct`` were new when they came; that share of the
+    probability goes to the vocabulary's pieces, the rest to whole words."""
+
+    def __init__(self, pieces: dict[str, float], spelled: dict[int, float], tokens: int = 0, distinct: int = 0):
         self.first = {p[1:]: w for p, w in pieces.items() if p[0] == START and START not in p[1:]}
         self.inner = {p: w for p, w in pieces.items() if START not in p}
         self.bytes = spelled
         self.longest = max(map(len, pieces), default=1)
-
-    def log_probability(self, word: str) -> float:
+        self.tokens, self.distinct = tokens, distinct
+
+    def with_whole(self, cut: float, times: int) -> float:
+        """Log probability of a token seen ``times`` times in training, from
+        that of its cuts into pieces of the vocabulary."""
+        if not self.tokens:
+            return cut
+        cut += math.log(self.distinct / (self.tokens + self.distinct))
+        if not times:
+            return cut
+        whole = math.log(times / (self.tokens + self.distinct))
+        return max(cut, whole) + math.log1p(math.exp(-abs(cut - whole)))
+
+    def log_probability(self, word: str, times: int = 0) -> float:
         logs = [self.first[""]]  # the mark alone, then pieces without it
         for end in range(1, len(word) + 1):
             terms = [logs[end - 1] + sum(self.bytes[b] for b in word[end - 1].encode())]
@@ -49,7 +65,7 @@ class Lattice:
                     terms.append(logs[at] + w)
             top = max(terms)
             logs.append(top + math.log(sum(math.exp(t - top) for t in terms)) if len(terms) > 1 else top)
-        return logs[-1]
+        return self.with_whole(logs[-1], times)
 
 
 def word_counts(docs: DataFrame, training: str) -> DataFrame:
@@ -78,9 +94,10 @@ def word_counts(docs: DataFrame, training: str) -> DataFrame:
     return rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit(counts: DataFrame, documents: int, vocabulary: str | None = None) -> tuple[Lattice, float]:
+def fit(counts: DataFrame, documents: int, tokens: int, distinct: int, vocabulary: str | None = None) -> tuple[Lattice, float]:
     """A lattice over the pieces of an existing vocabulary and the log
-    probability of a text's end.
+    probability of a text's end, from ``tokens`` training tokens, ``distinct``
+    of them different.
 
     A piece's score is its share of the pieces that the training words are cut
     into, smoothed. The counts of all pieces, not the words, reach the driver.
@@ -106,7 +123,8 @@ def fit(counts: DataFrame, documents: int, vocabulary: str | None = None) -> tup
     logs = {i: math.log(seen.get(i, 0) + 0.1) - total for i in ids}
     spelled = {int(table.id_to_piece(i)[3:5], 16): w for i, w in logs.items() if table.is_byte(i)}
     pieces = {table.id_to_piece(i): w for i, w in logs.items() if not table.is_byte(i)}
-    return Lattice(pieces, spelled), math.log(documents + 0.1) - total
+    lattice = Lattice(pieces, spelled, tokens, distinct)
+    return lattice, lattice.with_whole(math.log(documents + 0.1) - total, documents)
 
 
 def _head(words: DataFrame, most: int) -> DataFrame:
@@ -139,10 +157,10 @@ def scored(docs: DataFrame, training: str, vocabulary: str | None = None, head_w
     trained = docs.where(F.col(training)).count()
     total, distinct = counts.select(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     total, distinct = total + trained, distinct + bool(trained)
-    lattice, end = fit(counts, trained, vocabulary)
+    lattice, end = fit(counts, trained, total, distinct, vocabulary)
 
     def start():
-        return lambda b: b | {"score": [lattice.log_probability(w.decode()) for w in b["word"]]}
+        return lambda b: b | {"score": [lattice.log_probability(w.decode(), n) for w, n in zip(b["word"], b["n"], strict=True)]}
 
     words = map_rows(counts, start, "word binary, n long, score double").checkpoint()
     head = {bytes(r["word"]): (r["n"], math.log10(r["n"] + 0.1), r["score"]) for r in _head(words, head_words).collect()}
