@@ -8,50 +8,58 @@ weekdays, computed over one row per outlet and day.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.text import keyword_tokens
 from newslake.functions.times import utc_date
 
-# Topic model size and training settings.
+# Topic model size and training settings. Words are counted in hash buckets, so
+# the model has a fixed size and no word is left out.
 TOPICS = 12
-VOCABULARY = 5_000
-MIN_DOC_FREQ = 3
-LDA_ITERATIONS = 30
+WORD_BUCKETS = 16_384
+LDA_ITERATIONS = 10
 TOPIC_TERMS = 8
 
 
+def word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
+
+
 def topic_clusters(silver: DataFrame, stop_words: list[str], k: int = TOPICS, seed: int = 7) -> DataFrame:
     """``url, published_at, source_name, topic, topic_weight, topic_terms``
     for every Silver row with text: its most likely LDA topic and that
-    topic's top terms."""
+    topic's top terms.
+
+    Every article takes part in every iteration. A topic's terms are the most
+    frequent words of its heaviest hash buckets."""
     text = F.concat_ws(" ", F.col("title"), F.col("description"))
     docs = silver.select(
         "url", "published_at", "source_name", keyword_tokens(text, stop_words).alias("tokens")
-    ).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=VOCABULARY, minDF=MIN_DOC_FREQ).fit(docs)
-    counted = cv.transform(docs)
-    lda = LDA(k=k, maxIter=LDA_ITERATIONS, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
-    vocab = cv.vocabulary
-    # The vocabulary as one constant array, written as a JSON literal.
-    vocab_array = F.from_json(F.lit(json.dumps(vocab, ensure_ascii=False)), "array<string>")
-    terms = lda.describeTopics(TOPIC_TERMS).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.transform("termIndices", lambda i: F.element_at(vocab_array, i + 1)).alias("topic_terms"),
-    ) if vocab else None
+    ).where(F.size("tokens") > 0).withColumn("buckets", F.transform("tokens", lambda w: word_bucket(w).cast("string")))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(WORD_BUCKETS)], "buckets", "counts")
+    counted = counter.transform(docs).drop("buckets").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lda = LDA(k=k, maxIter=LDA_ITERATIONS, seed=seed, featuresCol="counts", optimizer="online", subsamplingRate=1.0)
+        model = lda.fit(counted)
+    finally:
+        counted.unpersist()
+    words = docs.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    words = words.groupBy(word_bucket(F.col("word")).alias("bucket")).agg(F.max_by("word", F.struct("n", "word")).alias("word"))
+    top = model.describeTopics(TOPIC_TERMS).select("topic", F.posexplode("termIndices").alias("rank", "bucket"))
+    terms = top.join(words, "bucket").groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda t: t["word"]).alias("topic_terms"))
     dist = vector_to_array(F.col("topicDistribution"))
-    assigned = lda.transform(counted).select(
+    assigned = model.transform(counted).select(
         "url", "published_at", "source_name", F.array_max(dist).alias("topic_weight"),
         (F.array_position(dist, F.array_max(dist)) - 1).cast("int").alias("topic"),
     )
-    if terms is None:
-        return assigned.withColumn("topic_terms", F.array().cast("array<string>"))
+    # One row for each of the k topics.
     return assigned.join(F.broadcast(terms), "topic", "left").select(
         "url", "published_at", "source_name", "topic", "topic_weight", "topic_terms"
     )
