@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newslake.functions.text import clean_headline
 from newslake.functions.times import parse_instant, utc_date
 from newslake.operators import quality
+from newslake.operators.silver import silver_snapshot
 from newslake.plans import common
 from newslake.plans.common import PUBLISHED_AT_SQL, silver_reference_sql
 from newslake.sources import tables
@@ -176,23 +177,20 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(common.bronze(spark, tables_dir))
 
 
-def quarantine_invalid(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def quarantine_invalid(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None,
+                       silver_dir: str | None = None) -> DataFrame:
     """Write the Bronze rows that cannot become keyed Silver rows, with their
-    reasons, to a quarantine table (a new folder) and return that table.
-    ``valid_bronze`` gives the rows that flow on to Silver; together they
-    hold every Bronze row once."""
-    _, quarantined = quality.split_invalid(common.bronze(spark, tables_dir))
-    target = quarantine_dir or f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    reasons, to a quarantine table, build a Silver table from the others, and
+    return the quarantine table. Both are new folders."""
+    valid, quarantined = quality.split_invalid(common.bronze(spark, tables_dir))
+    run_dir = new_run_dir(spark, "quarantine")
+    target = quarantine_dir or f"{run_dir}/quarantine"
     quarantined.write.mode("errorifexists").parquet(target)
+    silver = silver_snapshot(valid, common.lexicon(spark, tables_dir), common.stop_words(spark, tables_dir))
+    silver.write.mode("errorifexists").parquet(silver_dir or f"{run_dir}/silver")
     return spark.read.parquet(target)
 
 
-def valid_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Bronze rows that pass the quarantine checks."""
-    valid, _ = quality.split_invalid(common.bronze(spark, tables_dir))
-    return valid
-
-
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, deliveries over a day late or stamped before publication."""
     return quality.late_arrivals(common.bronze(spark, tables_dir))
