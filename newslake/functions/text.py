@@ -23,6 +23,8 @@ WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 # A keyword token is a word made only of three or more ASCII letters.
 KEYWORD_PATTERN = r"^[a-z]{3,}$"
+# The same with letters of any script, accented ones included.
+ANY_LETTER_PATTERN = r"^\p{L}{3,}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,17 +36,18 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0)
 
 
-def keyword_tokens(text: Column | str, stop_words: Iterable[str]) -> Column:
+def keyword_tokens(text: Column | str, stop_words: Iterable[str], accents: bool = False) -> Column:
     """Candidate keywords of a text, in order with repeats; ``[]`` for NULL.
 
     A word holding an accent, digit or underscore is dropped whole rather than
-    cut, and stop words are removed.
+    cut, and stop words are removed. With ``accents``, words of any letters
+    stay ("inovação").
     """
     stop = sorted(set(stop_words))
     words = word_tokens(text)
 
     def keep(w: Column) -> Column:
-        cond = w.rlike(KEYWORD_PATTERN)
+        cond = w.rlike(ANY_LETTER_PATTERN if accents else KEYWORD_PATTERN)
         if stop:
             cond = cond & ~w.isin(stop)
         return cond

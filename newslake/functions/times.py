@@ -42,6 +42,12 @@ def parse_instant(text: Column | str) -> Column:
     return normalized.try_cast("timestamp")
 
 
+def wall_clock(ts: Column | str, zone: str) -> Column:
+    """The instant at which clocks in UTC show what those in ``zone`` show at
+    ``ts``; the UTC features of it are the local ones of ``ts``."""
+    return F.from_utc_timestamp(_col(ts), zone)
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Hour of day, 0 to 23, in UTC."""
     return F.pmod(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_HOUR), F.lit(24)).cast("int")

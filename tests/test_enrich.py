@@ -119,6 +119,19 @@ def test_time_features_ignore_session_zone(spark):
     assert tuple(r) == (2, 2)
 
 
+def test_local_hour_and_weekday(spark, lexicon):
+    from newslake.operators.enrich import enrich
+    from newslake.schemas import BRONZE
+
+    # Made up for the test: Sunday 2 March, 01:30 in UTC, is Saturday evening in São Paulo.
+    row = (None, None, "Inovação e web3", None, "u", "2025-03-02T01:30:00Z", None, None)
+    df = spark.createDataFrame([row], BRONZE)
+    columns = ["published_hour", "published_day_of_week", "top_keywords"]
+    assert tuple(enrich(df, lexicon, [], columns=columns).first()) == (1, 1, [])
+    local = enrich(df, lexicon, [], columns=columns, zone="America/Sao_Paulo", accents=True)
+    assert tuple(local.first()) == (22, 7, ["inovação"])
+
+
 def test_keyword_tokens_and_ties(spark):
     df = spark.createDataFrame(
         [("B a b c A d e f",), ("Inovação web3 foo_bar guarda-chuva",), ("",), (None,)], "t string"

@@ -8,6 +8,7 @@ import pytest
 from newslake.operators.dedupe import dedupe_latest
 from newslake.operators.enrich import enrich
 from newslake.operators.marts import sentiment_by_source
+from newslake.schemas import SILVER_COLUMNS
 from newslake.sources.landing import corrupt_lines, landing_lines
 from newslake.streaming.bronze import ingest_landing, read_bronze
 from newslake.streaming.gold import SentimentMartUpdater, read_gold, refresh_gold
@@ -288,6 +289,26 @@ def test_lakehouse_with_quarantine_keeps_keyless_rows_out_of_silver(spark, lexic
     reasons = sorted(tuple(r["reasons"]) for r in read_quarantine(spark, lake.paths()["quarantine"]).collect())
     assert reasons == [("malformed", "no_published_at", "no_url"), ("no_url",)]
 
+    for _ in range(2):  # views are replaced
+        lake.publish_views()
+    assert spark.table("default.silver").columns == SILVER_COLUMNS
+    for name, rows in sizes.items():
+        assert spark.table(f"default.{name}").count() == rows
+        spark.sql(f"DROP VIEW default.{name}")
+
+
+def test_quarantine_builds_silver_from_the_other_rows(spark, data_root, workdir):
+    from newslake.functions.times import parse_instant
+    from newslake.plans import common, quality
+
+    tables_dir = f"{data_root}/sf0.001"
+    quarantined = quality.quarantine_invalid(spark, tables_dir, f"{workdir}/quarantine", f"{workdir}/silver")
+    rows = common.bronze(spark, tables_dir).select("url", parse_instant("publishedAt").alias("at")).collect()
+    passing = [(r["url"], r["at"]) for r in rows if r["url"] and r["url"].strip() and r["at"]]
+    silver = [tuple(r) for r in spark.read.parquet(f"{workdir}/silver").select("url", "published_at").collect()]
+    assert quarantined.count() + len(passing) == len(rows)
+    assert len(silver) == len(set(silver)) and set(silver) == set(passing)
+
 
 def test_new_checkpoint_on_existing_table_loses_nothing(spark, bronze_df, lexicon, workdir):
     for name, url in (("one", "a"), ("two", "b")):
