@@ -78,9 +78,16 @@ def rule_flags() -> dict[str, Column]:
     }
 
 
+def with_body_digest(bronze: DataFrame) -> DataFrame:
+    """Bronze with the SHA-256 of each body in its place (NULL stays NULL), for
+    jobs that only compare bodies and so need not shuffle them."""
+    return bronze.withColumn("content", F.unhex(F.sha2("content", 256)))
+
+
 def distinct_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct Bronze rows (NULL equal to NULL) with their multiplicity ``copies``."""
-    return bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct Bronze rows (NULL equal to NULL), bodies as digests, with their
+    multiplicity ``copies``."""
+    return with_body_digest(bronze).groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def quality_report(bronze: DataFrame) -> DataFrame:
@@ -204,7 +211,7 @@ def redelivery_changes(bronze: DataFrame) -> DataFrame:
     """For each key delivered more than once: deliveries, first and last
     stamps and the fields that changed (min/max comparisons aggregate
     partially, so a hot key costs no more than any other)."""
-    df = bronze.withColumn("published_at", parse_instant(F.col("publishedAt"))).withColumn(
+    df = with_body_digest(bronze).withColumn("published_at", parse_instant(F.col("publishedAt"))).withColumn(
         "source_name", F.col("source.name")
     )
     agg = (

@@ -53,30 +53,43 @@ def jaccard(a, b):
 
 def near_duplicates(silver: DataFrame, threshold: float = 0.8, min_words: int = 50) -> DataFrame:
     """Url pairs (``url_a < url_b``) whose bodies have shingle Jaccard
-    similarity at least ``threshold``; the greatest value per url pair."""
+    similarity at least ``threshold``; the greatest value per url pair.
+
+    Bodies are compared once each, however many urls carry them; pairs of
+    bodies are then expanded to pairs of urls."""
     ensure_checkpoint_dir(silver.sparkSession)
-    docs = (
+    articles = (
         silver.where(F.col("url").isNotNull() & F.col("content").isNotNull())
         .select("url", word_tokens(F.col("content")).alias("__w"))
         .where(F.size("__w") >= min_words)
-        .select("url", shingles(F.col("__w")).alias("sh"))
-        .withColumn("__doc", F.monotonically_increasing_id())
+        .select("url", F.sha2(F.array_join("__w", " "), 256).alias("body"), "__w")
         .checkpoint()
     )
-    keys = docs.select("__doc", "url", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "sig"))
+    urls = articles.select("url", "body").distinct()
+    docs = articles.groupBy("body").agg(F.first("__w").alias("__w")).select("body", shingles(F.col("__w")).alias("sh")).checkpoint()
+    keys = docs.select("body", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "sig"))
     a, b = keys.alias("a"), keys.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig")))
-        .where(F.col("a.url") < F.col("b.url"))
-        .select(F.col("a.__doc").alias("doc_a"), F.col("b.__doc").alias("doc_b"))
+        .where(F.col("a.body") < F.col("b.body"))
+        .select(F.col("a.body").alias("body_a"), F.col("b.body").alias("body_b"))
         .distinct()
     )
-    da = docs.select(F.col("__doc").alias("doc_a"), F.col("url").alias("url_a"), F.col("sh").alias("sh_a"))
-    db = docs.select(F.col("__doc").alias("doc_b"), F.col("url").alias("url_b"), F.col("sh").alias("sh_b"))
-    scored = candidates.join(da, "doc_a").join(db, "doc_b").select(
-        "url_a", "url_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard")
+    da = docs.select(F.col("body").alias("body_a"), F.col("sh").alias("sh_a"))
+    db = docs.select(F.col("body").alias("body_b"), F.col("sh").alias("sh_b"))
+    similar = (
+        candidates.join(da, "body_a").join(db, "body_b")
+        .select("body_a", "body_b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard"))
+        .where(F.col("jaccard") >= threshold)
     )
-    return scored.where(F.col("jaccard") >= threshold).groupBy("url_a", "url_b").agg(F.max("jaccard").alias("jaccard"))
+    shared = urls.groupBy("body").count().where("count > 1")
+    equal = shared.select(F.col("body").alias("body_a"), F.col("body").alias("body_b"), F.lit(1.0).alias("jaccard"))
+    ua = urls.select(F.col("body").alias("body_a"), F.col("url").alias("a"))
+    ub = urls.select(F.col("body").alias("body_b"), F.col("url").alias("b"))
+    pairs = similar.unionByName(equal).join(ua, "body_a").join(ub, "body_b")
+    # Two different bodies can meet in either order of their urls.
+    pairs = pairs.where((F.col("a") < F.col("b")) | ((F.col("body_a") != F.col("body_b")) & (F.col("a") > F.col("b"))))
+    return pairs.groupBy(F.least("a", "b").alias("url_a"), F.greatest("a", "b").alias("url_b")).agg(F.max("jaccard").alias("jaccard"))
 
 
 def keyword_subsets(keywords, k: int = 4):

@@ -119,6 +119,22 @@ def test_source_similarity_equals_all_pairs_cosine(spark, tables_dir):
         assert got[k][0] == o and math.isclose(got[k][1], c, abs_tol=1e-12)
 
 
+def test_many_identical_bodies_are_compared_once(spark):
+    from newslake.operators.similarity import near_duplicates
+
+    # Bodies made up for the test: 40 urls with one body, 2 with nearly the same, one other.
+    body = " ".join(f"word{i}" for i in range(200))
+    other = " ".join(f"term{i}" for i in range(200))
+    rows = [(f"u{i:02}", body) for i in range(40)] + [("a", body + " more"), ("z", body + " more"), ("x", other), ("x", None), (None, body)]
+    got = near_duplicates(spark.createDataFrame(rows, "url string, content string")).collect()
+    urls = sorted({u for u, text in rows if u and u != "x"})
+    assert sorted((r["url_a"], r["url_b"]) for r in got) == list(itertools.combinations(urls, 2))
+    near = 196 / 197
+    for r in got:
+        mixed = len({r["url_a"], r["url_b"]} & {"a", "z"}) == 1
+        assert math.isclose(r["jaccard"], near if mixed else 1.0)
+
+
 def test_topic_clusters_cover_every_article_with_text(spark, tables_dir):
     from newslake.functions.text import keyword_tokens
     from newslake.operators.trends import TOPIC_TERMS, TOPICS
