@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newslake.functions.times import parse_instant
 from newslake.operators import marts
+from newslake.operators.silver import silver_snapshot
 from newslake.plans import common
 from newslake.plans.common import round4_sql, silver_reference_sql
 from newslake.streaming.gold import refresh_gold
@@ -123,8 +126,17 @@ def dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five most recently published dashboard articles, ranked."""
-    return marts.dashboard_top5(marts.dashboard_view(common.silver(spark, tables_dir)))
+    """The five most recently published dashboard articles, ranked.
+
+    Their keys are found without bodies; only the deliveries of those keys are
+    then deduped and enriched in full."""
+    titled = common.silver(spark, tables_dir, ["url", "published_at", "title"]).where(F.col("title").isNotNull())
+    order = [F.col("published_at").desc_nulls_last(), F.col("url").asc_nulls_last()]
+    newest = titled.orderBy(*order).limit(5).select(F.col("url").alias("__url"), F.col("published_at").alias("__at"))
+    same = F.col("url").eqNullSafe(F.col("__url")) & parse_instant("publishedAt").eqNullSafe(F.col("__at"))
+    bronze = common.bronze(spark, tables_dir).join(F.broadcast(newest), same, "left_semi")
+    silver = silver_snapshot(bronze, common.lexicon(spark, tables_dir), common.stop_words(spark, tables_dir))
+    return marts.dashboard_top5(marts.dashboard_view(silver))
 
 
 def sentiment_by_time_filled(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ def test_marts_aggregate_partially_before_shuffle(spark, tables_dir):
 def test_top5_is_a_top_k_not_a_sort(spark, tables_dir):
     plan = gold.dashboard_top5(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan  # bodies of few keys are moved
 
 
 def test_per_outlet_top_n_limits_before_shuffle(spark, tables_dir):
