@@ -59,21 +59,41 @@ def longest_match(found: np.ndarray, percent: int) -> tuple[int, int]:
     return (int(places[0]), int(places[-1]) + 1) if len(places) else (0, 0)
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int, int, int]]:
-    """Passages of two stretches of shingles that are ``percent`` similar,
-    longest first: ``(from, to)`` in one and in the other."""
-    found, free = [], np.isin(a, b)
-    while True:
-        for share in (percent, 100):  # if the longest run isn't similar enough, one without gaps may be
-            i, j = longest_match(free, share)
-            if j - i < least:
-                return found
-            k, m = longest_match(np.isin(b, a[i:j]), share)
-            both = len(np.intersect1d(a[i:j], b[k:m]))
-            if m - k >= least and 100 * both >= percent * len(np.union1d(a[i:j], b[k:m])):
-                found.append((i, j, k, m))
-                break
-        free[i:j] = False
+def _cut(a: np.ndarray, b: np.ndarray) -> int:
+    """Where to part a run: between two pieces that lie farthest from where
+    they would follow each other in ``b``, else at the widest gap."""
+    values, first = np.unique(b, return_index=True)
+    at = np.flatnonzero(np.isin(a, b))
+    shift = first[np.searchsorted(values, a[at])] - at
+    link = lambda x: (x[:-1].astype(np.uint64) << np.uint64(32)) | x[1:]
+    ends = np.flatnonzero((np.diff(at) > 1) | ~np.isin(link(a), link(b))[np.minimum(at[:-1], len(a) - 2)]) + 1
+    if not len(ends):
+        return len(a) // 2
+    middle = np.array([np.median(piece) for piece in np.split(shift, ends)])
+    jumps, gaps = np.abs(np.diff(middle)), at[ends] - at[ends - 1]
+    return int(at[ends[np.lexsort((gaps, jumps))[-1]]])
+
+
+def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int]]:
+    """``(from, to)`` of every passage of ``a`` that is ``percent`` similar to
+    one of ``b``. A run that isn't similar as a whole is parted and searched on."""
+    found, free, left = [], np.isin(a, b), [(0, len(a))]
+    while left:
+        start, end = left.pop()
+        if end - start < least:
+            continue
+        i, j = (start + x for x in longest_match(free[start:end], percent))
+        if j - i < least:
+            continue
+        k, m = longest_match(np.isin(b, a[i:j]), percent)
+        both = len(np.intersect1d(a[i:j], b[k:m]))
+        if m - k >= least and 100 * both >= percent * len(np.union1d(a[i:j], b[k:m])):
+            found.append((i, j))
+            left += [(start, i), (j, end)]
+        else:
+            cut = i + _cut(a[i:j], b)
+            left += [(start, cut), (cut, end)]
+    return found
 
 
 def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int = 80) -> DataFrame:
@@ -148,8 +168,8 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
             sides.setdefault(r["pair"], {})[r["side"]] = (r["mark"], r["lo"], np.frombuffer(r["grams"], np.uint32))
         out = []
         for (a, a_lo, a_grams), (b, b_lo, b_grams) in ((s[0], s[1]) for s in sides.values()):
-            for i, j, k, m in shared_passages(a_grams, b_grams, least, percent):
-                out += [(a, a_lo + i, a_lo + j + width - 1, b), (b, b_lo + k, b_lo + m + width - 1, a)]
+            out += [(a, a_lo + i, a_lo + j + width - 1, b) for i, j in shared_passages(a_grams, b_grams, least, percent)]
+            out += [(b, b_lo + i, b_lo + j + width - 1, a) for i, j in shared_passages(b_grams, a_grams, least, percent)]
         names, types = ["mark", "start", "end", "other"], [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 4, types, strict=True)], names)
 
