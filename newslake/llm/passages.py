@@ -139,7 +139,8 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(joined, (pa.int64(), pa.int64(), pa.int8(), pa.int32(), pa.int32()), strict=True)], ["key", "mark", "hash", "lo", "hi"])
 
     met = docs.select("mark", "text").mapInArrow(windows, "key long, mark long, hash byte, lo int, hi int")
-    before = F.lag(F.struct("mark", "lo", "hi")).over(Window.partitionBy("key", "hash").orderBy("mark", "lo"))
+    met = met.groupBy("key", "hash", "mark").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))  # all places in a text
+    before = F.lag(F.struct("mark", "lo", "hi")).over(Window.partitionBy("key", "hash").orderBy("mark"))
     near = met.withColumn("b", before).where(F.col("b.mark") != F.col("mark"))
     pairs = near.groupBy("mark", F.col("b.mark").alias("b_mark")).agg(
         F.size(F.collect_set("hash")).alias("agree"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("b.lo").alias("b_lo"), F.max("b.hi").alias("b_hi"))
