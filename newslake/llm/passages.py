@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from newslake.llm.text import WordCodes, mixed, shingles, words
 from newslake.workspace import ensure_checkpoint_dir
 
-# Hash functions, and how many must agree before a pair of passages is compared.
-HASHES, ENOUGH = 4, 2
 # Pairs of passages that one task compares.
 PAIRS = 20_000
 
@@ -26,26 +24,26 @@ def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     return best(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def compact_windows(values: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    """``(from, at, to)`` of every compact window: all runs inside ``from`` to
-    ``to`` that hold ``at`` have their smallest value there, and some run has
-    ``width`` values or more.
-
-    These are the large subtrees of the Cartesian tree over the values. Their
-    roots are the minima of runs of ``width`` values, about two in ``width``
-    places, so only those go through the tree's stack."""
-    if len(values) < width:
-        return []
-    minima = _slide(values, width, True)
-    edge = np.zeros(width - 1, np.uint64)
-    roots = np.flatnonzero(values == _slide(np.concatenate([edge, minima, edge]), width, False))
-    heights, starts, ends, stack = values[roots].tolist(), [0] * len(roots), [len(values) - 1] * len(roots), []
-    for i, at in enumerate(roots.tolist()):
-        while stack and heights[stack[-1]] > heights[i]:
-            ends[stack.pop()] = at - 1
-        starts[i] = int(roots[stack[-1]]) + 1 if stack else 0
-        stack.append(i)
-    return list(zip(starts, roots.tolist(), ends, strict=True))
+def unbroken(least: int, width: int, percent: int) -> int:
+    """Shingles in a row that two similar passages of ``least`` or more have in
+    common at least. A changed, added or missing word between two common runs
+    costs ``2 * width - 1`` shingles of both, and only so many may differ."""
+    fewest = -(-2 * least * percent // (100 + percent))
+    return min(-(-n // (1 + n * (100 - percent) // (percent * (2 * width - 1)))) for n in range(fewest, 20 * least))
+
+
+def landmarks(grams: np.ndarray, width: int, common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and places of chosen runs of words. Texts with ``common`` shingles
+    in a row in common choose a run there that is the same in both: the one
+    with the smallest code."""
+    length = max(1, common * 2 // 5)
+    codes, n = np.zeros(len(grams) - length + 1, np.uint64), len(grams) - length + 1
+    for i in (*range(0, length - 1, width), length - 1):
+        codes = mixed(codes + grams[i : i + n])
+    reach = common - length + 1
+    edge = np.zeros(reach - 1, np.uint64)
+    at = np.flatnonzero(codes == _slide(np.concatenate([edge, _slide(codes, reach, True), edge]), reach, False))
+    return codes[at], at
 
 
 def longest_match(found: np.ndarray, percent: int) -> tuple[int, int]:
@@ -96,10 +94,20 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> l
     return found
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Overlapping and touching spans of a text as one."""
+    order = Window.partitionBy("mark").orderBy("start", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
+    spans = spans.withColumn("part", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy("mark", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"))
+
+
 def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, start, end, other_id``: every stretch of words of a document
     that another one has too, the end exclusive; overlapping ones are merged.
-    ``other_id`` is the smallest id of a document that shares part of it.
+    ``other_id`` is the id of a document that shares part of it, the smallest
+    of those it was compared with.
 
     Two passages of ``passage`` words or more count as the same if their sets
     of ``width``-word shingles (A-Z in lower case) have a similarity of
@@ -107,83 +115,101 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
     that only one text repeats is not reported. Shorter, empty and NULL texts
     and an empty table give no rows.
 
-    For each of several hash functions, compact windows group a text's runs of
-    shingles by their minimum. Windows with one minimum, in order of their
-    texts, are each joined to the one before, never all with all. Pairs of
-    texts whose windows agree under enough hash functions are compared. An
-    exact copy of a passage agrees under all of them.
+    Similar passages have so many words in a row in common that both choose
+    the same landmark there. The texts with one landmark are a group. Each is
+    compared with the one before it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     least = passage - width + 1
+    common = unbroken(least, width, percent)
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("mark"), F.size(words(text)).alias("n_words"))
     docs = docs.where(F.col("n_words") >= passage)
     rows = docs.select("doc_id", "mark", "n_words").checkpoint()
     texts = rows.groupBy("mark").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"))
 
-    def windows(batches):
-        codes, seeds = WordCodes(), mixed(np.arange(1, HASHES + 1, dtype=np.uint64))
+    def choose(batches):
+        codes = WordCodes()
         for batch in batches:
-            columns = [[] for _ in range(5)]
+            keys, marks, sizes, places = [], [], [], []
             for mark, body in zip(batch["mark"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                grams = shingles(codes.of(body.lower().split()), width)
-                for h, seed in enumerate(seeds):
-                    values = mixed(grams ^ seed)
-                    found = np.array(compact_windows(values, least)).T
-                    start, at, end = found
-                    for column, part in zip(columns, (
-                            values[at].view(np.int64), np.full(len(at), mark), np.full(len(at), h),
-                            np.maximum(start, at - least + 1), np.minimum(end, at + least - 1) + 1), strict=True):
-                        column.append(part)
-            joined = [np.concatenate(c) if c else np.array([], np.int64) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(joined, (pa.int64(), pa.int64(), pa.int8(), pa.int32(), pa.int32()), strict=True)], ["key", "mark", "hash", "lo", "hi"])
-
-    met = docs.select("mark", "text").mapInArrow(windows, "key long, mark long, hash byte, lo int, hi int")
-    met = met.groupBy("key", "hash", "mark").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))  # all places in a text
-    before = F.lag(F.struct("mark", "lo", "hi")).over(Window.partitionBy("key", "hash").orderBy("mark"))
-    near = met.withColumn("b", before).where(F.col("b.mark") != F.col("mark"))
-    pairs = near.groupBy("mark", F.col("b.mark").alias("b_mark")).agg(
-        F.size(F.collect_set("hash")).alias("agree"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("b.lo").alias("b_lo"), F.max("b.hi").alias("b_hi"))
-    pairs = pairs.where(F.col("agree") >= ENOUGH).withColumn("pair", F.xxhash64("mark", "b_mark")).checkpoint()
+                values, at = landmarks(shingles(codes.of(body.lower().split()), width), width, common)
+                order = np.argsort(values, kind="stable")
+                values, count = np.unique(values, return_counts=True)
+                keys.append(values.view(np.int64))
+                marks.append(np.full(len(values), mark))
+                sizes.append(count)
+                places.append(at[order])
+            join = lambda parts: np.concatenate(parts) if parts else np.array([], np.int64)
+            ends = np.concatenate([[0], np.cumsum(join(sizes))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(join(places), pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(join(keys), pa.int64()), pa.array(join(marks), pa.int64()), lists], ["key", "mark", "places"])
+
+    met = docs.select("mark", "text").mapInArrow(choose, "key long, mark long, places array<int>")
+    order = Window.partitionBy("key").orderBy("mark")
+    met = met.withColumn("last", F.lag("mark").over(order)).where("last is null or last != mark").drop("last")
+    ends = F.struct("mark", F.array_min("places").alias("lo"), F.array_max("places").alias("hi"))
+    met = met.select("*", F.lag(ends).over(order).alias("b"), F.lead("mark").over(order).alias("after"))
+    met = met.where("b is not null or after is not null").drop("after").checkpoint()
+
+    pairs = met.where("b is not null").groupBy("mark", F.col("b.mark").alias("b_mark")).agg(
+        F.min(F.array_min("places")).alias("lo"), F.max(F.array_max("places")).alias("hi"), F.min("b.lo").alias("b_lo"), F.max("b.hi").alias("b_hi"))
+    pairs = pairs.withColumn("pair", F.xxhash64("mark", "b_mark")).checkpoint()
     buckets = 1 + pairs.count() // PAIRS
 
-    asked = pairs.select("mark", F.struct("pair", F.lit(0).alias("side"), "lo", "hi").alias("part")).unionByName(
-        pairs.select(F.col("b_mark").alias("mark"), F.struct("pair", F.lit(1).alias("side"), F.col("b_lo").alias("lo"), F.col("b_hi").alias("hi")).alias("part")))
-    asked = asked.groupBy("mark").agg(F.collect_list("part").alias("parts")).join(texts.select("mark", F.col("first_id").alias("doc_id")), "mark")
-    sent = docs.alias("d").join(asked.alias("a"), (F.col("d.mark") == F.col("a.mark")) & F.col("d.doc_id").eqNullSafe(F.col("a.doc_id"))).select("d.mark", "d.text", "a.parts")
+    def sent(asked: DataFrame) -> DataFrame:
+        """The text of each mark with what is asked of it."""
+        asked = asked.groupBy("mark").agg(F.collect_list("part").alias("parts")).join(texts.select("mark", F.col("first_id").alias("doc_id")), "mark")
+        same = (F.col("d.mark") == F.col("a.mark")) & F.col("d.doc_id").eqNullSafe(F.col("a.doc_id"))
+        return docs.alias("d").join(asked.alias("a"), same).select("d.mark", "d.text", "a.parts")
 
-    def cut(batches):
-        codes = WordCodes()
+    side = lambda n, mark, lo, hi: pairs.select(F.col(mark).alias("mark"), F.struct(
+        F.col("pair").alias("task"), F.lit(n).alias("side"), F.array(lo, hi).alias("places")).alias("part"))
+
+    def cut(batches, apart: bool):
+        """The stretch around the asked places, as far as a passage there may
+        reach; ``apart`` gives places that lie far from each other their own."""
+        codes, reach = WordCodes(), 2 * least
         for batch in batches:
             out = []
             for mark, body, parts in zip(*(batch[n].to_pylist() for n in ("mark", "text", "parts")), strict=True):
                 grams = (shingles(codes.of(body.lower().split()), width) >> np.uint64(32)).astype(np.uint32)
-                out += [(p["pair"], p["side"], mark, p["lo"], grams[p["lo"] : p["hi"]].tobytes()) for p in parts]
-            names = ["pair", "side", "mark", "lo", "grams"]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 5, types, strict=True)], names)
+                for p in parts:
+                    places = np.array(p["places"], np.int32)
+                    for near in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1) if apart else [places]:
+                        lo = max(0, int(near[0]) - reach)
+                        out.append((p["task"], p["side"], mark, lo, near.tobytes(), grams[lo : near[-1] + reach].tobytes()))
+            names = ["task", "side", "mark", "lo", "places", "grams"]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 6, types, strict=True)], names)
+
+    def spans_of(out: list[tuple]) -> pa.Table:
+        names, types = ["mark", "start", "end", "other"], [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 4, types, strict=True)], names)
 
-    def compare(bucket: pa.Table) -> pa.Table:
-        sides: dict[int, dict[int, tuple]] = {}
+    def tasks(bucket: pa.Table) -> list[list[dict]]:
+        found: dict[int, dict[tuple, dict]] = {}  # a repeated row counts once
         for r in bucket.drop_columns("bucket").to_pylist():
-            sides.setdefault(r["pair"], {})[r["side"]] = (r["mark"], r["lo"], np.frombuffer(r["grams"], np.uint32))
+            found.setdefault(r["task"], {})[r["side"], r["mark"], r["lo"]] = r | {"grams": np.frombuffer(r["grams"], np.uint32)}
+        return [list(rows.values()) for rows in found.values()]
+
+    def compare(bucket: pa.Table) -> pa.Table:
         out = []
-        for (a, a_lo, a_grams), (b, b_lo, b_grams) in ((s[0], s[1]) for s in sides.values()):
-            out += [(a, a_lo + i, a_lo + j + width - 1, b) for i, j in shared_passages(a_grams, b_grams, least, percent)]
-            out += [(b, b_lo + i, b_lo + j + width - 1, a) for i, j in shared_passages(b_grams, a_grams, least, percent)]
-        names, types = ["mark", "start", "end", "other"], [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 4, types, strict=True)], names)
+        for a, b in tasks(bucket):
+            for x, y in ((a, b), (b, a)):
+                out += [(x["mark"], x["lo"] + i, x["lo"] + j + width - 1, y["mark"]) for i, j in shared_passages(x["grams"], y["grams"], least, percent)]
+        return spans_of(out)
+
+    def found_by(asked: DataFrame, work, buckets: int, apart: bool) -> DataFrame:
+        parts = sent(asked).mapInArrow(lambda batches: cut(batches, apart), "task long, side int, mark long, lo int, places binary, grams binary")
+        spans = parts.withColumn("bucket", F.pmod("task", F.lit(buckets))).groupBy("bucket").applyInArrow(work, "mark long, start int, end int, other long")
+        return spans.join(texts.select(F.col("mark").alias("other"), F.col("first_id").alias("other_id")), "other").select("mark", "start", "end", "other_id")
+
+    spans = _merged(found_by(side(0, "mark", "lo", "hi").unionByName(side(1, "b_mark", "b_lo", "b_hi")), compare, buckets, False)).drop("part").checkpoint()
 
-    parts = sent.mapInArrow(cut, "pair long, side int, mark long, lo int, grams binary").withColumn("bucket", F.pmod("pair", F.lit(buckets)))
-    spans = parts.groupBy("bucket").applyInArrow(compare, "mark long, start int, end int, other long")
-    spans = spans.join(texts.select(F.col("mark").alias("other"), F.col("first_id").alias("other_id")), "other").select("mark", "start", "end", "other_id")
     copies = texts.where("copies > 1").select("mark", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.lit(None).cast("long").alias("other_id"))
 
-    order = Window.partitionBy("mark").orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = spans.unionByName(copies).withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
-    merged = merged.withColumn("part", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = merged.groupBy("mark", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"))
+    merged = _merged(spans.unionByName(copies))
     copy = F.when(F.col("copies") > 1, F.when(F.col("doc_id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")))
     found = rows.select("doc_id", "mark").join(merged, "mark").join(texts.select("mark", "first_id", "last_id", "copies"), "mark")
     return found.select("doc_id", "start", "end", F.least("other_id", copy).alias("other_id"))
