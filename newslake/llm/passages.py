@@ -12,6 +12,8 @@ from newslake.workspace import ensure_checkpoint_dir
 
 # Pairs of passages that one task compares.
 PAIRS = 20_000
+# Texts of a block in a large group.
+BLOCK = 1024
 
 
 def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -103,6 +105,38 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("mark", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"))
 
 
+class Stretches:
+    """Stretches of texts that have a landmark in common, to find those that
+    share a passage with a given one."""
+
+    def __init__(self, marks: list[int], grams: list[np.ndarray], least: int, percent: int):
+        self.marks, self.grams, self.least, self.percent = np.array(marks), grams, least, percent
+        sets = [np.unique(g) for g in grams]
+        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], owners[order]
+
+    def partners(self, mark: int, grams: np.ndarray, places: np.ndarray) -> list[tuple[int, list, list]]:
+        """Stretches of other texts with passages like those at all ``places``
+        that have any, and the passages of both sides."""
+        out, (asked, times) = [], np.unique(grams, return_counts=True)
+        lo, hi = np.searchsorted(self.values, asked), np.searchsorted(self.values, asked, "right")
+        size = hi - lo
+        at = np.repeat(lo - np.cumsum(size) + size, size) + np.arange(size.sum())
+        same = np.bincount(self.owners[at], np.repeat(times, size), len(self.grams))
+        enough = same * (100 + self.percent) >= 2 * self.percent * self.least
+        able = np.flatnonzero(enough & (self.marks != mark))
+        for i in able[np.argsort(-same[able], kind="stable")]:
+            here = shared_passages(grams, self.grams[i], self.least, self.percent)
+            met = np.any([(j <= places) & (places < k) for j, k in here], axis=0) if here else np.zeros(len(places), bool)
+            if met.any():
+                out.append((int(i), here, shared_passages(self.grams[i], grams, self.least, self.percent)))
+                places = places[~met]
+                if not len(places):
+                    break
+        return out
+
+
 def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, start, end, other_id``: every stretch of words of a document
     that another one has too, the end exclusive; overlapping ones are merged.
@@ -117,7 +151,8 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
 
     Similar passages have so many words in a row in common that both choose
     the same landmark there. The texts with one landmark are a group. Each is
-    compared with the one before it.
+    compared with the one before it; where a text has found no partner around
+    a landmark, it is compared with all others of the group, in blocks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     least = passage - width + 1
@@ -200,6 +235,19 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
                 out += [(x["mark"], x["lo"] + i, x["lo"] + j + width - 1, y["mark"]) for i, j in shared_passages(x["grams"], y["grams"], least, percent)]
         return spans_of(out)
 
+    def search(bucket: pa.Table) -> pa.Table:
+        out = []
+        for group in tasks(bucket):
+            members, open_ones = [r for r in group if r["side"] == 0], [r for r in group if r["side"] == 1]
+            if not members or not open_ones:
+                continue
+            others = Stretches([r["mark"] for r in members], [r["grams"] for r in members], least, percent)
+            for r in open_ones:
+                for at, here, there in others.partners(r["mark"], r["grams"], np.frombuffer(r["places"], np.int32) - r["lo"]):
+                    o = members[at]
+                    out += [(x["mark"], x["lo"] + i, x["lo"] + j + width - 1, y["mark"]) for x, y, found in ((r, o, here), (o, r, there)) for i, j in found]
+        return spans_of(out)
+
     def found_by(asked: DataFrame, work, buckets: int, apart: bool) -> DataFrame:
         parts = sent(asked).mapInArrow(lambda batches: cut(batches, apart), "task long, side int, mark long, lo int, places binary, grams binary")
         spans = parts.withColumn("bucket", F.pmod("task", F.lit(buckets))).groupBy("bucket").applyInArrow(work, "mark long, start int, end int, other long")
@@ -207,6 +255,19 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
 
     spans = _merged(found_by(side(0, "mark", "lo", "hi").unionByName(side(1, "b_mark", "b_lo", "b_hi")), compare, buckets, False)).drop("part").checkpoint()
 
+    # Places without a partner yet, in groups where more than the neighbour is left to compare.
+    known = spans.groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("known"))
+    alone = F.filter("places", lambda p: ~F.exists(F.coalesce("known", F.array()), lambda s: (s["start"] <= p) & (p < s["end"])))
+    left = met.select("key", "mark", "places").join(known, "mark", "left").select("key", "mark", "places", alone.alias("alone"))
+    groups = left.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.size("alone")).alias("n_alone")).where("n > 2 and n_alone > 0")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    left = left.join(groups.select("key", blocks.alias("blocks")), "key").checkpoint()
+    part = lambda block, n, places: F.struct(F.xxhash64("key", block).alias("task"), F.lit(n).alias("side"), F.col(places).alias("places")).alias("part")
+    home = F.pmod(F.xxhash64("mark", "key"), F.col("blocks")).cast("int")
+    members = left.select("mark", part(home, 0, "places"))
+    asking = left.where(F.size("alone") > 0).select("mark", "key", "alone", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    asked = members.unionByName(asking.select("mark", part(F.col("block"), 1, "alone")))
+    spans = spans.unionByName(found_by(asked, search, 1 + left.count() // BLOCK, True))
     copies = texts.where("copies > 1").select("mark", F.lit(0).alias("start"), F.col("n_words").alias("end"), F.lit(None).cast("long").alias("other_id"))
 
     merged = _merged(spans.unionByName(copies))
