@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.llm import jaccard, lattice, mixing, packing, passages, quality, secrets, sharding, topk, toxicity
+from newslake.llm import (
+    jaccard, lattice, mixing, packing, passages, quality, resampling, secrets, sharding, simhash, spelling, topk, toxicity,
+)
 from newslake.llm.text import remainder
 from newslake.sources.tables import read_table
 
@@ -85,3 +87,19 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of each document that occur elsewhere, nearly word for word."""
     return passages.repeated(read_table(spark, tables_dir, "documents"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the twentieth of the documents that is drawn to resemble the benchmark."""
+    return resampling.importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and its group of near fingerprints."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual form of every longer word, with a misspelling planted in
+    about one word in 31 of each document."""
+    return spelling.variants(read_table(spark, tables_dir, "documents"), every=31)
