@@ -18,19 +18,25 @@ FORECAST_START = dt.date(2025, 8, 18)
 FORECAST_DAYS = 14
 
 
-def near_duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def near_duplicate_articles(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Pairs of different articles whose bodies share most five-word shingles."""
-    return similarity.near_duplicates(common.silver(spark, tables_dir, ["url", "content"]))
+    return similarity.near_duplicates(common.silver(spark, tables_dir, ["url", "content"], silver=silver))
 
 
-def story_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def story_clusters(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Stories: connected articles sharing four title keywords within a day."""
-    return similarity.story_clusters(common.silver(spark, tables_dir, ["url", "published_at", "top_keywords"]))
+    return similarity.story_clusters(common.silver(spark, tables_dir, ["url", "published_at", "top_keywords"], silver=silver))
 
 
-def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_story_timeline(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
+    """When each story started and ended, and which outlets joined it in which order."""
+    rows = common.silver(spark, tables_dir, ["url", "published_at", "source_name", "top_keywords"], silver=silver)
+    return similarity.story_timeline(rows, similarity.story_clusters(rows))
+
+
+def keyword_rank(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """PageRank of title keywords in their co-occurrence graph."""
-    s = common.silver(spark, tables_dir, ["top_keywords"])
+    s = common.silver(spark, tables_dir, ["top_keywords"], silver=silver)
     nodes = s.select(F.explode(F.array_distinct("top_keywords")).alias("node")).distinct()
     pairs = (
         s.select(F.explode(keyword_pairs(F.col("top_keywords"))).alias("p"))
@@ -43,18 +49,18 @@ def keyword_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(nodes, edges).select(F.col("node").alias("keyword"), "rank")
 
 
-def source_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_similarity(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """For each active outlet, the five outlets with the most alike keywords."""
-    return similarity.source_similarity(common.silver(spark, tables_dir, ["source_name", "top_keywords"]))
+    return similarity.source_similarity(common.silver(spark, tables_dir, ["source_name", "top_keywords"], silver=silver))
 
 
-def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_clusters(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Topics learned from title and description words, one per article."""
-    s = common.silver(spark, tables_dir, ["url", "published_at", "source_name", "title", "description"])
+    s = common.silver(spark, tables_dir, ["url", "published_at", "source_name", "title", "description"], silver=silver)
     return trends.topic_clusters(s, common.stop_words(spark, tables_dir))
 
 
-def daily_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_volume_forecast(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Two-week daily article forecasts for the twenty largest outlets."""
-    s = common.silver(spark, tables_dir, ["source_name", "published_at"])
+    s = common.silver(spark, tables_dir, ["source_name", "published_at"], silver=silver)
     return trends.volume_forecast(s, FORECAST_START, FORECAST_DAYS)

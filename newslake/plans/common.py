@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslake.functions.sentiment import Lexicon
 from newslake.operators.silver import silver_snapshot
+from newslake.schemas import SILVER_COLUMNS
 from newslake.sources import tables
 
 SENTIMENT_COLUMNS = {"sentiment_score", "sentiment_label"}
@@ -26,10 +27,15 @@ def stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
     return tables.stop_words(spark, tables_dir, lang="pt")
 
 
-def silver(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+def silver(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None, silver: str | None = None) -> DataFrame:
     """Silver as the keyed upsert of all Bronze rows would leave it,
     restricted to ``columns`` so that the scan reads only what they need.
-    Reference lists are loaded only when a requested column uses them."""
+    Reference lists are loaded only when a requested column uses them.
+
+    With ``silver``, the name of a stored Silver table, that table is read and
+    Bronze is left alone. Every report over Silver takes this option."""
+    if silver is not None:
+        return spark.table(silver).select(*(columns or SILVER_COLUMNS))
     wanted = set(columns) if columns is not None else None
     needs_sentiment = wanted is None or bool(SENTIMENT_COLUMNS & wanted)
     needs_keywords = wanted is None or "top_keywords" in wanted

@@ -99,57 +99,59 @@ UNION ALL SELECT 'gold_final_dashboard_view', count(*) FROM ({DASHBOARD_VIEW_SQL
 """
 
 
-def sentiment_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_by_source(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """How many articles of each sentiment every source published, and their mean score."""
     return marts.sentiment_by_source(
-        common.silver(spark, tables_dir, ["source_name", "sentiment_label", "sentiment_score"])
+        common.silver(spark, tables_dir, ["source_name", "sentiment_label", "sentiment_score"], silver=silver)
     )
 
 
-def sentiment_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_by_time(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Article count and mean score per weekday and hour of publication."""
     return marts.sentiment_by_time(
-        common.silver(spark, tables_dir, ["published_day_of_week", "published_hour", "sentiment_score"])
+        common.silver(spark, tables_dir, ["published_day_of_week", "published_hour", "sentiment_score"], silver=silver)
     )
 
 
-def source_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_by_hour(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Article count and mean score per source and hour of publication."""
     return marts.source_by_hour(
-        common.silver(spark, tables_dir, ["source_name", "published_hour", "sentiment_score"])
+        common.silver(spark, tables_dir, ["source_name", "published_hour", "sentiment_score"], silver=silver)
     )
 
 
-def dashboard_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_view(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Every titled Silver article with dashboard column names."""
-    return marts.dashboard_view(common.silver(spark, tables_dir))
+    return marts.dashboard_view(common.silver(spark, tables_dir, silver=silver))
 
 
-def dashboard_top5(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_top5(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The five most recently published dashboard articles, ranked.
 
     Their keys are found without bodies; only the deliveries of those keys are
     then deduped and enriched in full."""
+    if silver is not None:
+        return marts.dashboard_top5(marts.dashboard_view(common.silver(spark, tables_dir, silver=silver)))
     titled = common.silver(spark, tables_dir, ["url", "published_at", "title"]).where(F.col("title").isNotNull())
     order = [F.col("published_at").desc_nulls_last(), F.col("url").asc_nulls_last()]
     newest = titled.orderBy(*order).limit(5).select(F.col("url").alias("__url"), F.col("published_at").alias("__at"))
     same = F.col("url").eqNullSafe(F.col("__url")) & parse_instant("publishedAt").eqNullSafe(F.col("__at"))
     bronze = common.bronze(spark, tables_dir).join(F.broadcast(newest), same, "left_semi")
-    silver = silver_snapshot(bronze, common.lexicon(spark, tables_dir), common.stop_words(spark, tables_dir))
-    return marts.dashboard_top5(marts.dashboard_view(silver))
+    rows = silver_snapshot(bronze, common.lexicon(spark, tables_dir), common.stop_words(spark, tables_dir))
+    return marts.dashboard_top5(marts.dashboard_view(rows))
 
 
-def sentiment_by_time_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_by_time_filled(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The complete weekday-by-hour sentiment grid, empty hours as zero."""
     return marts.sentiment_by_time_filled(
-        common.silver(spark, tables_dir, ["published_day_of_week", "published_hour", "sentiment_score"])
+        common.silver(spark, tables_dir, ["published_day_of_week", "published_hour", "sentiment_score"], silver=silver)
     )
 
 
-def latest_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_by_source(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The five newest articles of every source, for per-outlet panels."""
     return marts.latest_by_source(
-        common.silver(spark, tables_dir, ["source_name", "published_at", "url", "title", "sentiment_label"])
+        common.silver(spark, tables_dir, ["source_name", "published_at", "url", "title", "sentiment_label"], silver=silver)
     )
 
 

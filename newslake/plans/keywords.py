@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslake.operators import keywords
+from newslake.operators import digest, keywords
 from newslake.plans import common
-from newslake.plans.common import silver_reference_sql
+from newslake.plans.common import round4_sql, silver_reference_sql
 from newslake.sources import tables
 
 
@@ -85,43 +85,79 @@ FROM counts ORDER BY articles DESC, word LIMIT 100
 """
 
 
-def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_top_keywords(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The fifty title keywords found in most Silver articles (exact counts)."""
-    return keywords.top_keywords_overall(common.silver(spark, tables_dir, ["top_keywords"]), 50)
+    return keywords.top_keywords_overall(common.silver(spark, tables_dir, ["top_keywords"], silver=silver), 50)
 
 
-def keyword_trends_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_trends_daily(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The ten most frequent title keywords of each publication day."""
-    return keywords.keyword_trends_daily(common.silver(spark, tables_dir, ["published_at", "top_keywords"]))
+    return keywords.keyword_trends_daily(common.silver(spark, tables_dir, ["published_at", "top_keywords"], silver=silver))
 
 
-def keyword_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_spikes(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Keyword-days at three times or more their previous week's daily mean."""
-    return keywords.keyword_spikes(common.silver(spark, tables_dir, ["published_at", "top_keywords"]))
+    return keywords.keyword_spikes(common.silver(spark, tables_dir, ["published_at", "top_keywords"], silver=silver))
 
 
-def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_sentiment(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Mean sentiment and positive share of each frequent title keyword."""
     return keywords.keyword_sentiment(
-        common.silver(spark, tables_dir, ["top_keywords", "sentiment_score", "sentiment_label"])
+        common.silver(spark, tables_dir, ["top_keywords", "sentiment_score", "sentiment_label"], silver=silver)
     )
 
 
-def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_cooccurrence(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Title keyword pairs found together in at least ten articles."""
-    return keywords.keyword_cooccurrence(common.silver(spark, tables_dir, ["top_keywords"]))
+    return keywords.keyword_cooccurrence(common.silver(spark, tables_dir, ["top_keywords"], silver=silver))
 
 
-def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lexicon_coverage(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Per outlet, the share of described articles the lexicon can score."""
     polar = sorted(tables.lexicon(spark, tables_dir).polar)
-    return keywords.lexicon_coverage(common.silver(spark, tables_dir, ["source_name", "description"]), polar)
+    return keywords.lexicon_coverage(common.silver(spark, tables_dir, ["source_name", "description"], silver=silver), polar)
 
 
-def lexicon_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lexicon_gaps(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The hundred most common description words unknown to lexicon and stop words."""
     return keywords.lexicon_gaps(
-        common.silver(spark, tables_dir, ["description"]),
+        common.silver(spark, tables_dir, ["description"], silver=silver),
         tables.lexicon_table(spark, tables_dir),
         tables.read_table(spark, tables_dir, "stop_words"),
     )
+
+
+# Time zone of the daily digest.
+DIGEST_ZONE = "America/Sao_Paulo"
+
+DAILY_DIGEST_SQL = silver_reference_sql(["source_name", "published_at", "sentiment_score", "title"]) + f""",
+local AS (
+  SELECT row_number() OVER () AS id, CAST(clock AS DATE) AS local_date, CAST(hour(clock) AS INTEGER) AS h, source_name,
+    sentiment_score, regexp_extract_all(lower(nfc_normalize(title)), '[\\p{{L}}\\p{{N}}_]+') AS w
+  FROM (SELECT *, timezone('{DIGEST_ZONE}', timezone('UTC', published_at)) AS clock FROM silver WHERE published_at IS NOT NULL)
+),
+words AS (SELECT id, local_date, unnest(w) AS word, unnest(range(1, len(w) + 1)) AS pos FROM local),
+counted AS (
+  SELECT id, local_date, word, count(*) AS c, min(pos) AS p FROM words
+  WHERE regexp_full_match(word, '\\p{{L}}{{3,}}') AND word NOT IN (SELECT word FROM stop_words WHERE lang = 'pt' AND word IS NOT NULL)
+  GROUP BY ALL
+),
+kept AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY id ORDER BY c DESC, p) <= 5),
+daily AS (
+  SELECT local_date, word, count(*) AS n FROM kept GROUP BY local_date, word
+  QUALIFY row_number() OVER (PARTITION BY local_date ORDER BY count(*) DESC, word) <= 10
+),
+hours AS (
+  SELECT local_date, h FROM local GROUP BY local_date, h QUALIFY row_number() OVER (PARTITION BY local_date ORDER BY count(*) DESC, h) = 1
+)
+SELECT l.local_date, count(*) AS articles, count(DISTINCT l.source_name) AS sources,
+  {round4_sql("avg(CAST(l.sentiment_score AS DOUBLE))")} AS mean_score, any_value(hours.h) AS busiest_hour,
+  coalesce((SELECT list(word ORDER BY n DESC, word) FROM daily d WHERE d.local_date = l.local_date), []::VARCHAR[]) AS trending
+FROM local l JOIN hours USING (local_date) GROUP BY l.local_date
+"""
+
+
+def daily_digest(spark: SparkSession, tables_dir: str, silver: str | None = None, zone: str = DIGEST_ZONE) -> DataFrame:
+    """Volume, mood, busiest hour and trending title words of each local day."""
+    rows = common.silver(spark, tables_dir, ["source_name", "published_at", "sentiment_score", "title"], silver=silver)
+    return digest.daily_digest(rows, common.stop_words(spark, tables_dir), zone)

@@ -34,15 +34,17 @@ def editor_label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.label_consensus(editor_labels(spark, tables_dir))
 
 
-def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_label_agreement(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Confusion matrix of editor labels against lexicon labels."""
     return labels.label_agreement(
-        common.silver(spark, tables_dir, ["url", "sentiment_label"]), editor_labels(spark, tables_dir)
+        common.silver(spark, tables_dir, ["url", "sentiment_label"], silver=silver), editor_labels(spark, tables_dir)
     )
 
 
-def sentiment_model(spark: SparkSession, tables_dir: str, training_labels: DataFrame | None = None) -> DataFrame:
+def sentiment_model(
+    spark: SparkSession, tables_dir: str, training_labels: DataFrame | None = None, silver: str | None = None,
+) -> DataFrame:
     """Learn a classifier from editor labels (all of them unless
     ``training_labels`` is given) and label every described Silver article."""
     lab = training_labels if training_labels is not None else editor_labels(spark, tables_dir)
-    return labels.sentiment_model(common.silver(spark, tables_dir, MODEL_COLUMNS), lab)
+    return labels.sentiment_model(common.silver(spark, tables_dir, MODEL_COLUMNS, silver=silver), lab)

@@ -111,52 +111,52 @@ HAVING count(DISTINCT url) >= 2 AND count(DISTINCT source_name) >= 2
 """
 
 
-def sentiment_daily_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_daily_by_source(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Daily articles and sentiment per outlet with seven-day rolling figures."""
     return outlets.sentiment_daily_by_source(
-        common.silver(spark, tables_dir, ["source_name", "published_at", "sentiment_score"])
+        common.silver(spark, tables_dir, ["source_name", "published_at", "sentiment_score"], silver=silver)
     )
 
 
-def sentiment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_anomalies(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Outlet-days whose sentiment departs from the previous 28 days."""
     return outlets.sentiment_anomalies(
-        common.silver(spark, tables_dir, ["source_name", "published_at", "sentiment_score"])
+        common.silver(spark, tables_dir, ["source_name", "published_at", "sentiment_score"], silver=silver)
     )
 
 
-def top_sources_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_sources_per_hour(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """The three outlets publishing most in each hour of the day."""
-    return outlets.top_sources_per_hour(common.silver(spark, tables_dir, ["source_name", "published_hour"]))
+    return outlets.top_sources_per_hour(common.silver(spark, tables_dir, ["source_name", "published_hour"], silver=silver))
 
 
-def article_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def article_fact(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Star-schema fact table keyed to the outlet registry, date and hour."""
     cols = ["url", "source_name", "published_at", "published_hour", "sentiment_label", "sentiment_score",
             "char_count", "latency_seconds"]
     return outlets.article_fact(
-        common.silver(spark, tables_dir, cols), tables.read_table(spark, tables_dir, "news_sources")
+        common.silver(spark, tables_dir, cols, silver=silver), tables.read_table(spark, tables_dir, "news_sources")
     )
 
 
-def sentiment_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sentiment_by_category(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Articles and mean sentiment per outlet category and label."""
     return outlets.sentiment_by_category(
-        common.silver(spark, tables_dir, ["source_name", "sentiment_label", "sentiment_score"]),
+        common.silver(spark, tables_dir, ["source_name", "sentiment_label", "sentiment_score"], silver=silver),
         tables.read_table(spark, tables_dir, "news_sources"),
     )
 
 
-def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_activity(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Articles and publication span per author and outlet."""
-    return outlets.author_activity(common.silver(spark, tables_dir, ["source_name", "author", "published_at"]))
+    return outlets.author_activity(common.silver(spark, tables_dir, ["source_name", "author", "published_at"], silver=silver))
 
 
-def publication_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publication_bursts(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Runs of an outlet's articles under thirty minutes apart."""
-    return outlets.publication_bursts(common.silver(spark, tables_dir, ["source_name", "published_at"]))
+    return outlets.publication_bursts(common.silver(spark, tables_dir, ["source_name", "published_at"], silver=silver))
 
 
-def syndicated_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def syndicated_copies(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Headlines published under several urls by several outlets."""
-    return outlets.syndicated_copies(common.silver(spark, tables_dir, ["url", "title", "source_name"]))
+    return outlets.syndicated_copies(common.silver(spark, tables_dir, ["url", "title", "source_name"], silver=silver))

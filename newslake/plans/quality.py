@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import clean_headline
 from newslake.functions.times import parse_instant, utc_date
-from newslake.operators import quality
+from newslake.operators import history, quality
 from newslake.operators.silver import silver_snapshot
 from newslake.plans import common
 from newslake.plans.common import PUBLISHED_AT_SQL, silver_reference_sql
@@ -211,6 +211,29 @@ def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.redelivery_changes(common.bronze(spark, tables_dir))
 
 
+DAILY_COUNT_COMPLETENESS_SQL = f"""
+WITH k AS (
+  SELECT CAST((pa AT TIME ZONE 'UTC') AS DATE) AS pub_date, CAST((min(ingestion_tms) AT TIME ZONE 'UTC') AS DATE) AS known
+  FROM (SELECT url, ({PUBLISHED_AT_SQL}) AS pa, ingestion_tms FROM raw_articles)
+  WHERE url IS NOT NULL AND pa IS NOT NULL GROUP BY url, pa
+)
+SELECT pub_date, count(*) AS articles, count(*) FILTER (known <= pub_date) AS known_same_day,
+  count(*) FILTER (known <= pub_date + 1) AS known_next_day, count(*) FILTER (known <= pub_date + 7) AS known_within_week,
+  max(known) AS final_on
+FROM k GROUP BY pub_date
+"""
+
+
+def article_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each article, with the period in which it was current."""
+    return history.article_history(common.bronze(spark, tables_dir))
+
+
+def daily_count_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each day's article count settles as late deliveries arrive."""
+    return history.count_completeness(common.bronze(spark, tables_dir))
+
+
 def batch_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, sources, malformed rows and keys of each Bronze micro-batch."""
     return quality.batch_ingest_stats(common.bronze(spark, tables_dir))
@@ -258,25 +281,25 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.withColumn("clean_title", clean_headline(F.col("title")))
 
 
-def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """About one Silver article in 256, chosen by the SHA-256 of its url.
 
     The choice depends only on the url, so it is the same on every run and
     for any partitioning, and needs no shuffle.
     """
     cols = ["url", "published_at", "source_name", "title", "sentiment_label"]
-    s = common.silver(spark, tables_dir, cols)
+    s = common.silver(spark, tables_dir, cols, silver=silver)
     return s.where(F.col("url").isNotNull() & F.sha2(F.col("url"), 256).startswith("00")).select(*cols)
 
 
-def latency_stats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latency_stats_by_source(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Exact count, min, max, mean and median latency per source.
 
     The exact median keeps one counter per distinct latency value of a
     group, which is bounded by the range of whole seconds a latency spans,
     not by the number of articles.
     """
-    s = common.silver(spark, tables_dir, ["source_name", "latency_seconds"])
+    s = common.silver(spark, tables_dir, ["source_name", "latency_seconds"], silver=silver)
     lat = F.col("latency_seconds")
     return (
         s.where(lat.isNotNull())
@@ -301,7 +324,7 @@ GROUP BY source_name, CAST(published_at AS DATE)
 """
 
 
-def source_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_latency_daily(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Per outlet and UTC publication day: articles and the exact median and
     90th percentile of ingestion latency (linear interpolation), to watch
     each outlet's delivery delay over time.
@@ -310,7 +333,7 @@ def source_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     group is one outlet-day, so the counters are bounded by that day's
     distinct latencies.
     """
-    s = common.silver(spark, tables_dir, ["source_name", "published_at", "latency_seconds"])
+    s = common.silver(spark, tables_dir, ["source_name", "published_at", "latency_seconds"], silver=silver)
     lat = F.col("latency_seconds")
     return (
         s.where(F.col("source_name").isNotNull() & F.col("published_at").isNotNull() & lat.isNotNull())
@@ -323,10 +346,10 @@ def source_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latency_quantiles_approx(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Approximate 50th, 90th and 99th latency percentiles per source, from a
     fixed-size quantile sketch per group."""
-    s = common.silver(spark, tables_dir, ["source_name", "latency_seconds"])
+    s = common.silver(spark, tables_dir, ["source_name", "latency_seconds"], silver=silver)
     lat = F.col("latency_seconds")
     q = F.percentile_approx(lat, LATENCY_QUANTILES, QUANTILE_ACCURACY)
     return (

@@ -125,9 +125,11 @@ def search_articles(
     )
 
 
-def newest_matches(spark: SparkSession, tables_dir: str, term: str = NEWEST_TERM, n: int = NEWEST_COUNT) -> DataFrame:
+def newest_matches(
+    spark: SparkSession, tables_dir: str, term: str = NEWEST_TERM, n: int = NEWEST_COUNT, silver: str | None = None,
+) -> DataFrame:
     """The ``n`` newest Silver articles whose title or description holds ``term``."""
-    s = common.silver(spark, tables_dir, ["url", "published_at", "title", "description", "source_name"])
+    s = common.silver(spark, tables_dir, ["url", "published_at", "title", "description", "source_name"], silver=silver)
     order = [F.col("published_at").desc(), F.col("url").asc()]
     top = (
         s.where(

@@ -25,6 +25,11 @@ BRONZE = T.StructType(ARTICLE.fields + [T.StructField("ingestion_tms", T.Timesta
 
 BRONZE_COLUMNS = [f.name for f in BRONZE.fields]
 
+# What ingestion reads of a saved search response.
+SEARCH_RESPONSE = T.StructType(
+    [T.StructField("requested_at", T.TimestampType()), T.StructField("articles", T.ArrayType(ARTICLE))]
+)
+
 # Silver: one row per article key (plus every keyless delivery), enriched.
 SILVER = T.StructType(
     [

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newslake.schemas import ARTICLE_FIELDS
+
+
 def result_elements(responses: DataFrame, *extra: str) -> DataFrame:
     """Every element of every non-empty ``articles`` array of a non-error
     response, as ``response_id, position, a`` plus ``extra`` response columns."""
@@ -36,6 +39,16 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def response_deliveries(responses: DataFrame) -> DataFrame:
+    """Every element of every ``articles`` array as a Bronze row: a delivery
+    stamped with the time of the request."""
+    a = F.col("a")
+    fields = [a[name].alias(name) for name in ARTICLE_FIELDS if name != "source"]
+    source = F.when(a["source"].isNotNull(), F.struct(a["source"]["name"].alias("name"))).alias("source")
+    found = responses.select(F.explode("articles").alias("a"), F.col("requested_at").alias("ingestion_tms"))
+    return found.select(source, *fields, "ingestion_tms")
+
+
 def article_json(article: str = "a") -> Column:
     """The article as one JSON object with every key present (NULL as null)."""
     a = F.col(article)

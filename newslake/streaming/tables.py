@@ -9,8 +9,10 @@ a complete version and never a missing table.
 ``SilverTable`` is the keyed article table. It is partitioned by the UTC
 publication date and a hash bucket of the url, both functions of the key, so
 a key never changes partition and an upsert only rewrites the partitions a
-batch touches. A hidden ``_ingested`` stamp lets the newest delivery win
-whatever order batches arrive in.
+batch touches. A hidden ``_ingested`` stamp lets the newest delivery of a feed
+win whatever order batches arrive in; ``_feed`` names the feed.
+
+``NamedTable`` is a versioned table that SQL reads by its name.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from newslake.sources import storage
 
 KEY = ["url", "published_at"]
 INGESTED = "_ingested"
+FEED = "_feed"
 PUB_DATE = "pub_date"
 BUCKET = "key_bucket"
 # Who wrote a folder: the merge of keyed rows, or the batch that added keyless ones.
@@ -46,6 +49,7 @@ SILVER_STORAGE = T.StructType(
     SILVER.fields
     + [
         T.StructField(INGESTED, T.TimestampType()),
+        T.StructField(FEED, T.StringType()),
         T.StructField(PUB_DATE, T.DateType()),
         T.StructField(BUCKET, T.IntegerType()),
         T.StructField(ADDED_BY, T.StringType()),
@@ -92,6 +96,34 @@ class VersionedTable:
         return current is not None and current.startswith(f"{version}-")
 
 
+class NamedTable(VersionedTable):
+    """A versioned table with a name in the catalog.
+
+    Each version replaces the one before as a whole: the name moves to the new
+    folder, while queries that have started keep reading the old one. A name
+    that belongs to a table whose files the catalog manages is refused."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str):
+        super().__init__(spark, path)
+        self.name = name
+
+    def publish(self, df: DataFrame, version: str | None = None) -> int:
+        catalog = self.spark.catalog
+        exists = catalog.tableExists(self.name)
+        if exists and catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not a published table")
+        rows = super().publish(df, version or "v")
+        folder = f"{self.path}/{self.current_version()}"
+        if exists and self.spark.table(self.name).schema == self.read().schema:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        else:
+            # Only the name goes; the files of an external table stay.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            catalog.createTable(self.name, folder, "parquet")
+        catalog.refreshTable(self.name)
+        return rows
+
+
 class StagedTable:
     """A partitioned Parquet table that changes in batches, each applied once.
 
@@ -231,26 +263,40 @@ class SilverTable(StagedTable):
         """The fifteen Silver columns."""
         return self.read_storage().select(*SILVER_COLUMNS)
 
-    def with_storage_columns(self, enriched: DataFrame, batch_id: int | str) -> DataFrame:
+    def publish_view(self, name: str) -> None:
+        """Let SQL read the fifteen columns as ``name``. The view always shows
+        the stored rows of the moment; only one made while the table is empty
+        has to be made again."""
+        if storage.list_dirs(self.data):
+            source = f"SELECT {', '.join(SILVER_COLUMNS)} FROM parquet.`{self.data}`"
+        else:
+            source = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SILVER.fields) + " WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {source}")
+
+    def with_storage_columns(self, enriched: DataFrame, batch_id: int | str, feed: str = "bronze") -> DataFrame:
         """Silver rows (with ``ingestion_tms``) in storage layout."""
         keyed = has_key(KEY)
         return enriched.select(
             *SILVER_COLUMNS,
             F.col("ingestion_tms").alias(INGESTED),
+            F.lit(feed).alias(FEED),
             F.when(keyed, utc_date(F.col("published_at"))).alias(PUB_DATE),
             F.when(keyed, F.pmod(F.xxhash64("url"), F.lit(self.key_buckets))).cast("int").alias(BUCKET),
             F.when(keyed, F.lit(MERGED)).otherwise(F.lit(f"batch-{batch_id}")).alias(ADDED_BY),
         )
 
-    def _merged(self, batch: DataFrame) -> DataFrame:
+    def _merged(self, batch: DataFrame, feed: str) -> DataFrame:
         """The batch's keyed rows merged with the folders they touch, and its
-        keyless rows. The list of folders is bounded by days times buckets."""
+        keyless rows. The list of folders is bounded by days times buckets.
+        Stored rows of another feed are older than any row of the batch."""
         keyed = batch.where(F.col(ADDED_BY) == MERGED)
         touched = [
             f"{day_folder(PUB_DATE, r[PUB_DATE])}/{BUCKET}={r[BUCKET]}/{ADDED_BY}={MERGED}"
             for r in keyed.select(PUB_DATE, BUCKET).distinct().collect()
         ]
-        latest = latest_per_key(self.read_folders(touched).unionByName(keyed), KEY, INGESTED)
+        comparable = F.coalesce(F.col(FEED), F.lit("bronze")) == feed
+        rows = self.read_folders(touched).unionByName(keyed).withColumn("__order", F.struct(comparable, INGESTED))
+        latest = latest_per_key(rows, KEY, "__order").drop("__order")
         return latest.unionByName(batch.where(F.col(ADDED_BY) != MERGED))
 
     def upsert(
@@ -258,15 +304,19 @@ class SilverTable(StagedTable):
         enriched_batch: DataFrame,
         batch_id: int | str,
         on_change: Callable[[DataFrame, DataFrame, str], None] | None = None,
+        feed: str = "bronze",
     ) -> bool:
         """Merge one batch of enriched rows (with ``ingestion_tms``) by key.
 
         A key present in both keeps the newer delivery, whole, NULLs included;
-        keyless rows are inserted. Only touched partitions are rewritten, and
-        a batch id is applied once (see ``StagedTable.apply``).
+        keyless rows are inserted. Stamps of different feeds don't compare: a
+        batch replaces what another ``feed`` stored. Only touched partitions
+        are rewritten, and a batch id is applied once (see
+        ``StagedTable.apply``).
         """
         self.create_if_missing()
-        return self.apply(batch_id, self.with_storage_columns(enriched_batch, batch_id), self._merged, on_change)
+        rows = self.with_storage_columns(enriched_batch, batch_id, feed)
+        return self.apply(batch_id, rows, lambda batch: self._merged(batch, feed), on_change)
 
 
 class DailyKeyedTable(StagedTable):

@@ -26,6 +26,8 @@ CASES = [
     ("review_sample", quality.review_sample, quality.REVIEW_SAMPLE_SQL),
     ("latency_stats_by_source", quality.latency_stats_by_source, quality.LATENCY_STATS_BY_SOURCE_SQL),
     ("source_latency_daily", quality.source_latency_daily, quality.SOURCE_LATENCY_DAILY_SQL),
+    ("daily_count_completeness", quality.daily_count_completeness, quality.DAILY_COUNT_COMPLETENESS_SQL),
+    ("daily_digest", keywords.daily_digest, keywords.DAILY_DIGEST_SQL),
     ("editor_label_consensus", labels.editor_label_consensus, labels.EDITOR_LABEL_CONSENSUS_SQL),
     ("search_response_health", search.search_response_health, search.SEARCH_RESPONSE_HEALTH_SQL),
     ("flatten_source", silver.flatten_source, silver.FLATTEN_SOURCE_SQL),
