@@ -84,7 +84,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_epochs: float
         F.min("draw").alias("first_draw"),
     )
     last = {r["s"]: r["first_draw"] - 1 if r["last_draw"] is None else r["last_draw"] for r in last.collect()}
-    plan = [(*p, last.get(p[0])) for p in plan]
+    # Whole repetitions alone leave nothing to draw, not even documents without words.
+    plan = [(*p, last.get(p[0]) if p[4] > 0 else None) for p in plan]
     sources = F.broadcast(spark.createDataFrame(plan, "s string, source_size long, target double, whole int, rest double, last_draw long"))
 
     size = F.size(words(F.col("text"))).cast("long")

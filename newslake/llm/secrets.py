@@ -7,6 +7,7 @@ are counted in code points from 0, the end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,36 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
 # Strings that may be secrets of no known kind.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 
 # Documents whose strings train the character models.
 SAMPLE_DOCS = 20_000
 # Mean log-likelihood ratio of a character, in nats, above which a string is random.
 THRESHOLD = 0.7
+# Matches that are placed together.
+BLOCK = 256
 # Codes of ASCII characters.
 CHARS = 128
 
 
+def _before(items: Column, value: Callable[[Column], Column], add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes of the values before each item, from 0. Works in
+    blocks, so that no list as long as ``items`` is copied at each of them."""
+    block = lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK))
+    numbers = F.sequence(F.lit(0), F.greatest(F.ceil(F.size(items) / BLOCK).cast("int") - 1, F.lit(0)))
+    totals = F.transform(numbers, lambda k: F.aggregate(block(k), F.lit(0), lambda acc, x: add(acc, value(x))))
+
+    def listed(values: Column, start: Column, of: Callable[[Column], Column], entry: Callable[[Column, Column], Column], kind: str) -> Column:
+        def step(acc: Column, x: Column) -> Column:
+            return F.struct(add(acc["sum"], of(x)).alias("sum"), F.concat(acc["out"], F.array(entry(acc["sum"], x))).alias("out"))
+
+        return F.aggregate(values, F.struct(start.alias("sum"), F.array().cast(kind).alias("out")), step, lambda acc: acc["out"])
+
+    starts = listed(totals, F.lit(0), lambda x: x, lambda total, x: total, "array<int>")
+    return F.transform(F.array(starts), lambda at: F.flatten(F.transform(numbers, lambda k: listed(
+        F.transform(block(k), value), F.get(at, k), lambda x: x, lambda total, x: total, "array<int>"))))[0]
+
+
 def located(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches as ``(from, to, hit)``.
 
@@ -39,15 +60,14 @@ def located(text: Column, pattern: str) -> Column:
     def places(parts: Column) -> Column:
         pairs = F.arrays_zip(parts.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
         pairs = F.filter(pairs, lambda p: p["hit"].isNotNull())
+        length = lambda p: F.length(p["gap"]) + F.length(p["hit"])
 
-        def step(acc: Column, p: Column) -> Column:
-            at = acc["to"] + F.length(p["gap"])
-            end = at + F.length(p["hit"])
-            return F.struct(end.alias("to"), F.concat(acc["found"], F.array(F.struct(at.alias("from"), end.alias("to"), p["hit"].alias("hit")))).alias("found"))
+        def place(p: Column, before: Column) -> Column:
+            at = before + F.length(p["gap"])
+            return F.struct(at.alias("from"), (at + F.length(p["hit"])).alias("to"), p["hit"].alias("hit"))
 
-        none = F.array().cast("array<struct<from:int,to:int,hit:string>>")
-        found = F.aggregate(pairs, F.struct(F.lit(0).alias("to"), none.alias("found")), step, lambda acc: acc["found"])
-        return F.when(F.size(parts) > 1, found).otherwise(none)
+        found = F.transform(F.array(pairs), lambda p: F.zip_with(p, _before(p, length, lambda a, b: a + b), place))[0]
+        return F.when(F.size(parts) > 1, found).otherwise(F.array().cast("array<struct<from:int,to:int,hit:string>>"))
 
     return F.transform(F.array(F.split(text, pattern)), places)[0]
 
@@ -70,7 +90,7 @@ def _pairs(value: Column) -> Column:
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """``value, secret``: the values that the fixed patterns find (true) and
-    the words of eight letters or more without a digit (false), in the
+    the words of eight letters or more and the numbers (false), in the
     documents whose hashes fall in the share that ``sample_docs`` is."""
     share = min(1.0, sample_docs / max(1, docs.count()))
     text = F.coalesce("text", F.lit(""))
@@ -79,8 +99,10 @@ def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFra
         F.transform(_assigned(F.col("text")), lambda s: F.regexp_extract(s["hit"], ASSIGN, 2)),
         F.transform(located(F.col("text"), ACCESS), lambda s: s["hit"]), F.transform(located(F.col("text"), HEX), lambda s: s["hit"]))
     secret = chosen.select(F.explode(values).alias("value"), F.lit(True).alias("secret"))
+    # Headlines write ordinary words in upper case.
     plain = chosen.select(F.explode(words(F.col("text"))).alias("value"), F.lit(False).alias("secret"))
-    return secret.unionByName(plain.where(F.col("value").rlike(r"^[A-Za-z_/+=-]{8,}$")))
+    plain = plain.select(F.explode(F.array("value", F.upper("value"))).alias("value"), "secret")
+    return secret.unionByName(plain.where(F.col("value").rlike(r"^([A-Za-z_/+=-]{8,}|[0-9]{4,})$")))
 
 
 def character_weights(samples: DataFrame) -> list[float]:
@@ -111,7 +133,7 @@ def with_secrets(docs: DataFrame, weights: list[float], threshold: float = THRES
     in column ``into`` (one of that name is replaced), by start and then kind.
 
     Kinds 0 to 2 are the fixed patterns, each without overlaps; kind 3 are
-    other strings of 20 characters or more whose mean log-likelihood ratio is
+    other strings of 16 characters or more whose mean log-likelihood ratio is
     above ``threshold`` and that touch no span of the fixed kinds. NULL and
     empty texts have none.
     """
@@ -125,7 +147,7 @@ def with_secrets(docs: DataFrame, weights: list[float], threshold: float = THRES
 
     def all_spans(base: Column) -> Column:
         free = lambda s: ~F.exists(base, lambda b: (b["from"] < s["to"]) & (s["from"] < b["to"]))
-        other = F.filter(located(text, CANDIDATE), lambda s: s["hit"].rlike("[0-9]") & free(s) & (ratio(s["hit"]) > threshold))
+        other = F.filter(located(text, CANDIDATE), lambda s: (ratio(s["hit"]) > threshold) & free(s))
         return F.array_sort(F.concat(base, _of_kind(other, "random")))
 
     return docs.withColumn(into, F.transform(F.array(known), all_spans)[0])
@@ -139,11 +161,24 @@ def joined(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every stretch that spans cover replaced by ``mask``."""
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["from"] >= acc["to"]
-        gap = F.substring(text, acc["to"] + 1, s["from"] - acc["to"])
-        return F.struct(F.greatest(acc["to"], s["to"]).alias("to"), F.when(fresh, F.concat(acc["parts"], F.array(gap))).otherwise(acc["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("to"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda acc: F.array_join(F.concat(acc["parts"], F.array(F.substring(text, acc["to"] + 1, F.length(text)))), mask)
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def cut(spans: Column) -> Column:
+        """The text from one block's first gap on is cut out once, as finding a
+        place takes longer the further back it lies."""
+        covered = _before(spans, lambda s: s["to"], F.greatest)
+        fresh = F.filter(F.zip_with(spans, covered, lambda s, to: F.struct(to.alias("to"), s["from"].alias("from"))), lambda g: g["from"] >= g["to"])
+        return F.transform(F.array(fresh), pieces)[0]
+
+    def pieces(gaps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.ceil(F.size(gaps) / BLOCK).cast("int") - 1)
+
+        def joined_block(k: Column) -> Column:
+            block = F.slice(gaps, k * BLOCK + 1, F.lit(BLOCK))
+            start, end = F.get(block, F.lit(0))["to"], F.element_at(block, -1)["from"]
+            return F.transform(F.array(F.substring(text, start + 1, end - start)), lambda part: F.array_join(
+                F.transform(block, lambda g: F.concat(F.substring(part, g["to"] - start + 1, g["from"] - g["to"]), F.lit(mask))), ""))[0]
+
+        return F.array_join(F.transform(numbers, joined_block), "")
+
+    end = F.array_max(F.transform(spans, lambda s: s["to"]))
+    rest = F.substring(text, end + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.transform(F.array(spans), cut)[0], rest)).otherwise(text)
