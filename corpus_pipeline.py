@@ -32,11 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets in texts by a mask and bring ``n_chars`` up to date."""
+    """Replace secrets in texts by a mask and, where there is a column
+    ``n_chars``, bring it up to date."""
     found = secrets.with_secrets(docs, secrets.character_weights(secrets.labelled_strings(docs)), into="__secrets")
     masked = found.withColumn("text", secrets.masked(F.col("text"), F.col("__secrets")))
-    n_chars = F.when(F.size("__secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("__secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
