@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 from newslake.llm.text import WordCodes, mixed, shingles, words
 from newslake.workspace import ensure_checkpoint_dir
 
+# Chance that two passages just at the threshold never meet.
+MISS = 1e-3
 # Pairs of passages that one task compares.
-PAIRS = 20_000
+PAIRS = 2_000
 # Texts of a block in a large group.
 BLOCK = 1024
 
@@ -26,26 +30,25 @@ def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     return best(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def unbroken(least: int, width: int, percent: int) -> int:
-    """Shingles in a row that two similar passages of ``least`` or more have in
-    common at least. A changed, added or missing word between two common runs
-    costs ``2 * width - 1`` shingles of both, and only so many may differ."""
-    fewest = -(-2 * least * percent // (100 + percent))
-    return min(-(-n // (1 + n * (100 - percent) // (percent * (2 * width - 1)))) for n in range(fewest, 20 * least))
-
+def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``from, at, to`` of every compact window: all runs between ``from`` and
+    ``to`` that hold ``at`` have their smallest value there, and some run has
+    ``width`` values or more (or all, if there are fewer).
 
-def landmarks(grams: np.ndarray, width: int, common: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and places of chosen runs of words. Texts with ``common`` shingles
-    in a row in common choose a run there that is the same in both: the one
-    with the smallest code."""
-    length = max(1, common * 2 // 5)
-    codes, n = np.zeros(len(grams) - length + 1, np.uint64), len(grams) - length + 1
-    for i in (*range(0, length - 1, width), length - 1):
-        codes = mixed(codes + grams[i : i + n])
-    reach = common - length + 1
-    edge = np.zeros(reach - 1, np.uint64)
-    at = np.flatnonzero(codes == _slide(np.concatenate([edge, _slide(codes, reach, True), edge]), reach, False))
-    return codes[at], at
+    These are the large subtrees of the Cartesian tree over the values. Their
+    roots are the minima of runs of ``width`` values, about two in ``width``
+    places, so only those go through the tree's stack."""
+    width = min(width, len(values))
+    edge = np.zeros(width - 1, np.uint64)
+    at = np.flatnonzero(values == _slide(np.concatenate([edge, _slide(values, width, True), edge]), width, False))
+    heights, places, stack = values[at].tolist(), at.tolist(), []
+    starts, ends = [0] * len(at), [len(values) - 1] * len(at)
+    for i, height in enumerate(heights):
+        while stack and heights[stack[-1]] > height:
+            ends[stack.pop()] = places[i] - 1
+        starts[i] = places[stack[-1]] + 1 if stack else 0
+        stack.append(i)
+    return np.array(starts, np.int64), at, np.array(ends, np.int64)
 
 
 def longest_match(found: np.ndarray, percent: int) -> tuple[int, int]:
@@ -74,10 +77,28 @@ def _cut(a: np.ndarray, b: np.ndarray) -> int:
     return int(at[ends[np.lexsort((gaps, jumps))[-1]]])
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> list[tuple[int, int]]:
+def _held(a: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of ``a`` are among the sorted ``values``."""
+    return values[np.minimum(np.searchsorted(values, a), len(values) - 1)] == a
+
+
+def _may_hold(found: np.ndarray, least: int, percent: int) -> bool:
+    """Whether some run of ``least`` places has as many found as any passage
+    that is ``percent`` similar has in its best run of that length."""
+    total = np.concatenate([[0], np.cumsum(found)])
+    return len(found) >= least and 100 * int((total[least:] - total[:-least]).max()) >= percent * least
+
+
+def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int, values: np.ndarray | None = None) -> list[tuple[int, int]]:
     """``(from, to)`` of every passage of ``a`` that is ``percent`` similar to
-    one of ``b``. A run that isn't similar as a whole is parted and searched on."""
-    found, free, left = [], np.isin(a, b), [(0, len(a))]
+    one of ``b``. A run that isn't similar as a whole is parted and searched
+    on. ``values`` are those of ``b`` in order, if known."""
+    if len(a) < least or len(b) < least:
+        return []
+    free = _held(a, np.unique(b) if values is None else values)
+    if not _may_hold(free, least, percent):
+        return []
+    found, left = [], [(0, len(a))]
     while left:
         start, end = left.pop()
         if end - start < least:
@@ -85,7 +106,7 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int) -> l
         i, j = (start + x for x in longest_match(free[start:end], percent))
         if j - i < least:
             continue
-        k, m = longest_match(np.isin(b, a[i:j]), percent)
+        k, m = longest_match(_held(b, np.unique(a[i:j])), percent)
         both = len(np.intersect1d(a[i:j], b[k:m]))
         if m - k >= least and 100 * both >= percent * len(np.union1d(a[i:j], b[k:m])):
             found.append((i, j))
@@ -111,8 +132,8 @@ class Stretches:
 
     def __init__(self, marks: list[int], grams: list[np.ndarray], least: int, percent: int):
         self.marks, self.grams, self.least, self.percent = np.array(marks), grams, least, percent
-        sets = [np.unique(g) for g in grams]
-        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        self.sets = [np.unique(g) for g in grams]
+        values, owners = np.concatenate(self.sets), np.repeat(np.arange(len(grams)), [len(x) for x in self.sets])
         order = np.argsort(values, kind="stable")
         self.values, self.owners = values[order], owners[order]
 
@@ -127,7 +148,7 @@ class Stretches:
         enough = same * (100 + self.percent) >= 2 * self.percent * self.least
         able = np.flatnonzero(enough & (self.marks != mark))
         for i in able[np.argsort(-same[able], kind="stable")]:
-            here = shared_passages(grams, self.grams[i], self.least, self.percent)
+            here = shared_passages(grams, self.grams[i], self.least, self.percent, self.sets[i])
             met = np.any([(j <= places) & (places < k) for j, k in here], axis=0) if here else np.zeros(len(places), bool)
             if met.any():
                 out.append((int(i), here, shared_passages(self.grams[i], grams, self.least, self.percent)))
@@ -149,14 +170,17 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
     that only one text repeats is not reported. Shorter, empty and NULL texts
     and an empty table give no rows.
 
-    Similar passages have so many words in a row in common that both choose
-    the same landmark there. The texts with one landmark are a group. Each is
-    compared with the one before it; where a text has found no partner around
-    a landmark, it is compared with all others of the group, in blocks.
+    For each of several hash functions, compact windows group all runs of
+    shingles that share their minimum. Two similar passages agree under each
+    function with a chance of their similarity; at the threshold all miss with
+    a chance of 0.03 %, and exact copies never do. Texts with windows of one
+    minimum are a group. Each is compared with the one before it where they
+    agree more than once; where a text has found no partner around a minimum,
+    it is compared with all others of the group, in blocks.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     least = passage - width + 1
-    common = unbroken(least, width, percent)
+    seeds = mixed(np.arange(1, 1 + math.ceil(math.log(MISS) / math.log(1 - percent / 100)), dtype=np.uint64))
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("mark"), F.size(words(text)).alias("n_words"))
     docs = docs.where(F.col("n_words") >= passage)
@@ -168,7 +192,10 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
         for batch in batches:
             keys, marks, sizes, places = [], [], [], []
             for mark, body in zip(batch["mark"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                values, at = landmarks(shingles(codes.of(body.lower().split()), width), width, common)
+                grams = shingles(codes.of(body.lower().split()), width)
+                hashed = [mixed(grams ^ seed) for seed in seeds]
+                at = [compact_windows(values, least)[1] for values in hashed]
+                values, at = np.concatenate([v[i] for v, i in zip(hashed, at, strict=True)]), np.concatenate(at)
                 order = np.argsort(values, kind="stable")
                 values, count = np.unique(values, return_counts=True)
                 keys.append(values.view(np.int64))
@@ -188,8 +215,9 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
     met = met.where("b is not null or after is not null").drop("after").checkpoint()
 
     pairs = met.where("b is not null").groupBy("mark", F.col("b.mark").alias("b_mark")).agg(
-        F.min(F.array_min("places")).alias("lo"), F.max(F.array_max("places")).alias("hi"), F.min("b.lo").alias("b_lo"), F.max("b.hi").alias("b_hi"))
-    pairs = pairs.withColumn("pair", F.xxhash64("mark", "b_mark")).checkpoint()
+        F.min(F.array_min("places")).alias("lo"), F.max(F.array_max("places")).alias("hi"), F.min("b.lo").alias("b_lo"), F.max("b.hi").alias("b_hi"), F.count("*").alias("keys"))
+    # One key in common is often a phrase; such pairs are left to the search of the group.
+    pairs = pairs.where("keys > 1").drop("keys").withColumn("pair", F.xxhash64("mark", "b_mark")).checkpoint()
     buckets = 1 + pairs.count() // PAIRS
 
     def sent(asked: DataFrame) -> DataFrame:
@@ -255,11 +283,11 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
 
     spans = _merged(found_by(side(0, "mark", "lo", "hi").unionByName(side(1, "b_mark", "b_lo", "b_hi")), compare, buckets, False)).drop("part").checkpoint()
 
-    # Places without a partner yet, in groups where more than the neighbour is left to compare.
+    # Places without a partner yet, in groups with anyone to compare them with.
     known = spans.groupBy("mark").agg(F.collect_list(F.struct("start", "end")).alias("known"))
     alone = F.filter("places", lambda p: ~F.exists(F.coalesce("known", F.array()), lambda s: (s["start"] <= p) & (p < s["end"])))
     left = met.select("key", "mark", "places").join(known, "mark", "left").select("key", "mark", "places", alone.alias("alone"))
-    groups = left.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.size("alone")).alias("n_alone")).where("n > 2 and n_alone > 0")
+    groups = left.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.size("alone")).alias("n_alone")).where("n > 1 and n_alone > 0")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     left = left.join(groups.select("key", blocks.alias("blocks")), "key").checkpoint()
     part = lambda block, n, places: F.struct(F.xxhash64("key", block).alias("task"), F.lit(n).alias("side"), F.col(places).alias("places")).alias("part")
