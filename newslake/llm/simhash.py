@@ -17,8 +17,9 @@ from newslake.workspace import ensure_checkpoint_dir
 SEED = 42
 # A fingerprint is a ring of four segments of 16 bits.
 SEGMENTS, WIDTH = 4, 16
-# Fingerprints of a block in a large group at least, and pairs compared at once.
-BLOCK, PAIRS = 1 << 11, 1 << 20
+# Fingerprints of a bucket, of a block of one segment value at least, and pairs
+# compared at once.
+BUCKET, BLOCK, PAIRS = 1 << 15, 1 << 11, 1 << 20
 
 # Row b holds the bits of byte b, the highest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -41,14 +42,16 @@ def fingerprint(tokens: list[bytes], width: int = 3) -> int:
 
 
 def _pairs(a: np.ndarray, b: np.ndarray, budget: int):
-    """Places of pairs from ``a`` and ``b`` whose second segments differ in
-    ``budget`` bits at most (0 or 1), a bounded number at a time."""
-    second = lambda x: ((x >> np.uint64(64 - 2 * WIDTH)) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
-    order = np.argsort(second(b), kind="stable")
-    values = second(b)[order]
+    """Places of pairs from ``a`` and ``b`` with equal first segments, whose
+    second ones differ in ``budget`` bits at most (0 or 1), a bounded number
+    at a time."""
+    start = lambda x: x >> np.uint64(64 - 2 * WIDTH)
+    order = np.argsort(b)
+    values = start(b[order])
     for flip in [0, *(1 << i for i in range(WIDTH))][: None if budget else 1]:
-        first = np.searchsorted(values, second(a) ^ flip, "left")
-        ends = np.cumsum(np.searchsorted(values, second(a) ^ flip, "right") - first)
+        sought = start(a) ^ np.uint64(flip)
+        first = np.searchsorted(values, sought, "left")
+        ends = np.cumsum(np.searchsorted(values, sought, "right") - first)
         total = int(ends[-1]) if len(ends) else 0
         for at in range(0, total, PAIRS):
             k = np.arange(at, min(at + PAIRS, total))
@@ -58,13 +61,14 @@ def _pairs(a: np.ndarray, b: np.ndarray, budget: int):
 
 def chain_links(a: np.ndarray, b: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Enough pairs of places in ``a`` and ``b`` within ``distance`` bits to
-    connect all that are linked. All share their first segment.
+    connect all that are linked by a chain from their first segment on.
 
     Pigeonring: if a ring of segments differs in ``distance`` bits, then from
     some segment on every chain of ``k`` consecutive ones differs in at most
     ``k / SEGMENTS`` of them. Chains grow one segment at a time, and only
     pairs within all budgets get the full check."""
-    groups = np.arange(len(a) + len(b))
+    shift = 0 if a is b else len(a)
+    groups = np.concatenate([np.arange(len(a)), np.arange(len(b)) + shift])
     found: list[tuple[int, int]] = []
     for i, j in _pairs(a, b, 2 * distance // SEGMENTS):
         fresh = groups[i] != groups[len(a) + j]
@@ -93,31 +97,34 @@ def near_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     """``src, dst``: links that connect all of the distinct ``fingerprint``
     values within ``distance`` (3 at most) bits of each other.
 
-    Fingerprints meet where they share a segment. A value shared by far more
-    than usual is cut into blocks, and each pair of blocks is a group."""
+    Fingerprints meet where they share a segment. Segment values are dealt to
+    buckets of bounded size. One shared by far more than usual is cut into
+    blocks, and each pair of blocks is a bucket of its own."""
     if not 0 <= distance < SEGMENTS:
         raise ValueError(f"distance must be from 0 to {SEGMENTS - 1}")
-    block = max(BLOCK, prints.count() >> (WIDTH - 2))
+    total = prints.count()
+    block = max(BLOCK, total >> (WIDTH - 2))
     value = F.col("fingerprint")
     turned = lambda i: value if i == 0 else F.shiftleft(value, i * WIDTH).bitwiseOR(F.shiftrightunsigned(value, 64 - i * WIDTH))
     met = prints.select(F.posexplode(F.array(*map(turned, range(SEGMENTS)))).alias("turn", "ring"))
     met = met.withColumn("segment", F.shiftrightunsigned("ring", 64 - WIDTH))
-    sizes = met.groupBy("turn", "segment").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    home = F.pmod(F.xxhash64("ring"), F.col("blocks")).cast("int")
-    met = met.join(sizes.drop("n"), ["turn", "segment"]).withColumn("home", home)
-    meeting = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least("home", j).alias("a"), F.greatest("home", j).alias("b"))))
-    met = met.withColumn("meeting", meeting).select("turn", "segment", "meeting.*", "home", "ring")
+    large = met.groupBy("turn", "segment").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("blocks > 1")
+    # At most SEGMENTS * total / block values are that large, so the list is short.
+    met = met.join(F.broadcast(large), ["turn", "segment"], "left").withColumn("home", F.coalesce(F.pmod(F.xxhash64("ring"), "blocks").cast("int"), F.lit(0)))
+    bucket = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("segment"), F.lit(1 + total // BUCKET))).otherwise(-1 - F.col("segment"))
+    meeting = F.transform(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1), lambda j: F.struct(F.least("home", j).alias("a"), F.greatest("home", j).alias("b")))
+    met = met.select("turn", bucket.alias("bucket"), F.explode(meeting).alias("m"), "home", "ring").select("turn", "bucket", "m.*", "home", "ring")
 
     def link(group: pa.Table) -> pa.Table:
         turn, a, b = (group[name][0].as_py() for name in ("turn", "a", "b"))
         home, rings = group["home"].to_numpy(), group["ring"].to_numpy().view(np.uint64)
-        left, right = rings[home == a], rings[home == b]
+        left = rings[home == a]
+        right = left if a == b else rings[home == b]
         found = np.array(chain_links(left, right, distance), np.int64).reshape(-1, 2)
-        found = found[left[found[:, 0]] != right[found[:, 1]]]
         back = lambda x: (x if turn == 0 else (x >> np.uint64(turn * WIDTH)) | (x << np.uint64(64 - turn * WIDTH))).view(np.int64)
         return pa.table({"src": back(left[found[:, 0]]), "dst": back(right[found[:, 1]])})
 
-    return met.groupBy("turn", "segment", "a", "b").applyInArrow(link, "src long, dst long")
+    return met.groupBy("turn", "bucket", "a", "b").applyInArrow(link, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
