@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,25 +15,26 @@ KEY = ["url", "published_at"]
 VERSIONED = ["source_name", "author", "title", "description", "content"]
 
 
-def keyed_deliveries(bronze: DataFrame) -> DataFrame:
+def keyed_deliveries(bronze: DataFrame, fields: Sequence[str] = VERSIONED) -> DataFrame:
     """Deliveries with a full key, as ``url, published_at, ingestion_tms`` and
-    the versioned fields."""
-    fields = bronze.select("url", parse_instant("publishedAt").alias("published_at"), "ingestion_tms",
-                           F.col("source.name").alias("source_name"), *VERSIONED[1:])
-    return fields.where(has_key(KEY))
+    ``fields``."""
+    columns = [F.col("source.name").alias(f) if f == "source_name" else F.col(f) for f in fields]
+    rows = bronze.select("url", parse_instant("publishedAt").alias("published_at"), "ingestion_tms", *columns)
+    return rows.where(has_key(KEY))
 
 
-def article_history(bronze: DataFrame) -> DataFrame:
+def article_history(bronze: DataFrame, fields: Sequence[str] = VERSIONED) -> DataFrame:
     """Every version of each article: ``version`` from 1, the time from which
-    it was current, the time it ended (NULL for the last), and its fields.
+    it was current, the time it ended (NULL for the last), and its ``fields``;
+    a change of other fields starts no version.
 
     Versions are found on digests, so bodies move once, to their own version.
     A key delivered over and over is spread over tasks by day: each day's
     deliveries are compared in order, and one row for each day carries digest
     and count over to the next. Of different deliveries with one stamp, the
     one with the smallest digest counts."""
-    digest = F.sha2(F.to_json(F.struct(*VERSIONED), {"ignoreNullFields": "false"}), 256)
-    rows = keyed_deliveries(bronze).withColumn("digest", digest)
+    digest = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+    rows = keyed_deliveries(bronze, fields).withColumn("digest", digest)
     chosen = rows.groupBy(*KEY, "ingestion_tms").agg(F.min("digest").alias("digest"))
     in_day = Window.partitionBy(*KEY, "day").orderBy("ingestion_tms")
     chosen = chosen.withColumn("day", utc_date("ingestion_tms")).withColumn("before", F.lag("digest").over(in_day))
@@ -54,8 +57,8 @@ def article_history(bronze: DataFrame) -> DataFrame:
         *KEY, F.col("ingestion_tms"), "digest", (F.col("versions") + F.row_number().over(in_day)).cast("int").alias("version"),
         F.coalesce(F.lead("ingestion_tms").over(in_day), "next_start").alias("valid_to"))
     same = [*KEY, "ingestion_tms", "digest"]
-    fields = rows.join(versions, same).groupBy(*same, "version", "valid_to").agg(F.first(F.struct(*VERSIONED)).alias("fields"))
-    return fields.select(*KEY, "version", F.col("ingestion_tms").alias("valid_from"), "valid_to", "fields.*")
+    described = rows.join(versions, same).groupBy(*same, "version", "valid_to").agg(F.first(F.struct(*fields)).alias("fields"))
+    return described.select(*KEY, "version", F.col("ingestion_tms").alias("valid_from"), "valid_to", "fields.*")
 
 
 def count_completeness(bronze: DataFrame) -> DataFrame:

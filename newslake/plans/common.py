@@ -118,6 +118,7 @@ _SILVER_SQL_COLUMNS = {
         "WHEN length(s.content) <= 1500 THEN 'Média' ELSE 'Longa' END"
     ),
     "top_keywords": "coalesce(k.top_keywords, []::VARCHAR[])",
+    "ingestion_tms": "(s.ingestion_tms AT TIME ZONE 'UTC')",
 }
 
 
@@ -132,11 +133,12 @@ def silver_reference_sql(columns: Sequence[str], dedupe: bool = True) -> str:
     reference for ``silver(spark, tables_dir, columns)``, the same dedupe
     (newest stamp, then the same tie-break over the same Bronze columns)
     and the same enrichment; without ``dedupe``, every Bronze row enriched.
+    ``ingestion_tms`` may be asked for as well.
     Callers append their ``SELECT ... FROM silver``."""
     from newslake.operators.dedupe import TIE_BREAK
     from newslake.operators.silver import bronze_columns_for
 
-    needed = bronze_columns_for(columns)
+    needed = bronze_columns_for(c for c in columns if c != "ingestion_tms")
     ties = [("source.name" if n == "source" else n) + " DESC NULLS LAST" for n in TIE_BREAK if n in needed and n != "url"]
     order = ", ".join(["ingestion_tms DESC"] + ties)
     keyed = (

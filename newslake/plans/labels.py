@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newslake.operators import labels
+from newslake.operators import asof, labels
 from newslake.plans import common
 from newslake.plans.common import silver_reference_sql
 from newslake.sources import tables
@@ -48,3 +49,36 @@ def sentiment_model(
     ``training_labels`` is given) and label every described Silver article."""
     lab = training_labels if training_labels is not None else editor_labels(spark, tables_dir)
     return labels.sentiment_model(common.silver(spark, tables_dir, MODEL_COLUMNS, silver=silver), lab)
+
+
+ML_FEATURE_TABLE_SQL = silver_reference_sql(
+    ["url", "published_at", "source_name", "author", "description", "sentiment_score", "ingestion_tms"], dedupe=False) + """,
+keyed AS (SELECT * FROM silver WHERE url IS NOT NULL AND published_at IS NOT NULL),
+versions AS (
+  SELECT *, lead(ingestion_tms) OVER (PARTITION BY url, published_at ORDER BY ingestion_tms) AS replaced
+  FROM (SELECT * FROM keyed QUALIFY row_number() OVER (
+    PARTITION BY url, published_at, ingestion_tms
+    ORDER BY sha256(to_json({'source_name': source_name, 'author': author, 'description': description}))) = 1)
+),
+labelled AS (
+  SELECT k.*, l.label FROM keyed k
+  JOIN (SELECT url, min(label) AS label FROM editor_labels GROUP BY url HAVING min(label) = max(label)) l USING (url)
+  QUALIFY row_number() OVER (PARTITION BY url, published_at
+    ORDER BY ingestion_tms DESC, source_name DESC NULLS LAST, author DESC NULLS LAST) = 1
+)
+SELECT a.url, a.published_at, a.label, count(h.url) AS source_articles, avg(CAST(h.sentiment_score AS DOUBLE)) AS source_mean_score,
+  count(*) FILTER (WHERE h.author = a.author) AS author_articles
+FROM labelled a LEFT JOIN versions h
+  ON h.source_name = a.source_name AND h.published_at < a.published_at AND h.published_at >= a.published_at - INTERVAL 28 DAY
+  AND h.ingestion_tms < a.published_at AND (h.replaced IS NULL OR h.replaced >= a.published_at)
+GROUP BY a.url, a.published_at, a.label
+"""
+
+
+def ml_feature_table(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
+    """Articles on whose sentiment the editors agree, with their outlet's recent
+    history as known at publication, so that nothing leaks from the future."""
+    consensus = editor_label_consensus(spark, tables_dir).select("url", F.col("consensus").alias("label"))
+    articles = common.silver(spark, tables_dir, ["url", "published_at", "source_name", "author"], silver=silver)
+    labelled = articles.where(F.col("published_at").isNotNull()).join(consensus.where(F.col("label").isNotNull()), "url")
+    return asof.feature_table(labelled, common.bronze(spark, tables_dir), common.lexicon(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslake.operators import outlets
+from newslake.operators import asof, outlets
 from newslake.plans import common
 from newslake.plans.common import round4_sql, silver_reference_sql
 from newslake.sources import tables
@@ -160,3 +160,27 @@ def publication_bursts(spark: SparkSession, tables_dir: str, silver: str | None
 def syndicated_copies(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
     """Headlines published under several urls by several outlets."""
     return outlets.syndicated_copies(common.silver(spark, tables_dir, ["url", "title", "source_name"], silver=silver))
+
+
+MONTHLY_RESTATEMENT_SQL = silver_reference_sql(["url", "published_at", "source_name", "sentiment_score", "ingestion_tms"], dedupe=False) + f""",
+states AS (
+  SELECT strftime(published_at, '%Y-%m') AS pub_month,
+    first({{'name': source_name, 'score': sentiment_score}} ORDER BY ingestion_tms DESC, source_name DESC NULLS LAST, sentiment_score DESC)
+      FILTER (WHERE ingestion_tms < date_trunc('month', published_at) + INTERVAL 1 MONTH) AS before,
+    first({{'name': source_name, 'score': sentiment_score}} ORDER BY ingestion_tms DESC, source_name DESC NULLS LAST, sentiment_score DESC) AS now
+  FROM silver WHERE url IS NOT NULL AND published_at IS NOT NULL GROUP BY url, published_at
+),
+counted AS (
+  SELECT before.name AS source_name, pub_month, true AS at_end, before.score AS score FROM states
+  UNION ALL SELECT now.name, pub_month, false, now.score FROM states
+)
+SELECT source_name, pub_month, count(*) FILTER (WHERE at_end) AS first_articles,
+  {round4_sql("avg(CAST(score AS DOUBLE)) FILTER (WHERE at_end)")} AS first_mean_score,
+  count(*) FILTER (WHERE NOT at_end) AS articles, {round4_sql("avg(CAST(score AS DOUBLE)) FILTER (WHERE NOT at_end)")} AS mean_score
+FROM counted WHERE source_name IS NOT NULL GROUP BY source_name, pub_month
+"""
+
+
+def monthly_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each outlet's monthly figures have moved since the end of the month."""
+    return asof.monthly_restatement(common.bronze(spark, tables_dir), common.lexicon(spark, tables_dir))

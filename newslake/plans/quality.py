@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from newslake.functions.text import clean_headline
 from newslake.functions.times import parse_instant, utc_date
-from newslake.operators import history, quality
+from newslake.operators import drift, history, quality
 from newslake.operators.silver import silver_snapshot
 from newslake.plans import common
 from newslake.plans.common import PUBLISHED_AT_SQL, silver_reference_sql
+from newslake.schemas import ARTICLE
 from newslake.sources import tables
 from newslake.workspace import new_run_dir
 
@@ -364,3 +365,9 @@ def latency_quantiles_approx(spark: SparkSession, tables_dir: str, silver: str |
             F.col("__q")[2].cast("bigint").alias("p99"),
         )
     )
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and JSON type of the landing files, since when it occurs and
+    whether Bronze declares the field."""
+    return drift.schema_drift(tables.read_table(spark, tables_dir, "landing_files"), ARTICLE)

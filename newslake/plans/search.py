@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslake.functions.text import contains_word
+from newslake.operators.relevance import rank_by_relevance
 from newslake.plans import common
 from newslake.plans.common import silver_reference_sql
 from newslake.schemas import ARTICLE, ARTICLE_FIELDS
@@ -193,3 +194,32 @@ def json_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     for f in ARTICLE_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col("__decoded")[f])
     return decoded.select("json", F.coalesce(same, F.lit(False)).alias("same"))
+
+
+SEARCH_RELEVANCE_SQL = silver_reference_sql(["url", "published_at", "title", "description", "content"]) + r""",
+docs AS (
+  SELECT url, published_at, regexp_extract_all(lower(concat_ws(' ', title, description, content)), '[\p{L}\p{N}_]+') AS words
+  FROM silver WHERE url IS NOT NULL AND published_at IS NOT NULL
+),
+totals AS (SELECT count(*) AS articles, avg(len(words)) AS mean_length FROM docs),
+asked AS (SELECT DISTINCT query_term, unnest(regexp_extract_all(lower(query_term), '[\p{L}\p{N}_]+')) AS word FROM search_responses),
+found AS (
+  SELECT url, published_at, length, word, count(*) AS f FROM (SELECT url, published_at, len(words) AS length, unnest(words) AS word FROM docs)
+  WHERE word IN (SELECT word FROM asked) GROUP BY ALL
+),
+holders AS (SELECT word, count(*) AS n FROM found GROUP BY word),
+scored AS (
+  SELECT query_term, url, published_at,
+    sum(ln(1 + (articles - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean_length)) AS score
+  FROM asked JOIN found USING (word) JOIN holders USING (word), totals GROUP BY query_term, url, published_at
+)
+SELECT query_term, CAST(row_number() OVER (PARTITION BY query_term ORDER BY score DESC, published_at DESC, url) AS INTEGER) AS rank,
+  url, published_at, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
+def search_relevance(spark: SparkSession, tables_dir: str, silver: str | None = None) -> DataFrame:
+    """The 20 stored articles most relevant for each term the producer searches."""
+    articles = common.silver(spark, tables_dir, ["url", "published_at", "title", "description", "content"], silver=silver)
+    return rank_by_relevance(articles, responses(spark, tables_dir).select("query_term"))

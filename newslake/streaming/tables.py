@@ -41,6 +41,9 @@ BUCKET = "key_bucket"
 # Who wrote a folder: the merge of keyed rows, or the batch that added keyless ones.
 ADDED_BY = "added_by"
 MERGED = "merge"
+# Feed of the row that stands in a folder whose rows were taken down: replacing
+# a folder takes at least one row. The next upsert there drops it.
+REMOVED = "removed"
 PARTITIONS = [PUB_DATE, BUCKET, ADDED_BY]
 # Folder name Spark gives the partition of a NULL value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -153,7 +156,11 @@ class StagedTable:
             empty.write.mode("errorifexists").partitionBy(*self.partitions).parquet(self.data)
 
     def read_storage(self) -> DataFrame:
-        return self.spark.read.schema(self.storage_schema).parquet(self.data)
+        return self.content(self.spark.read.schema(self.storage_schema).parquet(self.data))
+
+    def content(self, stored: DataFrame) -> DataFrame:
+        """``stored`` without rows that only keep a folder in place."""
+        return stored
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The stored rows of those partition folders that exist; no other
@@ -161,7 +168,7 @@ class StagedTable:
         paths = storage.existing([f"{self.data}/{folder}" for folder in folders])
         if not paths:
             return self.spark.createDataFrame([], self.storage_schema)
-        return self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths)
+        return self.content(self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths))
 
     def apply(
         self,
@@ -205,7 +212,7 @@ class StagedTable:
             folders = [""]
             for _ in self.partitions:
                 folders = [f"{f}{name}/" for f in folders for name in storage.list_dirs(f"{staging}/{f}") if "=" in name]
-            on_change(self.read_folders([f.rstrip("/") for f in folders]), staged, pending["batch"])
+            on_change(self.read_folders([f.rstrip("/") for f in folders]), self.content(staged), pending["batch"])
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -243,10 +250,13 @@ class SilverTable(StagedTable):
 
     Rows without a key never match, so each batch adds its own in a folder of
     their own and leaves earlier ones alone.
+
+    Urls that were taken down are listed beside the data and never come back.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_buckets: int = 1):
         super().__init__(spark, path, SILVER_STORAGE, PARTITIONS)
+        self.withdrawn = VersionedTable(spark, f"{self.path}/_withdrawn")
         stored = storage.read_text(f"{self.path}/_key_buckets")
         self.key_buckets = int(stored) if stored else key_buckets
 
@@ -268,7 +278,7 @@ class SilverTable(StagedTable):
         the stored rows of the moment; only one made while the table is empty
         has to be made again."""
         if storage.list_dirs(self.data):
-            source = f"SELECT {', '.join(SILVER_COLUMNS)} FROM parquet.`{self.data}`"
+            source = f"SELECT {', '.join(SILVER_COLUMNS)} FROM parquet.`{self.data}` WHERE NOT {FEED} <=> '{REMOVED}'"
         else:
             source = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SILVER.fields) + " WHERE false"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {source}")
@@ -315,9 +325,42 @@ class SilverTable(StagedTable):
         ``StagedTable.apply``).
         """
         self.create_if_missing()
-        rows = self.with_storage_columns(enriched_batch, batch_id, feed)
+        rows = self.with_storage_columns(self._admitted(enriched_batch), batch_id, feed)
         return self.apply(batch_id, rows, lambda batch: self._merged(batch, feed), on_change)
 
+    def content(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col(FEED).eqNullSafe(REMOVED))
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` whose url has not been taken down; those without one stay."""
+        return rows.join(self.withdrawn.read(), "url", "left_anti") if self.withdrawn.exists() else rows
+
+    def take_down(self, urls: DataFrame, on_change: Callable[[DataFrame, DataFrame, str], None] | None = None) -> None:
+        """Remove every row with a ``url`` in ``urls``, whatever its other
+        columns, and keep later deliveries of it out, replays included.
+
+        The list is stored before any row goes, so a call that was interrupted
+        is completed by repeating it; a repeat after that changes nothing. Only
+        folders that hold a listed url are rewritten. No upsert may run at the
+        same time."""
+        self.create_if_missing()
+        self._finish_pending(on_change)
+        listed = urls.select("url").where(F.col("url").isNotNull()).distinct()
+        new = self._admitted(listed)
+        if not new.isEmpty():
+            self.withdrawn.publish(self.withdrawn.read().union(new) if self.withdrawn.exists() else new, "urls")
+        if not self.withdrawn.exists():
+            return
+        held = self.read_storage().join(self.withdrawn.read(), "url", "left_semi").select(*PARTITIONS).distinct()
+        # Bounded by days times buckets, and batches that brought keyless rows.
+        folders = held.collect()
+        if not folders:
+            return
+        part = lambda name, value: f"{name}={NULL_PARTITION if value is None else value}"
+        rest = self._admitted(self.read_folders(["/".join(part(p, row[p]) for p in PARTITIONS) for row in folders]))
+        places = self.spark.createDataFrame(folders, held.schema).withColumn(FEED, F.lit(REMOVED))
+        self.apply(f"takedown-{uuid.uuid4().hex[:12]}", places, lambda rows: rest.unionByName(rows, allowMissingColumns=True), on_change)
+
 
 class DailyKeyedTable(StagedTable):
     """A result table keyed by ``keys`` and partitioned by the UTC day of a
