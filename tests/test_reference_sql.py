@@ -63,6 +63,9 @@ CASES = [
     ("search_articles", search.search_articles, search.SEARCH_ARTICLES_SQL),
     ("newest_matches", search.newest_matches, search.NEWEST_MATCHES_SQL),
     ("search_result_overlap", search.search_result_overlap, search.SEARCH_RESULT_OVERLAP_SQL),
+    ("monthly_restatement", outlets.monthly_restatement, outlets.MONTHLY_RESTATEMENT_SQL),
+    ("search_relevance", search.search_relevance, search.SEARCH_RELEVANCE_SQL),
+    ("ml_feature_table", labels.ml_feature_table, labels.ML_FEATURE_TABLE_SQL),
     ("sentiment_label_agreement", labels.sentiment_label_agreement, labels.SENTIMENT_LABEL_AGREEMENT_SQL),
 ]
 
