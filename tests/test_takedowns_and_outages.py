@@ -72,6 +72,7 @@ def test_takedown_reaches_every_gold_table(spark, workdir, lexicon):
     assert all(read_gold(spark, lake.paths()["gold"], name).count() == 1 for name in GOLD_TABLES)
     sizes = dict(lake.take_down(spark.createDataFrame([("gone",)], "url string")).collect())
     assert sizes == {"bronze": 1, "silver": 0} | dict.fromkeys(GOLD_TABLES, 0)
+    assert dict(lake.full_refresh(f"{workdir}/landing").collect())["silver"] == 0
 
 
 def outages(deliveries, names):
