@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ MISS = 1e-3
 PAIRS = 2_000
 # Texts of a block in a large group.
 BLOCK = 1024
+# Words of texts whose windows are found at once.
+WORDS = 200_000
+# Counts of common shingles that a task holds at once.
+COUNTS = 2_000_000
 
 
 def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -30,23 +35,30 @@ def _slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     return best(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
 
 
-def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(values: np.ndarray, width: int, texts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``from, at, to`` of every compact window: all runs between ``from`` and
     ``to`` that hold ``at`` have their smallest value there, and some run has
     ``width`` values or more (or all, if there are fewer).
 
     These are the large subtrees of the Cartesian tree over the values. Their
     roots are the minima of runs of ``width`` values, about two in ``width``
-    places, so only those go through the tree's stack."""
-    width = min(width, len(values))
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(values == _slide(np.concatenate([edge, _slide(values, width, True), edge]), width, False))
-    heights, places, stack = values[at].tolist(), at.tolist(), []
-    starts, ends = [0] * len(at), [len(values) - 1] * len(at)
+    places, so only those go through the tree's stack. ``texts`` are the places
+    where texts begin, if there are several of ``width`` values or more each;
+    no window goes beyond its text."""
+    width, texts = min(width, len(values)), np.zeros(1, np.int64) if texts is None else texts
+    edge, least = np.zeros(width - 1, np.uint64), _slide(values, width, True)
+    least[(texts[1:, None] - np.arange(1, width)).ravel()] = 0
+    at = np.flatnonzero(values == _slide(np.concatenate([edge, least, edge]), width, False))
+    text = np.searchsorted(texts, at, "right") - 1
+    starts, ends = texts[text].tolist(), (np.append(texts[1:], len(values))[text] - 1).tolist()
+    heights, places, owner, stack = values[at].tolist(), at.tolist(), text.tolist(), []
     for i, height in enumerate(heights):
+        if stack and owner[stack[-1]] != owner[i]:
+            stack = []
         while stack and heights[stack[-1]] > height:
             ends[stack.pop()] = places[i] - 1
-        starts[i] = places[stack[-1]] + 1 if stack else 0
+        if stack:
+            starts[i] = places[stack[-1]] + 1
         stack.append(i)
     return np.array(starts, np.int64), at, np.array(ends, np.int64)
 
@@ -89,6 +101,23 @@ def _may_hold(found: np.ndarray, least: int, percent: int) -> bool:
     return len(found) >= least and 100 * int((total[least:] - total[:-least]).max()) >= percent * least
 
 
+def may_reach(found: np.ndarray, places: np.ndarray, least: int, percent: int) -> np.ndarray:
+    """For each row of ``found``, whether a run of ``least`` places or more
+    that ``longest_match`` could give holds one of ``places``."""
+    rows, n = found.shape
+    if n < least:
+        return np.zeros(rows, bool)
+    height = np.zeros((rows, n + 1), np.int64)
+    np.cumsum(np.where(found, 100 - percent, -2 * percent), axis=1, out=height[:, 1:])
+    # The highest point from each place on: a run ends there or later.
+    top = np.maximum.accumulate(height[:, ::-1], axis=1)[:, ::-1]
+    able = np.zeros(rows, bool)
+    for place in places:
+        start = np.arange(min(place, n - least) + 1)
+        able |= (top[:, np.maximum(start + least, place + 1)] >= height[:, start]).any(axis=1)
+    return able
+
+
 def shared_passages(a: np.ndarray, b: np.ndarray, least: int, percent: int, values: np.ndarray | None = None) -> list[tuple[int, int]]:
     """``(from, to)`` of every passage of ``a`` that is ``percent`` similar to
     one of ``b``. A run that isn't similar as a whole is parted and searched
@@ -126,36 +155,61 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("mark", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id"))
 
 
-class Stretches:
-    """Stretches of texts that have a landmark in common, to find those that
-    share a passage with a given one."""
-
-    def __init__(self, marks: list[int], grams: list[np.ndarray], least: int, percent: int):
-        self.marks, self.grams, self.least, self.percent = np.array(marks), grams, least, percent
-        self.sets = [np.unique(g) for g in grams]
-        values, owners = np.concatenate(self.sets), np.repeat(np.arange(len(grams)), [len(x) for x in self.sets])
-        order = np.argsort(values, kind="stable")
-        self.values, self.owners = values[order], owners[order]
-
-    def partners(self, mark: int, grams: np.ndarray, places: np.ndarray) -> list[tuple[int, list, list]]:
-        """Stretches of other texts with passages like those at all ``places``
-        that have any, and the passages of both sides."""
-        out, (asked, times) = [], np.unique(grams, return_counts=True)
-        lo, hi = np.searchsorted(self.values, asked), np.searchsorted(self.values, asked, "right")
-        size = hi - lo
-        at = np.repeat(lo - np.cumsum(size) + size, size) + np.arange(size.sum())
-        same = np.bincount(self.owners[at], np.repeat(times, size), len(self.grams))
-        enough = same * (100 + self.percent) >= 2 * self.percent * self.least
-        able = np.flatnonzero(enough & (self.marks != mark))
-        for i in able[np.argsort(-same[able], kind="stable")]:
-            here = shared_passages(grams, self.grams[i], self.least, self.percent, self.sets[i])
+def _alike(members: list[dict], asking: list[dict], least: int, percent: int) -> Iterator[tuple[dict, list[dict]]]:
+    """Stretches that ask for partners, each with the members of its task that
+    hold enough of its shingles for a passage, most alike first."""
+    names = {task: i for i, task in enumerate({r["task"] for r in members})}
+    asking = [r for r in asking if r["task"] in names]
+    if not asking:
+        return
+
+    def index(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = [len(r["grams"]) for r in rows]
+        tasks = np.repeat(np.array([names[r["task"]] for r in rows], np.uint64), sizes)
+        return (tasks << np.uint64(32)) | np.concatenate([r["grams"] for r in rows]), np.repeat(np.arange(len(rows)), sizes)
+
+    values, owners = index(members)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    first = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
+    values, owners = values[first], owners[first]
+    asked, askers = index(asking)
+    lo = np.searchsorted(values, asked)
+    size = np.searchsorted(values, asked, "right") - lo
+    marks = np.array([r["mark"] for r in members])
+    # As many at a time as memory for their counts allows.
+    load = np.cumsum(np.bincount(askers, size, len(asking)) + len(members)) // COUNTS
+    for part in np.split(np.arange(len(asking)), np.flatnonzero(np.diff(load)) + 1):
+        own = slice(*np.searchsorted(askers, [part[0], part[-1] + 1]))
+        n = size[own]
+        at = np.repeat(lo[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        same = np.bincount(np.repeat(askers[own] - part[0], n) * len(members) + owners[at], minlength=len(part) * len(members)).reshape(len(part), -1)
+        enough = same * (100 + percent) >= 2 * percent * least
+        for i in np.flatnonzero(enough.any(axis=1)):
+            able = np.flatnonzero(enough[i] & (marks != asking[part[i]]["mark"]))
+            if len(able):
+                yield asking[part[i]], [members[j] for j in able[np.argsort(-same[i][able], kind="stable")]]
+
+
+def partners(members: list[dict], asking: list[dict], least: int, percent: int) -> Iterator[tuple[dict, dict, list, list]]:
+    """For each asking stretch, members of its task with passages like those
+    at all its ``places`` that have any, and the passages of both sides."""
+    sets: dict[int, np.ndarray] = {}
+    for r, others in _alike(members, asking, least, percent):
+        grams, places = r["grams"], r["places"]
+        for o in others:
+            if id(o) not in sets:
+                sets[id(o)] = np.unique(o["grams"])
+        held = np.array([_held(grams, sets[id(o)]) for o in others])
+        for i in np.flatnonzero(may_reach(held, places, least, percent)):
+            o = others[i]
+            here = shared_passages(grams, o["grams"], least, percent, sets[id(o)])
             met = np.any([(j <= places) & (places < k) for j, k in here], axis=0) if here else np.zeros(len(places), bool)
             if met.any():
-                out.append((int(i), here, shared_passages(self.grams[i], grams, self.least, self.percent)))
+                yield r, o, here, shared_passages(o["grams"], grams, least, percent)
                 places = places[~met]
                 if not len(places):
                     break
-        return out
 
 
 def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int = 80) -> DataFrame:
@@ -182,30 +236,38 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
     least = passage - width + 1
     seeds = mixed(np.arange(1, 1 + math.ceil(math.log(MISS) / math.log(1 - percent / 100)), dtype=np.uint64))
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("mark"), F.size(words(text)).alias("n_words"))
-    docs = docs.where(F.col("n_words") >= passage)
-    rows = docs.select("doc_id", "mark", "n_words").checkpoint()
+    rows = docs.select("doc_id", F.xxhash64(text).alias("mark"), F.size(words(text)).alias("n_words")).where(F.col("n_words") >= passage).checkpoint()
+    docs = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("mark"))
     texts = rows.groupBy("mark").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies"), F.first("n_words").alias("n_words"))
 
+    def windows(marks: list[int], grams: list[np.ndarray]) -> pa.RecordBatch:
+        begins = np.cumsum([0] + [len(g) for g in grams[:-1]])
+        joined = np.concatenate(grams)
+        hashed = [mixed(joined ^ seed) for seed in seeds]
+        found = [compact_windows(values, least, begins)[1] for values in hashed]
+        values, at = np.concatenate([v[i] for v, i in zip(hashed, found, strict=True)]), np.concatenate(found)
+        text = np.searchsorted(begins, at, "right") - 1
+        order = np.lexsort((at, values, text))
+        values, at, text = values[order], at[order], text[order]
+        first = np.flatnonzero(np.append(True, (values[1:] != values[:-1]) | (text[1:] != text[:-1])))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(at - begins[text], pa.int32()))
+        return pa.RecordBatch.from_arrays([pa.array(values[first].view(np.int64)), pa.array(np.array(marks)[text[first]]), lists], ["key", "mark", "places"])
+
     def choose(batches):
-        codes = WordCodes()
+        codes, marks, grams, size = WordCodes(), [], [], 0
         for batch in batches:
-            keys, marks, sizes, places = [], [], [], []
             for mark, body in zip(batch["mark"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                grams = shingles(codes.of(body.lower().split()), width)
-                hashed = [mixed(grams ^ seed) for seed in seeds]
-                at = [compact_windows(values, least)[1] for values in hashed]
-                values, at = np.concatenate([v[i] for v, i in zip(hashed, at, strict=True)]), np.concatenate(at)
-                order = np.argsort(values, kind="stable")
-                values, count = np.unique(values, return_counts=True)
-                keys.append(values.view(np.int64))
-                marks.append(np.full(len(values), mark))
-                sizes.append(count)
-                places.append(at[order])
-            join = lambda parts: np.concatenate(parts) if parts else np.array([], np.int64)
-            ends = np.concatenate([[0], np.cumsum(join(sizes))])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(join(places), pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(join(keys), pa.int64()), pa.array(join(marks), pa.int64()), lists], ["key", "mark", "places"])
+                found = body.lower().split()
+                if len(found) < passage:
+                    continue
+                marks.append(mark)
+                grams.append(shingles(codes.of(found), width))
+                size += len(grams[-1])
+                if size >= WORDS:
+                    yield windows(marks, grams)
+                    marks, grams, size = [], [], 0
+        if marks:
+            yield windows(marks, grams)
 
     met = docs.select("mark", "text").mapInArrow(choose, "key long, mark long, places array<int>")
     order = Window.partitionBy("key").orderBy("mark")
@@ -250,30 +312,26 @@ def repeated(docs: DataFrame, passage: int = 50, width: int = 5, percent: int =
         names, types = ["mark", "start", "end", "other"], [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 4, types, strict=True)], names)
 
-    def tasks(bucket: pa.Table) -> list[list[dict]]:
-        found: dict[int, dict[tuple, dict]] = {}  # a repeated row counts once
-        for r in bucket.drop_columns("bucket").to_pylist():
-            found.setdefault(r["task"], {})[r["side"], r["mark"], r["lo"]] = r | {"grams": np.frombuffer(r["grams"], np.uint32)}
-        return [list(rows.values()) for rows in found.values()]
+    def stretches(bucket: pa.Table) -> list[dict]:
+        rows = {(r["task"], r["side"], r["mark"], r["lo"]): r for r in bucket.drop_columns("bucket").to_pylist()}  # a repeated row counts once
+        return [r | {"grams": np.frombuffer(r["grams"], np.uint32), "places": np.frombuffer(r["places"], np.int32) - r["lo"]} for r in rows.values()]
+
+    def spans_at(r: dict, found: list, other: dict) -> list[tuple]:
+        return [(r["mark"], r["lo"] + i, r["lo"] + j + width - 1, other["mark"]) for i, j in found]
 
     def compare(bucket: pa.Table) -> pa.Table:
-        out = []
-        for a, b in tasks(bucket):
+        out, sides = [], {}
+        for r in stretches(bucket):
+            sides.setdefault(r["task"], []).append(r)
+        for a, b in sides.values():
             for x, y in ((a, b), (b, a)):
-                out += [(x["mark"], x["lo"] + i, x["lo"] + j + width - 1, y["mark"]) for i, j in shared_passages(x["grams"], y["grams"], least, percent)]
+                out += spans_at(x, shared_passages(x["grams"], y["grams"], least, percent), y)
         return spans_of(out)
 
     def search(bucket: pa.Table) -> pa.Table:
-        out = []
-        for group in tasks(bucket):
-            members, open_ones = [r for r in group if r["side"] == 0], [r for r in group if r["side"] == 1]
-            if not members or not open_ones:
-                continue
-            others = Stretches([r["mark"] for r in members], [r["grams"] for r in members], least, percent)
-            for r in open_ones:
-                for at, here, there in others.partners(r["mark"], r["grams"], np.frombuffer(r["places"], np.int32) - r["lo"]):
-                    o = members[at]
-                    out += [(x["mark"], x["lo"] + i, x["lo"] + j + width - 1, y["mark"]) for x, y, found in ((r, o, here), (o, r, there)) for i, j in found]
+        out, rows = [], stretches(bucket)
+        for r, o, here, there in partners([r for r in rows if r["side"] == 0], [r for r in rows if r["side"] == 1], least, percent):
+            out += spans_at(r, here, o) + spans_at(o, there, r)
         return spans_of(out)
 
     def found_by(asked: DataFrame, work, buckets: int, apart: bool) -> DataFrame:

@@ -48,7 +48,7 @@ class WordCodes(dict):
         return code
 
     def of(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter((self[w] for w in tokens), np.uint64, len(tokens))
+        return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
