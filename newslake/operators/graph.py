@@ -4,7 +4,9 @@ Both algorithms iterate joins and aggregates until they converge. Each round's
 table is written to the shared folder and read again, so a lost executor
 recomputes at most one round. ``DataFrame.checkpoint()`` would not do: it keeps
 the plan's estimated size, a product over all joins so far, and with it the
-driver's memory doubles every round.
+driver's memory doubles every round. Tables of nodes are joined by sorting:
+long node names compress so well in files that Spark would take tables of many
+times its limit for small, and send each through the driver to every executor.
 """
 
 from __future__ import annotations
@@ -35,6 +37,15 @@ class _Rounds:
         del self.written[:-1]
 
 
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges ``a > b``."""
+    least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+    moved = links.join(least.hint("merge"), "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+    moved = moved.withColumn("m", F.min("b").over(Window.partitionBy("a")))
+    ends = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    return ends.where("a != b").distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` where ``component`` is the smallest node of its
     connected component; nodes are those that appear in ``edges``.
@@ -57,11 +68,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         if found == state:
             break
         state = found
-        least = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
-        moved = links.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
-        moved = moved.withColumn("m", F.min("b").over(Window.partitionBy("a")))
-        ends = moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        links = rounds.write(ends.where("a != b").distinct())
+        links = rounds.write(_star_round(links))
         rounds.drop_all_but_last()
     smallest = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest)

@@ -149,7 +149,8 @@ def story_clusters(silver: DataFrame) -> DataFrame:
     the id is the smallest url of the story."""
     comp = connected_components(story_links(silver), "src", "dst")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("story_size"))
-    return comp.join(sizes, "component").select(
+    # Sorted rather than sent to every executor through the driver.
+    return comp.join(sizes.hint("merge"), "component").select(
         F.col("node").alias("url"), F.col("component").alias("story_id"), "story_size"
     )
 
