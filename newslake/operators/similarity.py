@@ -199,7 +199,7 @@ def source_similarity(silver: DataFrame, min_rows: int = 50, n: int = 5) -> Data
 def story_timeline(silver: DataFrame, stories: DataFrame) -> DataFrame:
     """Per story of ``story_clusters``: distinct urls, first and last
     publication, and its outlets in the order they joined (ties by name)."""
-    rows = silver.where(F.col("published_at").isNotNull()).join(stories.select("url", "story_id"), "url")
+    rows = silver.where(F.col("published_at").isNotNull()).join(stories.select("url", "story_id").hint("merge"), "url")
     # One row for each outlet of a story; urls are counted apart from them.
     joined = rows.groupBy("story_id", "source_name").agg(F.min("published_at").alias("first"), F.max("published_at").alias("last"))
     outlet = F.when(F.col("source_name").isNotNull(), F.struct("first", "source_name"))
@@ -207,4 +207,4 @@ def story_timeline(silver: DataFrame, stories: DataFrame) -> DataFrame:
         F.min("first").alias("first_published"), F.max("last").alias("last_published"),
         F.transform(F.array_sort(F.collect_list(outlet)), lambda o: o["source_name"]).alias("outlets"))
     sizes = rows.groupBy("story_id").agg(F.countDistinct("url").alias("articles"))
-    return sizes.join(spans, "story_id").select("story_id", "articles", "first_published", "last_published", "outlets")
+    return sizes.join(spans.hint("merge"), "story_id").select("story_id", "articles", "first_published", "last_published", "outlets")

@@ -37,3 +37,10 @@ def test_story_tables_do_not_pass_through_the_driver(silver, capsys):
         table.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_story_timelines_do_not_pass_through_the_driver(silver, capsys):
+    timeline = similarity.story_timeline(silver, silver.selectExpr("url", "'u0' AS story_id"))
+    timeline.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r["story_id"], r["articles"]) for r in timeline.collect()] == [("u0", 5)]
