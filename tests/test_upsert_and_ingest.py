@@ -175,6 +175,18 @@ def test_bronze_ingest_batches_and_restart(spark, workdir):
     assert len(titles) == 21 and "t21" in titles and "t100" not in titles
 
 
+def test_bronze_ingest_writes_one_file_per_small_batch(spark, workdir):
+    """Small landing files share a task, under the session's own settings."""
+    landing = f"{workdir}/landing"
+    for i in range(10):
+        write_file(landing, f"article_{i}.json", article(i), 1_700_000_000 + i)
+    before = spark.conf.getAll
+    ingest_landing(spark, landing, f"{workdir}/bronze", f"{workdir}/ck", max_files_per_trigger=5)
+    bronze = read_bronze(spark, f"{workdir}/bronze")
+    assert bronze.count() == 10 and len(bronze.inputFiles()) == 2
+    assert spark.conf.getAll == before
+
+
 def test_bronze_parses_dirty_lines(spark, workdir):
     landing = f"{workdir}/landing"
     # Malformed and mistyped JSON made up for the test.
