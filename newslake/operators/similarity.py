@@ -11,6 +11,10 @@ connected components as linking every close pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +39,43 @@ def shingles(words, k: int = SHINGLE_WORDS):
     )
 
 
-def minhash_bands(sh, bands: int = BANDS, rows: int = ROWS_PER_BAND):
-    """Band signatures of a shingle set: each band hashes ``rows`` MinHash
-    values, each MinHash the minimum of a seeded 64-bit hash over shingles."""
-    hashed = F.transform(sh, lambda s: F.xxhash64(s))
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    """Spread 64-bit codes so that all bits depend on all input bits."""
+    for _ in range(2):
+        codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return codes ^ (codes >> np.uint64(32))
+
+
+def shingle_codes(words: np.ndarray, k: int = SHINGLE_WORDS) -> np.ndarray:
+    """Distinct 64-bit codes of all runs of ``k`` words, given the words' codes."""
+    n = max(0, len(words) - k + 1)
+    codes = np.zeros(n, np.uint64)
+    for i in range(k):
+        codes = _mixed(codes + words[i : i + n])
+    return np.unique(codes)
 
-    def seeded(j: int):
-        return lambda h: F.xxhash64(h, F.lit(j))
 
-    mins = [F.array_min(F.transform(hashed, seeded(j))) for j in range(bands * rows)]
-    return F.array(*[F.xxhash64(F.lit(b), *mins[b * rows:(b + 1) * rows]) for b in range(bands)])
+def band_signatures(codes: np.ndarray, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> np.ndarray:
+    """One code per band, made of ``rows`` MinHash values, each the minimum of
+    a seeded hash over the shingles."""
+    seeds = _mixed(np.arange(1, bands * rows + 1, dtype=np.uint64))[:, None]
+    least = np.full(bands * rows, np.iinfo(np.uint64).max)
+    for at in range(0, len(codes), 4096):
+        least = np.minimum(least, _mixed(codes[at : at + 4096] ^ seeds).min(axis=1))
+    signature = np.arange(bands, dtype=np.uint64)
+    for row in least.reshape(bands, rows).T:
+        signature = _mixed(signature + row)
+    return signature
+
+
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles and band signatures of bodies given as word codes."""
+    for batch in batches:
+        words = batch["words"]
+        ends, values = words.offsets.to_numpy(), words.values.to_numpy().view(np.uint64)
+        codes = [shingle_codes(values[start:end]) for start, end in zip(ends, ends[1:])]
+        lists = [pa.array([x.view(np.int64) for x in column], pa.list_(pa.int64())) for column in (codes, map(band_signatures, codes))]
+        yield pa.RecordBatch.from_arrays([batch["body"], *lists], ["body", "sh", "bands"])
 
 
 def jaccard(a, b):
@@ -56,18 +87,17 @@ def near_duplicates(silver: DataFrame, threshold: float = 0.8, min_words: int =
     similarity at least ``threshold``; the greatest value per url pair.
 
     Bodies are compared once each, however many urls carry them; pairs of
-    bodies are then expanded to pairs of urls."""
+    bodies are then expanded to pairs of urls. Words and shingles are 64-bit
+    codes from the start, so no text is shuffled or compared."""
     ensure_checkpoint_dir(silver.sparkSession)
-    articles = (
-        silver.where(F.col("url").isNotNull() & F.col("content").isNotNull())
-        .select("url", word_tokens(F.col("content")).alias("__w"))
-        .where(F.size("__w") >= min_words)
-        .select("url", F.sha2(F.array_join("__w", " "), 256).alias("body"), "__w")
-        .checkpoint()
-    )
+    words = silver.where(F.col("url").isNotNull() & F.col("content").isNotNull()).select("url", word_tokens(F.col("content")).alias("__w"))
+    articles = words.select(
+        "url", F.sha2(F.array_join("__w", " "), 256).alias("body"), F.transform("__w", lambda w: F.xxhash64(w)).alias("words")
+    ).checkpoint().where(F.size("words") >= min_words)
     urls = articles.select("url", "body").distinct()
-    docs = articles.groupBy("body").agg(F.first("__w").alias("__w")).select("body", shingles(F.col("__w")).alias("sh")).checkpoint()
-    keys = docs.select("body", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "sig"))
+    docs = articles.groupBy("body").agg(F.first("words").alias("words"))
+    docs = docs.mapInArrow(_shingled, "body string, sh array<long>, bands array<long>").checkpoint()
+    keys = docs.select("body", F.posexplode("bands").alias("band", "sig"))
     a, b = keys.alias("a"), keys.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.sig") == F.col("b.sig")))

@@ -135,6 +135,26 @@ def test_many_identical_bodies_are_compared_once(spark):
         assert math.isclose(r["jaccard"], near if mixed else 1.0)
 
 
+def test_bodies_are_compared_by_codes_of_their_words():
+    """Signatures agree about as often as shingle sets do, band by band."""
+    import numpy as np
+    from newslake.operators.similarity import BANDS, ROWS_PER_BAND, band_signatures, shingle_codes
+
+    draw = np.random.default_rng(5)
+    met = expected = 0.0
+    for _ in range(60):
+        words = draw.integers(0, 2**63, 9_000 if _ == 0 else 300, dtype=np.uint64)
+        changed = words.copy()
+        changed[draw.integers(0, len(words), 4)] = 1
+        a, b = shingle_codes(words), shingle_codes(changed)
+        assert len(a) == len(words) - 4
+        met += (band_signatures(a) == band_signatures(b)).sum()
+        expected += BANDS * (len(np.intersect1d(a, b)) / len(np.union1d(a, b))) ** ROWS_PER_BAND
+    assert abs(met / expected - 1) < 0.1
+    assert len(shingle_codes(words[:4])) == 0
+    assert len(shingle_codes(np.tile(words[:3], 40))) == 3
+
+
 def test_topic_clusters_cover_every_article_with_text(spark, tables_dir):
     from newslake.functions.text import keyword_tokens
     from newslake.operators.trends import TOPIC_TERMS, TOPICS
