@@ -45,6 +45,8 @@ MERGED = "merge"
 # a folder takes at least one row. The next upsert there drops it.
 REMOVED = "removed"
 PARTITIONS = [PUB_DATE, BUCKET, ADDED_BY]
+# Rows of a folder that one task merges; more are dealt to several by url.
+MERGE_ROWS = 200_000
 # Folder name Spark gives the partition of a NULL value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -170,6 +172,11 @@ class StagedTable:
             return self.spark.createDataFrame([], self.storage_schema)
         return self.content(self.spark.read.schema(self.storage_schema).option("basePath", self.data).parquet(*paths))
 
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt so that a folder gets one file, or several where it
+        is large."""
+        return rows.hint("rebalance", *[F.col(p) for p in self.partitions])
+
     def apply(
         self,
         batch_id: int | str,
@@ -178,7 +185,8 @@ class StagedTable:
         on_change: Callable[[DataFrame, DataFrame, str], None] | None = None,
     ) -> bool:
         """Replace the partitions in ``merge(rows)`` by its rows, once per
-        ``batch_id``. ``on_change(old, new, batch_id)`` sees these partitions
+        ``batch_id``; ``merge`` brings the rows of a folder together (see
+        ``by_folder``). ``on_change(old, new, batch_id)`` sees these partitions
         before and after; it may be called again for a batch that was
         interrupted. Returns False if the batch had been applied before."""
         self.create_if_missing()
@@ -190,9 +198,7 @@ class StagedTable:
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         rows = rows.persist()
         try:
-            # Rebalancing gives a folder one file, or several where it is large.
-            merged = merge(rows).hint("rebalance", *[F.col(p) for p in self.partitions])
-            merged.write.mode("errorifexists").partitionBy(*self.partitions).parquet(staging)
+            merge(rows).write.mode("errorifexists").partitionBy(*self.partitions).parquet(staging)
         finally:
             rows.unpersist()
         storage.write_text(f"{self.path}/_pending", json.dumps({"batch": str(batch_id), "staging": staging}))
@@ -298,16 +304,21 @@ class SilverTable(StagedTable):
     def _merged(self, batch: DataFrame, feed: str) -> DataFrame:
         """The batch's keyed rows merged with the folders they touch, and its
         keyless rows. The list of folders is bounded by days times buckets.
-        Stored rows of another feed are older than any row of the batch."""
+        Stored rows of another feed are older than any row of the batch.
+
+        A key never leaves its folder, so rows are dealt by folder once, both
+        to find the latest of each key and to write them."""
         keyed = batch.where(F.col(ADDED_BY) == MERGED)
-        touched = [
-            f"{day_folder(PUB_DATE, r[PUB_DATE])}/{BUCKET}={r[BUCKET]}/{ADDED_BY}={MERGED}"
-            for r in keyed.select(PUB_DATE, BUCKET).distinct().collect()
-        ]
+        folder = lambda r: f"{day_folder(PUB_DATE, r[PUB_DATE])}/{BUCKET}={r[BUCKET]}/{ADDED_BY}={MERGED}"
+        stored = self.read_folders([folder(r) for r in keyed.select(PUB_DATE, BUCKET).distinct().collect()])
         comparable = F.coalesce(F.col(FEED), F.lit("bronze")) == feed
-        rows = self.read_folders(touched).unionByName(keyed).withColumn("__order", F.struct(comparable, INGESTED))
-        latest = latest_per_key(rows, KEY, "__order").drop("__order")
-        return latest.unionByName(batch.where(F.col(ADDED_BY) != MERGED))
+        rows = stored.unionByName(keyed).withColumn("__order", F.struct(comparable, INGESTED))
+        # Rows are counted from the files' footers and the cached batch.
+        largest = rows.groupBy(PUB_DATE, BUCKET).count().agg(F.max("count")).first()[0] or 0
+        rows = rows.withColumn("__part", F.pmod(F.xxhash64("url"), F.lit(1 + largest // MERGE_ROWS)))
+        place = [*PARTITIONS, "__part"]
+        latest = latest_per_key(rows.repartition(*place), [*KEY, *place], "__order").drop("__order", "__part")
+        return latest.unionByName(self.by_folder(batch.where(F.col(ADDED_BY) != MERGED)))
 
     def upsert(
         self,
@@ -359,7 +370,7 @@ class SilverTable(StagedTable):
         part = lambda name, value: f"{name}={NULL_PARTITION if value is None else value}"
         rest = self._admitted(self.read_folders(["/".join(part(p, row[p]) for p in PARTITIONS) for row in folders]))
         places = self.spark.createDataFrame(folders, held.schema).withColumn(FEED, F.lit(REMOVED))
-        self.apply(f"takedown-{uuid.uuid4().hex[:12]}", places, lambda rows: rest.unionByName(rows, allowMissingColumns=True), on_change)
+        self.apply(f"takedown-{uuid.uuid4().hex[:12]}", places, lambda rows: self.by_folder(rest.unionByName(rows, allowMissingColumns=True)), on_change)
 
 
 class DailyKeyedTable(StagedTable):
@@ -401,13 +412,13 @@ class DailyKeyedTable(StagedTable):
     def replace(self, updates: DataFrame, batch_id: int | str) -> None:
         """Let ``updates`` take the place of the rows with their keys."""
         self.apply(batch_id, self._with_day(updates),
-                   lambda rows: self.without_keys_of(self.stored_days(rows), rows).unionByName(rows))
+                   lambda rows: self.by_folder(self.without_keys_of(self.stored_days(rows), rows).unionByName(rows)))
 
     def add_new(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add the rows whose keys the table does not hold yet."""
 
         def merge(new: DataFrame) -> DataFrame:
             stored = self.stored_days(new)
-            return stored.unionByName(self.without_keys_of(new, stored))
+            return self.by_folder(stored.unionByName(self.without_keys_of(new, stored)))
 
         self.apply(batch_id, self._with_day(rows), merge)

@@ -403,3 +403,18 @@ def test_refresh_after_an_interrupted_one_reads_every_file(spark, lexicon, workd
     assert dict(lake.full_refresh(landing).collect())["silver"] == 1
     assert [r["title"] for r in SilverTable(spark, lake.paths()["silver"]).read().collect()] == ["t2"]
     assert not os.path.exists(first)
+
+
+def test_upsert_deals_stored_rows_once(spark, bronze_df, lexicon, workdir, monkeypatch):
+    """Neither a large folder nor its merge sends rows through a second shuffle by key."""
+    import newslake.streaming.tables as tables_module
+
+    monkeypatch.setattr(tables_module, "MERGE_ROWS", 3)
+    table = SilverTable(spark, f"{workdir}/silver")
+    urls = [f"u{i}" for i in range(20)]
+    upsert(table, bronze_df, lexicon, [row(u, T1, "v1") for u in urls], 0)
+    upsert(table, bronze_df, lexicon, [row(u, T1, "v2", 1) for u in urls[5:]] + [row(None, T1, "v3")], 1)
+    expected = [(u, P1, "v1" if u in urls[:5] else "v2") for u in urls] + [(None, P1, "v3")]
+    assert silver_pairs(table) == sorted(expected, key=lambda t: tuple("" if v is None else str(v) for v in t))
+    plan = table._merged(table.read_storage(), "bronze")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(pub_date" in plan and "hashpartitioning(url" not in plan
