@@ -47,6 +47,9 @@ REMOVED = "removed"
 PARTITIONS = [PUB_DATE, BUCKET, ADDED_BY]
 # Rows of a folder that one task merges; more are dealt to several by url.
 MERGE_ROWS = 200_000
+# Bodies take about a third less room than with Spark's default, and every
+# upsert writes whole folders, twice.
+COMPRESSION = "zstd"
 # Folder name Spark gives the partition of a NULL value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -198,7 +201,7 @@ class StagedTable:
         staging = f"{self.path}/_staging/{batch_id}-{uuid.uuid4().hex[:12]}"
         rows = rows.persist()
         try:
-            merge(rows).write.mode("errorifexists").partitionBy(*self.partitions).parquet(staging)
+            merge(rows).write.mode("errorifexists").partitionBy(*self.partitions).parquet(staging, compression=COMPRESSION)
         finally:
             rows.unpersist()
         storage.write_text(f"{self.path}/_pending", json.dumps({"batch": str(batch_id), "staging": staging}))
@@ -223,7 +226,7 @@ class StagedTable:
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partitions)
-            .parquet(self.data)
+            .parquet(self.data, compression=COMPRESSION)
         )
         storage.write_text(self.marker(pending["batch"]), "done")
         return pending["batch"]

@@ -418,3 +418,13 @@ def test_upsert_deals_stored_rows_once(spark, bronze_df, lexicon, workdir, monke
     assert silver_pairs(table) == sorted(expected, key=lambda t: tuple("" if v is None else str(v) for v in t))
     plan = table._merged(table.read_storage(), "bronze")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(pub_date" in plan and "hashpartitioning(url" not in plan
+
+
+def test_silver_files_are_compressed_with_zstd(spark, bronze_df, lexicon, workdir):
+    from pyarrow import parquet
+
+    table = SilverTable(spark, f"{workdir}/silver")
+    upsert(table, bronze_df, lexicon, [row("a", T1, "v1")], 0)
+    files = [f.removeprefix("file://") for f in table.read_storage().inputFiles()]
+    stored = [parquet.ParquetFile(f).metadata for f in files]
+    assert {m.row_group(0).column(0).compression for m in stored if m.num_rows} == {"ZSTD"}
