@@ -10,7 +10,7 @@ from newslake.operators.enrich import enrich
 from newslake.operators.marts import sentiment_by_source
 from newslake.schemas import SILVER_COLUMNS
 from newslake.sources.landing import corrupt_lines, landing_lines
-from newslake.streaming.bronze import ingest_landing, read_bronze
+from newslake.streaming.bronze import ingest_landing, read_bronze, start_bronze_ingest
 from newslake.streaming.gold import SentimentMartUpdater, read_gold, refresh_gold
 from newslake.streaming.silver import bronze_stream, run_silver_stream
 from newslake.streaming.tables import SilverTable
@@ -428,3 +428,15 @@ def test_silver_files_are_compressed_with_zstd(spark, bronze_df, lexicon, workdi
     files = [f.removeprefix("file://") for f in table.read_storage().inputFiles()]
     stored = [parquet.ParquetFile(f).metadata for f in files]
     assert {m.row_group(0).column(0).compression for m in stored if m.num_rows} == {"ZSTD"}
+
+
+def test_bronze_ingest_compiles_no_code_per_batch(spark, workdir, capsys):
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w") as f:
+        f.write('{"title": "t"}')
+    query = start_bronze_ingest(spark, landing, f"{workdir}/bronze", f"{workdir}/ck")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan json" in plan and "*(" not in plan
